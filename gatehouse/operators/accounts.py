@@ -16,8 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.text import fold_key
-from gatehouse.operators.integrity import assign_ids, high_water
+from gatehouse.functions.json import json_object, json_string
+from gatehouse.functions.text import fold_key, is_blank
+from gatehouse.operators.access import admin_gate, resolve_principals
+from gatehouse.operators.directory import ADMIN_ROLE
+from gatehouse.operators.integrity import (add_grants, assign_ids, high_water,
+                                           resolve_permission_names, resolve_role,
+                                           validate_fields)
+from gatehouse.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from gatehouse.sources.bodies import parse_account_requests, parse_registrations
 from gatehouse.sources.tables import State
 
 # Seed rows every state starts with: roles, then permissions, in insert order.
@@ -63,3 +70,316 @@ def seed_dimensions(state: State, roles=SEED_ROLES, permissions=SEED_PERMISSIONS
     return state.replace(
         roles=add_missing_seeds(state.roles, _seed_frame(spark, roles)),
         permissions=add_missing_seeds(state.permissions, _seed_frame(spark, permissions)))
+
+
+# ---------------------------------------------------------------------------
+# Shared pieces of the account changes.
+
+def _outcomes(df: DataFrame, reason: F.Column, noop: F.Column | None = None) -> DataFrame:
+    """``(seq, outcome, reason)`` from a rejection reason and a no-op test."""
+    outcome = F.when(reason.isNotNull(), "rejected")
+    if noop is not None:
+        outcome = outcome.when(noop, "noop")
+    outcome = outcome.otherwise("applied")
+    return df.select("seq", outcome.alias("outcome"), reason.alias("reason"))
+
+
+def _gate_reason() -> F.Column:
+    return (F.when(F.col("code") == 401, "unauthenticated")
+             .when(F.col("code") == 403, "forbidden"))
+
+
+def _role_id_by_name(state: State, name: str) -> int:
+    role = resolve_role(state.roles, name)
+    if role is None:
+        raise ValueError(f"role {name!r} is missing; seed the dimensions first")
+    return int(role)
+
+
+def _permission_id_by_name(state: State, name: str) -> int | None:
+    row = (state.permissions.where(fold_key(F.col("name")) == fold_key(F.lit(name)))
+           .agg(F.min("id")).first())
+    return row[0]
+
+
+def _known_ids(users: DataFrame) -> DataFrame:
+    return users.select(F.col("id").alias("target_id"))
+
+
+def _email_owners(users: DataFrame) -> DataFrame:
+    """``(_email_key, _owner_id)``: the accounts holding each email key."""
+    return users.select(fold_key(F.col("email")).alias("_email_key"),
+                        F.col("id").alias("_owner_id"))
+
+
+def _new_users(rows: DataFrame, start: int, role_col: F.Column, status: str,
+               must_change: bool) -> DataFrame:
+    """Account rows for accepted inserts, ids after ``start`` by ``seq``;
+    the request's ``seq`` is kept alongside the account columns."""
+    numbered = assign_ids(rows, start)
+    return numbered.select(
+        "seq", "id", "full_name", "email", "password_hash", role_col.cast("int").alias("role_id"),
+        F.lit(status).alias("status"), F.lit(must_change).alias("must_change_password"),
+        F.col("ts").alias("created_at"))
+
+
+def _first_claims(rows: DataFrame, key: F.Column) -> DataFrame:
+    """``(seq, _first)``: whether each row is the earliest of its key."""
+    firsts = (rows.select(key.alias("_k"), "seq").groupBy("_k")
+              .agg(F.min("seq").alias("_first_seq")))
+    return (rows.select("seq", key.alias("_k")).join(firsts, "_k")
+            .select("seq", (F.col("seq") == F.col("_first_seq")).alias("_first")))
+
+
+# ---------------------------------------------------------------------------
+# The changes.
+
+def register_users(state: State, registrations: DataFrame) -> Changed:
+    """Self sign-ups.  Valid requests whose email no account holds become
+    ``pending`` accounts with the ``User`` role, the reset flag clear and no
+    grants; the earliest sign-up wins among sign-ups of one email."""
+    checked = validate_fields(parse_registrations(registrations).records)
+    key = fold_key(F.col("email"))
+    taken = _email_owners(state.users).select("_email_key").distinct() \
+        .withColumn("_taken", F.lit(True))
+    firsts = _first_claims(checked.where(F.col("valid")), key)
+    judged = (checked.withColumn("_email_key", key)
+              .join(taken, "_email_key", "left")
+              .join(firsts, "seq", "left"))
+    reason = (F.when(~F.col("valid"), F.col("reason"))
+               .when(F.col("_taken").isNotNull(), "email_taken")
+               .when(~F.col("_first"), "email_taken_in_batch"))
+    judged = judged.withColumn("_reason", reason)
+    accepted = judged.where(F.col("_reason").isNull())
+    role = _role_id_by_name(state, "User")
+    added = _new_users(accepted, high_water(state.users), F.lit(role), "pending", False)
+    users = state.users.unionByName(added.drop("seq"))
+    return Changed(state.replace(users=users), _outcomes(judged, F.col("_reason")))
+
+
+def approve_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators approve accounts by id: the account becomes ``active``
+    with the reset flag set, whatever its earlier status (approving again
+    sets the flag again), and gains ``view_historico`` when that permission
+    exists.  Unknown ids change nothing."""
+    gated = admin_gate(state, requests).join(
+        _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
+    reason = _gate_reason()
+    judged = gated.withColumn("_reason", reason)
+    applied = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    targets = applied.select(F.col("target_id").alias("id")).distinct() \
+        .withColumn("_approved", F.lit(True))
+    users = (state.users.join(targets, "id", "left")
+             .withColumn("status", F.when(F.col("_approved"), F.lit("active"))
+                         .otherwise(F.col("status")))
+             .withColumn("must_change_password", F.when(F.col("_approved"), F.lit(True))
+                         .otherwise(F.col("must_change_password")))
+             .select(*state.users.columns))
+    grants = state.grants
+    permission = _permission_id_by_name(state, "view_historico")
+    if permission is not None:
+        pairs = targets.select(F.col("id").alias("user_id"),
+                               F.lit(permission).cast("int").alias("permission_id"))
+        grants = add_grants(state.grants, pairs, users, state.permissions)
+    return Changed(state.replace(users=users, grants=grants),
+                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+
+
+def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True) -> DataFrame:
+    """Gate and field checks shared by create and update requests."""
+    parsed = parse_account_requests(requests)
+    gated = admin_gate(state, parsed)
+    roles = (bounded_broadcast(state.roles).select(F.col("id").alias("role_id"))
+             .withColumn("_role_known", F.lit(True)))
+    malformed = (~F.col("body_ok") | F.col("full_name").isNull() | F.col("email").isNull()
+                 | ~F.col("role_id_ok") | F.col("permissions").isNull())
+    if hash_required:
+        malformed = malformed | F.col("password_hash").isNull()
+    fields = gated.withColumn("malformed", malformed)
+    return validate_fields(fields).join(roles, "role_id", "left")
+
+
+def create_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators create accounts: ``active``, reset flag set, the chosen
+    role and the named permissions.  A taken email or an unknown role is
+    rejected; among creations of one email the earliest wins."""
+    checked = _checked_edits(state, requests)
+    key = fold_key(F.col("email"))
+    taken = _email_owners(state.users).select("_email_key").distinct() \
+        .withColumn("_taken", F.lit(True))
+    reason = (F.when(F.col("code") != 200, _gate_reason())
+               .when(~F.col("valid"), F.col("reason"))
+               .when(F.col("_role_known").isNull(), "unknown_role"))
+    prejudged = checked.withColumn("_reason", reason).withColumn("_email_key", key)
+    firsts = _first_claims(prejudged.where(F.col("_reason").isNull()), key)
+    judged = (prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
+              .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                          .when(F.col("_taken").isNotNull(), "email_taken")
+                          .when(~F.col("_first"), "email_taken_in_batch")))
+    accepted = judged.where(F.col("_reason").isNull())
+    added = _new_users(accepted, high_water(state.users), F.col("role_id"), "active", True)
+    users = state.users.unionByName(added.drop("seq"))
+    pairs = (resolve_permission_names(accepted.select("seq", "permissions"), state.permissions)
+             .join(added.select("seq", F.col("id").alias("user_id")), "seq")
+             .select("user_id", "permission_id"))
+    grants = add_grants(state.grants, pairs, users, state.permissions)
+    return Changed(state.replace(users=users, grants=grants), _outcomes(judged, F.col("_reason")))
+
+
+def update_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators edit accounts by id: name, email and role are replaced,
+    the hash only when the request's hash is not blank (empty, white space or
+    NULL keeps it); status and reset flag stay; the grants are replaced by the
+    named permissions.
+
+    Checks run in order: caller, fields, then (for known accounts only) the
+    role and email constraints; an unknown id is a no-op.  Another account's
+    email or an unknown role rejects the request.  Among edits of one account
+    the latest accepted one wins, with the last non-blank hash; when edits of
+    different accounts claim one free email, the earliest claim gets it."""
+    checked = _checked_edits(state, requests, hash_required=False).join(
+        _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
+    owners = (_email_owners(state.users).groupBy("_email_key")
+              .agg(F.min("_owner_id").alias("_owner_min"), F.max("_owner_id").alias("_owner_max")))
+    taken_by_other = (F.col("_owner_min").isNotNull()
+                      & ((F.col("_owner_min") != F.col("target_id"))
+                         | (F.col("_owner_max") != F.col("target_id"))))
+    reason = (F.when(F.col("code") != 200, _gate_reason())
+               .when(~F.col("valid"), F.col("reason"))
+               .when(F.col("_known").isNull(), F.lit(None))
+               .when(F.col("_role_known").isNull(), "unknown_role")
+               .when(taken_by_other, "email_taken"))
+    prejudged = (checked.withColumn("_email_key", fold_key(F.col("email")))
+                 .join(owners, "_email_key", "left")
+                 .withColumn("_reason", reason))
+    live = prejudged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    # An email no account holds may be claimed by edits of several accounts:
+    # the account with the earliest claim keeps it.
+    claims = (live.where(F.col("_owner_min").isNull())
+              .groupBy("_email_key").agg(F.min_by("target_id", "seq").alias("_claimant")))
+    judged = (prejudged.join(claims, "_email_key", "left")
+              .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                          .when(F.col("_known").isNull(), F.lit(None))
+                          .when(F.col("_claimant").isNotNull()
+                                & (F.col("_claimant") != F.col("target_id")),
+                                "email_taken_in_batch")))
+    accepted = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    hash_seq = F.when(~is_blank(F.col("password_hash")), F.col("seq"))
+    winners = (accepted.groupBy(F.col("target_id").alias("id"))
+               .agg(F.max_by(F.struct("full_name", "email", "role_id", "permissions"), "seq")
+                    .alias("_edit"),
+                    F.max_by(F.col("password_hash"), hash_seq).alias("_hash")))
+    edited = F.col("_edit").isNotNull()
+    users = (state.users.join(winners, "id", "left")
+             .select("id",
+                     F.when(edited, F.col("_edit.full_name")).otherwise(F.col("full_name"))
+                     .alias("full_name"),
+                     F.when(edited, F.col("_edit.email")).otherwise(F.col("email")).alias("email"),
+                     F.coalesce(F.col("_hash"), F.col("password_hash")).alias("password_hash"),
+                     F.when(edited, F.col("_edit.role_id")).otherwise(F.col("role_id"))
+                     .cast("int").alias("role_id"),
+                     "status", "must_change_password", "created_at"))
+    lists = winners.select(F.col("id").alias("seq"), F.col("_edit.permissions").alias("permissions"))
+    grants = replace_grants(state.replace(users=users), lists)
+    return Changed(state.replace(users=users, grants=grants),
+                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+
+
+def replace_grants(state: State, lists: DataFrame) -> DataFrame:
+    """New grants table where every account in ``lists`` (``seq`` is the
+    account id, ``permissions`` the names) holds exactly the named known
+    permissions.  An empty or all-unknown list revokes everything."""
+    targets = lists.select(F.col("seq").alias("user_id"))
+    kept = state.grants.join(targets, "user_id", "left_anti")
+    pairs = (resolve_permission_names(lists, state.permissions)
+             .select(F.col("seq").alias("user_id"), "permission_id"))
+    return add_grants(kept, pairs, state.users, state.permissions)
+
+
+def delete_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators delete accounts by id, grants included.  Deleting
+    oneself is refused; unknown ids change nothing."""
+    gated = admin_gate(state, requests).join(
+        _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
+    reason = (F.when(F.col("code") != 200, _gate_reason())
+               .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
+    judged = gated.withColumn("_reason", reason)
+    gone = (judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+            .select(F.col("target_id").alias("id")).distinct())
+    users = state.users.join(gone, "id", "left_anti")
+    grants = state.grants.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+    return Changed(state.replace(users=users, grants=grants),
+                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+
+
+def change_passwords(state: State, requests: DataFrame) -> Changed:
+    """Each caller sets its own password hash; the reset flag is cleared.
+    The latest request of a caller wins.  No old-password check."""
+    parsed = parse_account_requests(requests)
+    caller = (resolve_principals(state, parsed, "actor_email")
+              .withColumnRenamed("user_id", "_caller_id"))
+    reason = (F.when(F.col("_caller_id").isNull(), "unauthenticated")
+               .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
+    judged = caller.withColumn("_reason", reason)
+    latest = (judged.where(F.col("_reason").isNull())
+              .groupBy(F.col("_caller_id").alias("id"))
+              .agg(F.max_by("new_password_hash", "seq").alias("_hash")))
+    users = (state.users.join(latest, "id", "left")
+             .withColumn("password_hash", F.coalesce(F.col("_hash"), F.col("password_hash")))
+             .withColumn("must_change_password",
+                         F.when(F.col("_hash").isNotNull(), F.lit(False))
+                         .otherwise(F.col("must_change_password")))
+             .select(*state.users.columns))
+    return Changed(state.replace(users=users), _outcomes(judged, F.col("_reason")))
+
+
+def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
+    """First-administrator setup: for each new email (``seq, ts, full_name,
+    email, password_hash``) add an ``active`` administrator with the reset
+    flag clear and every current permission.  An existing email is left
+    alone, not promoted.  Fails when the ``Admin`` role is missing."""
+    admin = _role_id_by_name(state, ADMIN_ROLE)
+    key = fold_key(F.col("email"))
+    taken = _email_owners(state.users).select("_email_key").distinct() \
+        .withColumn("_taken", F.lit(True))
+    firsts = _first_claims(requests, key)
+    judged = (requests.withColumn("_email_key", key).join(taken, "_email_key", "left")
+              .join(firsts, "seq", "left"))
+    noop = F.col("_taken").isNotNull() | ~F.col("_first")
+    accepted = judged.where(~noop)
+    added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
+    users = state.users.unionByName(added.drop("seq"))
+    every = F.array(*[F.lit(r["id"]) for r in state.permissions.select("id").collect()]) \
+        if row_count_at_most(state.permissions, MAX_BROADCAST_ROWS) else None
+    if every is None:
+        raise ValueError("permission table too large to grant in full")
+    pairs = added.select(F.col("id").alias("user_id"),
+                         F.explode(every).cast("int").alias("permission_id"))
+    grants = add_grants(state.grants, pairs, users, state.permissions)
+    return Changed(state.replace(users=users, grants=grants),
+                   _outcomes(judged, F.lit(None).cast("string"), noop))
+
+
+def promote_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators give the ``Admin`` role to the accounts of the emails in
+    the requests' bodies; status and everything else stay."""
+    admin = _role_id_by_name(state, ADMIN_ROLE)
+    parsed = parse_account_requests(requests).withColumn(
+        "promoted", json_string(json_object(F.col("body")), "email"))
+    gated = admin_gate(state, parsed)
+    reason = (F.when(F.col("code") != 200, _gate_reason())
+               .when(F.col("promoted").isNull(), "malformed"))
+    owners = _email_owners(state.users)
+    judged = (gated.withColumn("_reason", reason)
+              .withColumn("_email_key", fold_key(F.col("promoted")))
+              .join(owners.groupBy("_email_key").agg(F.count(F.lit(1)).alias("_owners")),
+                    "_email_key", "left"))
+    keys = judged.where(F.col("_reason").isNull()).select("_email_key").distinct()
+    targets = owners.join(keys, "_email_key", "left_semi").select(F.col("_owner_id").alias("id")) \
+        .distinct().withColumn("_promote", F.lit(True))
+    users = (state.users.join(targets, "id", "left")
+             .withColumn("role_id", F.when(F.col("_promote"), F.lit(admin))
+                         .otherwise(F.col("role_id")).cast("int"))
+             .select(*state.users.columns))
+    return Changed(state.replace(users=users),
+                   _outcomes(judged, F.col("_reason"), F.col("_owners").isNull()))

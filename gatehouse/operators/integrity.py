@@ -82,8 +82,8 @@ def resolve_permission_names(requests: DataFrame, permissions: DataFrame) -> Dat
     keys = F.array_distinct(F.transform(F.col("permissions"), lambda n: fold_key(n)))
     listed = (requests.where(F.col("permissions").isNotNull())
               .select("seq", F.explode(keys).alias("_name_key")))
-    dim = bounded_broadcast(permissions.select(F.col("id").alias("permission_id"),
-                                               fold_key(F.col("name")).alias("_name_key")))
+    dim = bounded_broadcast(permissions).select(F.col("id").alias("permission_id"),
+                                                fold_key(F.col("name")).alias("_name_key"))
     return listed.join(dim, "_name_key").select("seq", "permission_id")
 
 
@@ -133,7 +133,7 @@ def add_grants(grants: DataFrame, pairs: DataFrame, users: DataFrame,
     """
     candidates = (pairs.select("user_id", "permission_id").distinct()
                   .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-                  .join(bounded_broadcast(permissions.select(F.col("id").alias("permission_id"))),
+                  .join(bounded_broadcast(permissions).select(F.col("id").alias("permission_id")),
                         "permission_id", "left_semi"))
     new = candidates.join(grants, ["user_id", "permission_id"], "left_anti")
     return grants.unionByName(new)
@@ -184,7 +184,7 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
         rule(users.where(F.col("status").isNull() | ~F.col("status").isin(*USER_STATUSES)),
              "portal_users", "status_domain", F.col("id")),
         rule(users.where(F.col("role_id").isNotNull())
-             .join(bounded_broadcast(roles.select(F.col("id").alias("role_id"))), "role_id",
+             .join(bounded_broadcast(roles).select(F.col("id").alias("role_id")), "role_id",
                    "left_anti"),
              "portal_users", "role_foreign_key", F.col("id")),
     ]
@@ -197,7 +197,7 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
              .join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti"),
              "user_permissions", "user_foreign_key", pair_key),
         rule(grants.where(F.col("permission_id").isNotNull())
-             .join(bounded_broadcast(permissions.select(F.col("id").alias("permission_id"))),
+             .join(bounded_broadcast(permissions).select(F.col("id").alias("permission_id")),
                    "permission_id", "left_anti"),
              "user_permissions", "permission_foreign_key", pair_key),
     ]

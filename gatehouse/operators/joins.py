@@ -2,9 +2,12 @@
 
 Dimensions (roles, permissions, the dashboard catalogue and its file listing)
 keep their size as the service grows, so joining against them should not
-shuffle the large side.  ``bounded_broadcast`` still checks the row count
-before it broadcasts and falls back to an ordinary shuffle join beyond it, so
-a dimension that turns out large never lands whole on every executor.
+shuffle the large side.  ``bounded_broadcast`` still counts a dimension's rows
+before it broadcasts and falls back to an ordinary shuffle join beyond the
+bound, so a dimension that turns out large never lands whole on every
+executor.  The count is remembered per plan for the life of the process, so
+a job that joins the same dimension many times counts it once.
+
 Large-to-large joins are left to the optimizer, with adaptive execution
 splitting skewed partitions at run time.
 """
@@ -17,12 +20,20 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
+_COUNTED: dict[tuple[int, int], bool] = {}
+
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit+1)."""
-    return df.limit(limit + 1).count() <= limit
+    key = (df.semanticHash(), limit)
+    if key not in _COUNTED:
+        _COUNTED[key] = df.limit(limit + 1).count() <= limit
+    return _COUNTED[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Call it on the table as read, before projecting, so every use of one
+    dimension shares one count."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
