@@ -47,6 +47,10 @@ def _norm(value):
         return value
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if hasattr(value, "item"):
         return value.item()
     return value
