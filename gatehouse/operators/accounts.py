@@ -349,12 +349,10 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
     accepted = judged.where(~noop)
     added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
     users = state.users.unionByName(added.drop("seq"))
-    every = F.array(*[F.lit(r["id"]) for r in state.permissions.select("id").collect()]) \
-        if row_count_at_most(state.permissions, MAX_BROADCAST_ROWS) else None
-    if every is None:
+    if not row_count_at_most(state.permissions, MAX_BROADCAST_ROWS):
         raise ValueError("permission table too large to grant in full")
-    pairs = added.select(F.col("id").alias("user_id"),
-                         F.explode(every).cast("int").alias("permission_id"))
+    every = F.array(*[F.lit(r["id"]).cast("int") for r in state.permissions.select("id").collect()])
+    pairs = added.select(F.col("id").alias("user_id"), F.explode(every).alias("permission_id"))
     grants = add_grants(state.grants, pairs, users, state.permissions)
     return Changed(state.replace(users=users, grants=grants),
                    _outcomes(judged, F.lit(None).cast("string"), noop))
