@@ -26,9 +26,15 @@ def list_dashboard_folders(spark: SparkSession, base: str) -> DataFrame:
             .load(base).select("path", "length"))
     listed = spark.createDataFrame([(p,) for p in scan.inputFiles()],
                                    T.StructType([T.StructField("path", T.StringType())]))
-    parts = F.regexp_extract(F.col("path"), r"([^/]+)/([^/]+)$", 0)
-    with_sizes = listed.join(scan, "path", "left")
+
+    def relative(df: DataFrame) -> DataFrame:
+        # The two listings spell paths differently (scheme, escaping); the
+        # decoded "<folder>/<file>" tail is what they share.
+        tail = percent_decode(F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1))
+        return df.withColumn("_tail", tail).drop("path")
+
+    with_sizes = relative(listed).join(relative(scan), "_tail", "left")
     return with_sizes.select(
-        percent_decode(F.regexp_extract(parts, r"^([^/]+)/", 1)).alias("dashboard"),
-        percent_decode(F.regexp_extract(parts, r"/([^/]+)$", 1)).alias("file_name"),
+        F.regexp_extract(F.col("_tail"), r"^([^/]+)/", 1).alias("dashboard"),
+        F.regexp_extract(F.col("_tail"), r"/([^/]+)$", 1).alias("file_name"),
         F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("size_bytes"))
