@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every gatehouse job expects.  Time arithmetic never depends on the
 # session time zone, but UTC keeps displayed timestamps unambiguous.
@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage for one job; drop their files once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -88,3 +90,14 @@ def work_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
         return f"{root}/gatehouse/{job}"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{root}/gatehouse/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder, so several results built from it (a new
+    state and the request outcomes, say) do not each recompute it, and a lost
+    executor does not send the work back to the start."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{_shared_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.config import materialize
 from gatehouse.functions.json import json_object, json_string
 from gatehouse.functions.text import fold_key, is_blank
 from gatehouse.operators.access import admin_gate, resolve_principals
@@ -149,7 +150,7 @@ def register_users(state: State, registrations: DataFrame) -> Changed:
     reason = (F.when(~F.col("valid"), F.col("reason"))
                .when(F.col("_taken").isNotNull(), "email_taken")
                .when(~F.col("_first"), "email_taken_in_batch"))
-    judged = judged.withColumn("_reason", reason)
+    judged = materialize(judged.withColumn("_reason", reason))
     accepted = judged.where(F.col("_reason").isNull())
     role = _role_id_by_name(state, "User")
     added = _new_users(accepted, high_water(state.users), F.lit(role), "pending", False)
@@ -165,7 +166,7 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
     gated = admin_gate(state, requests).join(
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     reason = _gate_reason()
-    judged = gated.withColumn("_reason", reason)
+    judged = materialize(gated.withColumn("_reason", reason))
     applied = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
     targets = applied.select(F.col("target_id").alias("id")).distinct() \
         .withColumn("_approved", F.lit(True))
@@ -212,10 +213,11 @@ def create_users(state: State, requests: DataFrame) -> Changed:
                .when(F.col("_role_known").isNull(), "unknown_role"))
     prejudged = checked.withColumn("_reason", reason).withColumn("_email_key", key)
     firsts = _first_claims(prejudged.where(F.col("_reason").isNull()), key)
-    judged = (prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
-              .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-                          .when(F.col("_taken").isNotNull(), "email_taken")
-                          .when(~F.col("_first"), "email_taken_in_batch")))
+    judged = materialize(
+        prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
+        .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                    .when(F.col("_taken").isNotNull(), "email_taken")
+                    .when(~F.col("_first"), "email_taken_in_batch")))
     accepted = judged.where(F.col("_reason").isNull())
     added = _new_users(accepted, high_water(state.users), F.col("role_id"), "active", True)
     users = state.users.unionByName(added.drop("seq"))
@@ -257,12 +259,13 @@ def update_users(state: State, requests: DataFrame) -> Changed:
     # the account with the earliest claim keeps it.
     claims = (live.where(F.col("_owner_min").isNull())
               .groupBy("_email_key").agg(F.min_by("target_id", "seq").alias("_claimant")))
-    judged = (prejudged.join(claims, "_email_key", "left")
-              .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-                          .when(F.col("_known").isNull(), F.lit(None))
-                          .when(F.col("_claimant").isNotNull()
-                                & (F.col("_claimant") != F.col("target_id")),
-                                "email_taken_in_batch")))
+    judged = materialize(
+        prejudged.join(claims, "_email_key", "left")
+        .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                    .when(F.col("_known").isNull(), F.lit(None))
+                    .when(F.col("_claimant").isNotNull()
+                          & (F.col("_claimant") != F.col("target_id")),
+                          "email_taken_in_batch")))
     accepted = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
     hash_seq = F.when(~is_blank(F.col("password_hash")), F.col("seq"))
     winners = (accepted.groupBy(F.col("target_id").alias("id"))
@@ -303,7 +306,7 @@ def delete_users(state: State, requests: DataFrame) -> Changed:
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
-    judged = gated.withColumn("_reason", reason)
+    judged = materialize(gated.withColumn("_reason", reason))
     gone = (judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
             .select(F.col("target_id").alias("id")).distinct())
     users = state.users.join(gone, "id", "left_anti")
@@ -320,7 +323,7 @@ def change_passwords(state: State, requests: DataFrame) -> Changed:
               .withColumnRenamed("user_id", "_caller_id"))
     reason = (F.when(F.col("_caller_id").isNull(), "unauthenticated")
                .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
-    judged = caller.withColumn("_reason", reason)
+    judged = materialize(caller.withColumn("_reason", reason))
     latest = (judged.where(F.col("_reason").isNull())
               .groupBy(F.col("_caller_id").alias("id"))
               .agg(F.max_by("new_password_hash", "seq").alias("_hash")))
@@ -368,10 +371,11 @@ def promote_users(state: State, requests: DataFrame) -> Changed:
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(F.col("promoted").isNull(), "malformed"))
     owners = _email_owners(state.users)
-    judged = (gated.withColumn("_reason", reason)
-              .withColumn("_email_key", fold_key(F.col("promoted")))
-              .join(owners.groupBy("_email_key").agg(F.count(F.lit(1)).alias("_owners")),
-                    "_email_key", "left"))
+    judged = materialize(
+        gated.withColumn("_reason", reason)
+        .withColumn("_email_key", fold_key(F.col("promoted")))
+        .join(owners.groupBy("_email_key").agg(F.count(F.lit(1)).alias("_owners")),
+              "_email_key", "left"))
     keys = judged.where(F.col("_reason").isNull()).select("_email_key").distinct()
     targets = owners.join(keys, "_email_key", "left_semi").select(F.col("_owner_id").alias("id")) \
         .distinct().withColumn("_promote", F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import allow_duplicate_json_keys, work_dir
 from gatehouse.operators import accounts
-from gatehouse.sources.snapshots import read_snapshot, write_snapshot
+from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import read_state, read_table
 
 # Request kinds of the account request table and the job applying each.
@@ -63,10 +63,13 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
         s, read_table(spark, base, "registrations")))]
     steps += [(a, lambda s, a=a: CHANGES[a](s, requests.where(F.col("action") == a)))
               for a in APPLY_ORDER]
+    version = None
     for _, step in steps:
         changed = step(state)
-        write_snapshot(spark, root, {"portal_users": changed.state.users,
-                                     "user_permissions": changed.state.grants})
-        state = state.replace(users=read_snapshot(spark, root, "portal_users"),
-                              grants=read_snapshot(spark, root, "user_permissions"))
+        written = write_snapshot(spark, root, {"portal_users": changed.state.users,
+                                               "user_permissions": changed.state.grants},
+                                 after=version)
+        version = written.version
+        state = state.replace(users=written.read(spark, "portal_users"),
+                              grants=written.read(spark, "user_permissions"))
     return state.users

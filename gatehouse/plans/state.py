@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import work_dir
 from gatehouse.operators.accounts import seed_dimensions as add_seeds
-from gatehouse.sources.snapshots import read_snapshot, write_snapshot
+from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import read_state
 
 
@@ -19,7 +19,8 @@ def seed_dimensions(spark: SparkSession, base: str) -> DataFrame:
     their name."""
     state = add_seeds(read_state(spark, base))
     root = work_dir(spark, "state", base)
-    write_snapshot(spark, root, {"access_roles": state.roles, "permissions": state.permissions})
-    tables = [read_snapshot(spark, root, name).select(F.lit(name).alias("table_name"), "*")
+    written = write_snapshot(spark, root,
+                             {"access_roles": state.roles, "permissions": state.permissions})
+    tables = [written.read(spark, name).select(F.lit(name).alias("table_name"), "*")
               for name in ("access_roles", "permissions")]
     return reduce(DataFrame.unionByName, tables)

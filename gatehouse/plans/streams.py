@@ -15,6 +15,12 @@ def request_volume_windows_stream(spark: SparkSession, base: str) -> DataFrame:
     consumed; its state and result live in the work folder, so a second run
     resumes instead of recounting."""
     root = work_dir(spark, "request_volume_windows_stream", table_path(base, "http_requests"))
+    return request_volume_into(spark, base, root)
+
+
+def request_volume_into(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Run the hourly request-volume stream over ``base``'s HTTP request log
+    with its state and result under ``root``; returns the result table."""
     stream = read_request_stream(spark, base, file_name="http_requests.parquet")
     query = run_request_volume(stream, f"{root}/result", f"{root}/checkpoint")
     query.awaitTermination()

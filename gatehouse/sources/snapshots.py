@@ -15,6 +15,8 @@ Layout under ``root``::
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,18 +46,32 @@ def committed_versions(spark: SparkSession, root: str) -> dict[str, tuple[int, s
     return {row["table_name"]: (row["v"]["version"], row["v"]["path"]) for row in newest.collect()}
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
-    """Write ``tables`` as one new version and commit it; returns the version."""
-    log = _log(spark, root)
-    last = 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
-    version = int(last) + 1
-    records = []
+class Snapshot(NamedTuple):
+    version: int
+    paths: dict[str, str]
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Table ``name`` as written in this version."""
+        return spark.read.parquet(self.paths[name])
+
+
+def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                   after: int | None = None) -> Snapshot:
+    """Write ``tables`` as one new version and commit it.
+
+    ``after`` is the version this writer last committed, when it knows it;
+    otherwise the log is read to find the newest version."""
+    if after is None:
+        log = _log(spark, root)
+        after = 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
+    version = int(after) + 1
+    paths = {}
     for name, df in tables.items():
-        path = f"{root}/v{version:08d}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        records.append((version, name, path))
+        paths[name] = f"{root}/v{version:08d}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+    records = [(version, name, path) for name, path in paths.items()]
     spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_log")
-    return version
+    return Snapshot(version, paths)
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str,

@@ -21,8 +21,8 @@ def test_snapshots_publish_tables_together(spark):
     root = scratch()
     a = spark.createDataFrame([(1, "x")], "id int, name string")
     b = spark.createDataFrame([(2, "y")], "id int, name string")
-    assert write_snapshot(spark, root, {"access_roles": a, "permissions": b}) == 1
-    assert write_snapshot(spark, root, {"access_roles": b}) == 2
+    assert write_snapshot(spark, root, {"access_roles": a, "permissions": b}).version == 1
+    assert write_snapshot(spark, root, {"access_roles": b}).version == 2
     versions = committed_versions(spark, root)
     assert versions["access_roles"][0] == 2 and versions["permissions"][0] == 1
     assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "y")]
