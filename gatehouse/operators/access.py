@@ -77,7 +77,8 @@ def login_decisions(state: State, attempts: DataFrame,
     epoch seconds.  Role and reset flag play no part.
     """
     accounts = accounts_by_email(state.users).select("email_key", "email", "status")
-    tried = (attempts.dropDuplicates(["seq"])
+    # Repeated deliveries of an attempt are exact copies.
+    tried = (attempts.select("seq", "ts", "username", "password_ok").distinct()
              .withColumn("email_key", fold_key(F.col("username"))))
     joined = tried.join(accounts, "email_key", "left")
     known = F.col("email").isNotNull() & F.coalesce(F.col("password_ok"), F.lit(False))

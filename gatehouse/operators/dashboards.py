@@ -33,13 +33,15 @@ def entry_files(files: DataFrame) -> DataFrame:
     are kept."""
     return (files.where(F.col("file_name").isin(*ENTRY_FILES))
             .select("dashboard", "file_name", _priority().cast("int").alias("priority"))
-            .dropDuplicates(["dashboard", "file_name"]))
+            .distinct())
 
 
 def served_files(files: DataFrame) -> DataFrame:
     """The single file served per folder: the recognised entry file tried first."""
+    recognised = (files.where(F.col("file_name").isin(*ENTRY_FILES))
+                  .select("dashboard", "file_name", _priority().alias("priority")))
     best = F.min(F.struct("priority", "file_name"))
-    return entry_files(files).groupBy("dashboard").agg(best["file_name"].alias("file_name"))
+    return recognised.groupBy("dashboard").agg(best["file_name"].alias("file_name"))
 
 
 def resolve_dashboard_files(requests: DataFrame, files: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ claims, refuses expired tokens and looks the subject's email up.  These jobs
 replay those checks over a whole request log, one verdict per request.
 
 Every request log may carry repeated deliveries of a request (same ``seq``);
-each job counts a request once.
+those are exact copies, so each job counts a request once by keeping the
+distinct rows of the few columns it projects: a hash aggregation on keys
+alone, combined map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def extract_tokens(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """One row per request ``seq`` with the token it presented (NULL when
     missing).  ``keep`` names further request columns to carry along."""
     token = bearer_token(F.col("auth_header"), F.col("query_token")).alias("token")
-    return requests.select("seq", *keep, token).dropDuplicates(["seq"])
+    return requests.select("seq", *keep, token).distinct()
 
 
 def token_claims(tokens: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _dashboard_sessions(spark: SparkSession, base: str) -> DataFrame:
     verdicts = sessions.check_claims(requests, read_table(spark, base, "tokens"))
     views = (requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
              .select("seq", dashboard_name(F.col("path")).alias("dashboard"))
-             .dropDuplicates(["seq"]))
+             .distinct())
     return views.join(verdicts, "seq").withColumn(
         "email", F.when(F.col("verdict") == "ok", F.col("sub")))
 

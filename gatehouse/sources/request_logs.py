@@ -26,16 +26,18 @@ def split_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dedupe_by_day(good: DataFrame) -> DataFrame:
-    """One row per ``seq`` with its UTC ``day``.
+    """One row per ``seq`` with its UTC ``day``, laid out for a write
+    partitioned by day.
 
-    Copies share their ``ts`` and so their day, which makes ``(day, seq)`` an
-    exact de-duplication key.  Range-partitioning on it clusters the rows for
-    the de-duplication and hands every write task a contiguous run of days, so
-    each task writes few files however many days the log spans.
+    A repeated delivery is an exact copy, so the distinct rows are one per
+    ``seq``; the de-duplication combines copies map-side, so even a request
+    delivered a huge number of times never gathers in one task.  The rows are
+    then rebalanced on ``day``: adaptive execution cuts each day into
+    partitions of the advisory size, so a write task holds one slice of one
+    day and writes one file, however many days the log spans.
     """
-    return (good.withColumn("day", utc_day(F.col("ts")))
-            .repartitionByRange("day", "seq")
-            .dropDuplicates(["day", "seq"]))
+    with_day = good.withColumn("day", utc_day(F.col("ts")))
+    return with_day.distinct().hint("rebalance", "day")
 
 
 def ingest_log(spark: SparkSession, base: str, name: str, out: str) -> DataFrame:
