@@ -76,13 +76,13 @@ def seed_dimensions(state: State, roles=SEED_ROLES, permissions=SEED_PERMISSIONS
 # ---------------------------------------------------------------------------
 # Shared pieces of the account changes.
 
-def _outcomes(df: DataFrame, reason: F.Column, noop: F.Column | None = None) -> DataFrame:
-    """``(seq, outcome, reason)`` from a rejection reason and a no-op test."""
-    outcome = F.when(reason.isNotNull(), "rejected")
-    if noop is not None:
-        outcome = outcome.when(noop, "noop")
-    outcome = outcome.otherwise("applied")
-    return df.select("seq", outcome.alias("outcome"), reason.alias("reason"))
+def outcomes(judged: DataFrame) -> DataFrame:
+    """``(seq, outcome, reason)`` of judged requests: ``rejected`` with the
+    reason, ``noop`` for requests that change nothing, else ``applied``."""
+    outcome = (F.when(F.col("_reason").isNotNull(), "rejected")
+                .when(F.col("_noop"), "noop")
+                .otherwise("applied"))
+    return judged.select("seq", outcome.alias("outcome"), F.col("_reason").alias("reason"))
 
 
 def _gate_reason() -> F.Column:
@@ -125,37 +125,55 @@ def _new_users(rows: DataFrame, start: int, role_col: F.Column, status: str,
 
 
 def _first_claims(rows: DataFrame, key: F.Column) -> DataFrame:
-    """``(seq, _first)``: whether each row is the earliest of its key."""
+    """``(seq, _first)``: whether each row is the earliest of its key.
+
+    The earliest ``seq`` per key is an aggregation (combined map-side) and is
+    joined back on the unique ``seq``, so a key claimed by a large share of
+    the rows never gathers them in one task."""
     firsts = (rows.select(key.alias("_k"), "seq").groupBy("_k")
-              .agg(F.min("seq").alias("_first_seq")))
-    return (rows.select("seq", key.alias("_k")).join(firsts, "_k")
-            .select("seq", (F.col("seq") == F.col("_first_seq")).alias("_first")))
+              .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("_first")))
+    return (rows.select("seq").join(firsts, "seq", "left")
+            .select("seq", F.coalesce(F.col("_first"), F.lit(False)).alias("_first")))
 
 
 # ---------------------------------------------------------------------------
-# The changes.
+# The changes.  Each kind has a judge, which decides every request against
+# the state before the batch (lazily: ``_reason`` and ``_noop`` per request),
+# and an applier, which computes the judgement once and builds the new state.
 
-def register_users(state: State, registrations: DataFrame) -> Changed:
-    """Self sign-ups.  Valid requests whose email no account holds become
-    ``pending`` accounts with the ``User`` role, the reset flag clear and no
-    grants; the earliest sign-up wins among sign-ups of one email."""
+def judge_registrations(state: State, registrations: DataFrame) -> DataFrame:
     checked = validate_fields(parse_registrations(registrations).records)
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
         .withColumn("_taken", F.lit(True))
     firsts = _first_claims(checked.where(F.col("valid")), key)
-    judged = (checked.withColumn("_email_key", key)
-              .join(taken, "_email_key", "left")
-              .join(firsts, "seq", "left"))
     reason = (F.when(~F.col("valid"), F.col("reason"))
                .when(F.col("_taken").isNotNull(), "email_taken")
                .when(~F.col("_first"), "email_taken_in_batch"))
-    judged = materialize(judged.withColumn("_reason", reason))
+    return (checked.withColumn("_email_key", key)
+            .join(taken, "_email_key", "left")
+            .join(firsts, "seq", "left")
+            .withColumn("_reason", reason)
+            .withColumn("_noop", F.lit(False)))
+
+
+def register_users(state: State, registrations: DataFrame) -> Changed:
+    """Self sign-ups.  Valid requests whose email no account holds become
+    ``pending`` accounts with the ``User`` role, the reset flag clear and no
+    grants; the earliest sign-up wins among sign-ups of one email."""
+    judged = materialize(judge_registrations(state, registrations))
     accepted = judged.where(F.col("_reason").isNull())
     role = _role_id_by_name(state, "User")
     added = _new_users(accepted, high_water(state.users), F.lit(role), "pending", False)
     users = state.users.unionByName(added.drop("seq"))
-    return Changed(state.replace(users=users), _outcomes(judged, F.col("_reason")))
+    return Changed(state.replace(users=users), outcomes(judged))
+
+
+def judge_approvals(state: State, requests: DataFrame) -> DataFrame:
+    return (admin_gate(state, requests)
+            .join(_known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
+            .withColumn("_reason", _gate_reason())
+            .withColumn("_noop", F.col("_known").isNull()))
 
 
 def approve_users(state: State, requests: DataFrame) -> Changed:
@@ -163,11 +181,8 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
     with the reset flag set, whatever its earlier status (approving again
     sets the flag again), and gains ``view_historico`` when that permission
     exists.  Unknown ids change nothing."""
-    gated = admin_gate(state, requests).join(
-        _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
-    reason = _gate_reason()
-    judged = materialize(gated.withColumn("_reason", reason))
-    applied = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    judged = materialize(judge_approvals(state, requests))
+    applied = judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
     targets = applied.select(F.col("target_id").alias("id")).distinct() \
         .withColumn("_approved", F.lit(True))
     users = (state.users.join(targets, "id", "left")
@@ -182,8 +197,7 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
         pairs = targets.select(F.col("id").alias("user_id"),
                                F.lit(permission).cast("int").alias("permission_id"))
         grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants),
-                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
 
 
 def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True) -> DataFrame:
@@ -200,10 +214,7 @@ def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True
     return validate_fields(fields).join(roles, "role_id", "left")
 
 
-def create_users(state: State, requests: DataFrame) -> Changed:
-    """Administrators create accounts: ``active``, reset flag set, the chosen
-    role and the named permissions.  A taken email or an unknown role is
-    rejected; among creations of one email the earliest wins."""
+def judge_creations(state: State, requests: DataFrame) -> DataFrame:
     checked = _checked_edits(state, requests)
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
@@ -213,11 +224,18 @@ def create_users(state: State, requests: DataFrame) -> Changed:
                .when(F.col("_role_known").isNull(), "unknown_role"))
     prejudged = checked.withColumn("_reason", reason).withColumn("_email_key", key)
     firsts = _first_claims(prejudged.where(F.col("_reason").isNull()), key)
-    judged = materialize(
-        prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
-        .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-                    .when(F.col("_taken").isNotNull(), "email_taken")
-                    .when(~F.col("_first"), "email_taken_in_batch")))
+    return (prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
+            .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                        .when(F.col("_taken").isNotNull(), "email_taken")
+                        .when(~F.col("_first"), "email_taken_in_batch"))
+            .withColumn("_noop", F.lit(False)))
+
+
+def create_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators create accounts: ``active``, reset flag set, the chosen
+    role and the named permissions.  A taken email or an unknown role is
+    rejected; among creations of one email the earliest wins."""
+    judged = materialize(judge_creations(state, requests))
     accepted = judged.where(F.col("_reason").isNull())
     added = _new_users(accepted, high_water(state.users), F.col("role_id"), "active", True)
     users = state.users.unionByName(added.drop("seq"))
@@ -225,20 +243,10 @@ def create_users(state: State, requests: DataFrame) -> Changed:
              .join(added.select("seq", F.col("id").alias("user_id")), "seq")
              .select("user_id", "permission_id"))
     grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), _outcomes(judged, F.col("_reason")))
+    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
 
 
-def update_users(state: State, requests: DataFrame) -> Changed:
-    """Administrators edit accounts by id: name, email and role are replaced,
-    the hash only when the request's hash is not blank (empty, white space or
-    NULL keeps it); status and reset flag stay; the grants are replaced by the
-    named permissions.
-
-    Checks run in order: caller, fields, then (for known accounts only) the
-    role and email constraints; an unknown id is a no-op.  Another account's
-    email or an unknown role rejects the request.  Among edits of one account
-    the latest accepted one wins, with the last non-blank hash; when edits of
-    different accounts claim one free email, the earliest claim gets it."""
+def judge_updates(state: State, requests: DataFrame) -> DataFrame:
     checked = _checked_edits(state, requests, hash_required=False).join(
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     owners = (_email_owners(state.users).groupBy("_email_key")
@@ -259,14 +267,28 @@ def update_users(state: State, requests: DataFrame) -> Changed:
     # the account with the earliest claim keeps it.
     claims = (live.where(F.col("_owner_min").isNull())
               .groupBy("_email_key").agg(F.min_by("target_id", "seq").alias("_claimant")))
-    judged = materialize(
-        prejudged.join(claims, "_email_key", "left")
-        .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-                    .when(F.col("_known").isNull(), F.lit(None))
-                    .when(F.col("_claimant").isNotNull()
-                          & (F.col("_claimant") != F.col("target_id")),
-                          "email_taken_in_batch")))
-    accepted = judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    return (prejudged.join(claims, "_email_key", "left")
+            .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+                        .when(F.col("_known").isNull(), F.lit(None))
+                        .when(F.col("_claimant").isNotNull()
+                              & (F.col("_claimant") != F.col("target_id")),
+                              "email_taken_in_batch"))
+            .withColumn("_noop", F.col("_known").isNull()))
+
+
+def update_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators edit accounts by id: name, email and role are replaced,
+    the hash only when the request's hash is not blank (empty, white space or
+    NULL keeps it); status and reset flag stay; the grants are replaced by the
+    named permissions.
+
+    Checks run in order: caller, fields, then (for known accounts only) the
+    role and email constraints; an unknown id is a no-op.  Another account's
+    email or an unknown role rejects the request.  Among edits of one account
+    the latest accepted one wins, with the last non-blank hash; when edits of
+    different accounts claim one free email, the earliest claim gets it."""
+    judged = materialize(judge_updates(state, requests))
+    accepted = judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
     hash_seq = F.when(~is_blank(F.col("password_hash")), F.col("seq"))
     winners = (accepted.groupBy(F.col("target_id").alias("id"))
                .agg(F.max_by(F.struct("full_name", "email", "role_id", "permissions"), "seq")
@@ -284,8 +306,7 @@ def update_users(state: State, requests: DataFrame) -> Changed:
                      "status", "must_change_password", "created_at"))
     lists = winners.select(F.col("id").alias("seq"), F.col("_edit.permissions").alias("permissions"))
     grants = replace_grants(state.replace(users=users), lists)
-    return Changed(state.replace(users=users, grants=grants),
-                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
 
 
 def replace_grants(state: State, lists: DataFrame) -> DataFrame:
@@ -299,31 +320,40 @@ def replace_grants(state: State, lists: DataFrame) -> DataFrame:
     return add_grants(kept, pairs, state.users, state.permissions)
 
 
+def judge_deletions(state: State, requests: DataFrame) -> DataFrame:
+    reason = (F.when(F.col("code") != 200, _gate_reason())
+               .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
+    return (admin_gate(state, requests)
+            .join(_known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
+            .withColumn("_reason", reason)
+            .withColumn("_noop", F.col("_known").isNull()))
+
+
 def delete_users(state: State, requests: DataFrame) -> Changed:
     """Administrators delete accounts by id, grants included.  Deleting
     oneself is refused; unknown ids change nothing."""
-    gated = admin_gate(state, requests).join(
-        _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
-    reason = (F.when(F.col("code") != 200, _gate_reason())
-               .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
-    judged = materialize(gated.withColumn("_reason", reason))
-    gone = (judged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    judged = materialize(judge_deletions(state, requests))
+    gone = (judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
             .select(F.col("target_id").alias("id")).distinct())
     users = state.users.join(gone, "id", "left_anti")
     grants = state.grants.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
-    return Changed(state.replace(users=users, grants=grants),
-                   _outcomes(judged, F.col("_reason"), F.col("_known").isNull()))
+    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
 
 
-def change_passwords(state: State, requests: DataFrame) -> Changed:
-    """Each caller sets its own password hash; the reset flag is cleared.
-    The latest request of a caller wins.  No old-password check."""
+def judge_password_changes(state: State, requests: DataFrame) -> DataFrame:
     parsed = parse_account_requests(requests)
-    caller = (resolve_principals(state, parsed, "actor_email")
-              .withColumnRenamed("user_id", "_caller_id"))
     reason = (F.when(F.col("_caller_id").isNull(), "unauthenticated")
                .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
-    judged = materialize(caller.withColumn("_reason", reason))
+    return (resolve_principals(state, parsed, "actor_email")
+            .withColumnRenamed("user_id", "_caller_id")
+            .withColumn("_reason", reason)
+            .withColumn("_noop", F.lit(False)))
+
+
+def change_passwords(state: State, requests: DataFrame) -> Changed:
+    """Each caller sets its own password hash; the reset flag is cleared.
+    The latest request of a caller wins.  No old-password check."""
+    judged = materialize(judge_password_changes(state, requests))
     latest = (judged.where(F.col("_reason").isNull())
               .groupBy(F.col("_caller_id").alias("id"))
               .agg(F.max_by("new_password_hash", "seq").alias("_hash")))
@@ -333,7 +363,7 @@ def change_passwords(state: State, requests: DataFrame) -> Changed:
                          F.when(F.col("_hash").isNotNull(), F.lit(False))
                          .otherwise(F.col("must_change_password")))
              .select(*state.users.columns))
-    return Changed(state.replace(users=users), _outcomes(judged, F.col("_reason")))
+    return Changed(state.replace(users=users), outcomes(judged))
 
 
 def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
@@ -347,9 +377,11 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
         .withColumn("_taken", F.lit(True))
     firsts = _first_claims(requests, key)
     judged = (requests.withColumn("_email_key", key).join(taken, "_email_key", "left")
-              .join(firsts, "seq", "left"))
-    noop = F.col("_taken").isNotNull() | ~F.col("_first")
-    accepted = judged.where(~noop)
+              .join(firsts, "seq", "left")
+              .withColumn("_reason", F.lit(None).cast("string"))
+              .withColumn("_noop", F.col("_taken").isNotNull() | ~F.col("_first")))
+    judged = materialize(judged)
+    accepted = judged.where(~F.col("_noop"))
     added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
     users = state.users.unionByName(added.drop("seq"))
     if not row_count_at_most(state.permissions, MAX_BROADCAST_ROWS):
@@ -357,31 +389,34 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
     every = F.array(*[F.lit(r["id"]).cast("int") for r in state.permissions.select("id").collect()])
     pairs = added.select(F.col("id").alias("user_id"), F.explode(every).alias("permission_id"))
     grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants),
-                   _outcomes(judged, F.lit(None).cast("string"), noop))
+    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
 
 
-def promote_users(state: State, requests: DataFrame) -> Changed:
-    """Administrators give the ``Admin`` role to the accounts of the emails in
-    the requests' bodies; status and everything else stay."""
-    admin = _role_id_by_name(state, ADMIN_ROLE)
+def judge_promotions(state: State, requests: DataFrame) -> DataFrame:
     parsed = parse_account_requests(requests).withColumn(
         "promoted", json_string(json_object(F.col("body")), "email"))
-    gated = admin_gate(state, parsed)
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(F.col("promoted").isNull(), "malformed"))
-    owners = _email_owners(state.users)
-    judged = materialize(
-        gated.withColumn("_reason", reason)
-        .withColumn("_email_key", fold_key(F.col("promoted")))
-        .join(owners.groupBy("_email_key").agg(F.count(F.lit(1)).alias("_owners")),
-              "_email_key", "left"))
+    holders = (_email_owners(state.users).groupBy("_email_key")
+               .agg(F.count(F.lit(1)).alias("_owners")))
+    return (admin_gate(state, parsed)
+            .withColumn("_reason", reason)
+            .withColumn("_email_key", fold_key(F.col("promoted")))
+            .join(holders, "_email_key", "left")
+            .withColumn("_noop", F.col("_owners").isNull()))
+
+
+def promote_users(state: State, requests: DataFrame) -> Changed:
+    """Administrators give the ``Admin`` role to the accounts of the emails in
+    the requests' bodies; status and everything else stay."""
+    admin = _role_id_by_name(state, ADMIN_ROLE)
+    judged = materialize(judge_promotions(state, requests))
     keys = judged.where(F.col("_reason").isNull()).select("_email_key").distinct()
-    targets = owners.join(keys, "_email_key", "left_semi").select(F.col("_owner_id").alias("id")) \
-        .distinct().withColumn("_promote", F.lit(True))
+    targets = (_email_owners(state.users).join(keys, "_email_key", "left_semi")
+               .select(F.col("_owner_id").alias("id")).distinct()
+               .withColumn("_promote", F.lit(True)))
     users = (state.users.join(targets, "id", "left")
              .withColumn("role_id", F.when(F.col("_promote"), F.lit(admin))
                          .otherwise(F.col("role_id")).cast("int"))
              .select(*state.users.columns))
-    return Changed(state.replace(users=users),
-                   _outcomes(judged, F.col("_reason"), F.col("_owners").isNull()))
+    return Changed(state.replace(users=users), outcomes(judged))

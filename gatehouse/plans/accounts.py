@@ -25,6 +25,15 @@ CHANGES = {
     "change_password": accounts.change_passwords,
     "promote": accounts.promote_users,
 }
+# Request kinds and the judge deciding each against the stored state.
+JUDGES = {
+    "approve": accounts.judge_approvals,
+    "create": accounts.judge_creations,
+    "update": accounts.judge_updates,
+    "delete": accounts.judge_deletions,
+    "change_password": accounts.judge_password_changes,
+    "promote": accounts.judge_promotions,
+}
 # Order in which a full batch is applied, each kind on the previous result.
 APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "delete")
 
@@ -32,9 +41,9 @@ APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "del
 def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every sign-up: applied, or rejected with the reason."""
     allow_duplicate_json_keys(spark)
-    changed = accounts.register_users(read_state(spark, base),
-                                      read_table(spark, base, "registrations"))
-    return changed.outcomes
+    judged = accounts.judge_registrations(read_state(spark, base),
+                                          read_table(spark, base, "registrations"))
+    return accounts.outcomes(judged)
 
 
 def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +53,9 @@ def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     state = read_state(spark, base)
     requests = read_table(spark, base, "account_requests")
     parts = []
-    for action, change in CHANGES.items():
+    for action, judge in JUDGES.items():
         batch = requests.where(F.col("action") == action)
-        parts.append(change(state, batch).outcomes.withColumn("action", F.lit(action)))
+        parts.append(accounts.outcomes(judge(state, batch)).withColumn("action", F.lit(action)))
     return reduce(DataFrame.unionByName, parts).select("seq", "action", "outcome", "reason")
 
 

@@ -218,3 +218,35 @@ def test_constraint_report_is_clean_after_changes(spark):
         dirty.roles, dirty.permissions, dirty.users, dirty.grants).collect())
     assert rules == [("primary_key", "2:1"), ("user_foreign_key", "77:1")]
     assert user_directory(changed).count() == 5
+
+
+def test_every_request_gets_one_outcome_and_judges_agree_with_appliers(spark):
+    from pyspark.sql import functions as F
+
+    from gatehouse.plans.accounts import CHANGES, JUDGES
+    from gatehouse.sources.tables import read_state, read_table
+    from tests.support import table_folder
+
+    base = table_folder("odd")
+    state = read_state(spark, base)
+    requests = read_table(spark, base, "account_requests")
+    for action in ("approve", "delete", "promote"):
+        batch = requests.where(F.col("action") == action)
+        judged = accounts.outcomes(JUDGES[action](state, batch))
+        applied = CHANGES[action](state, batch).outcomes
+        assert judged.count() == batch.select("seq").distinct().count()
+        assert sorted(map(tuple, judged.collect())) == sorted(map(tuple, applied.collect()))
+
+
+def test_conflict_free_batch_equals_requests_one_by_one(spark):
+    state = edge_state(spark)
+    rows = [(1, "root@example.com", "approve", 4, None), (2, "root@example.com", "approve", 5, None),
+            (3, "root@example.com", "delete", 3, None)]
+    approvals = account_requests(spark, [r for r in rows if r[2] == "approve"])
+    together = accounts.approve_users(state, approvals).state
+    one_by_one = state
+    for row in rows:
+        if row[2] == "approve":
+            one_by_one = accounts.approve_users(one_by_one, account_requests(spark, [row])).state
+    assert users_by_id(together) == users_by_id(one_by_one)
+    assert grants_of(together) == grants_of(one_by_one)
