@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key (a kiosk token, a busy account) even when the join
+    # feeds an aggregation on the same key and the split costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Request bodies may repeat a key; like most JSON readers the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -20,15 +20,18 @@ _JSON_WS = r"[ \t\n\r]"
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def _closes_once(text: Column) -> Column:
-    """True when the brackets of ``text`` outside strings return to depth zero
-    exactly once, end there, and never go below it.
+def _brackets(text: Column) -> Column:
+    """The brackets and braces of ``text`` outside JSON strings, in order."""
+    return F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), r"[^\[\]{}]", "")
+
+
+def _closes_once(brackets: Column) -> Column:
+    """True when ``brackets`` return to depth zero exactly once, end there,
+    and never go below it.
 
     The parser reads the first JSON value and ignores what follows it; this
     scan is what rejects a second value or stray text after the first.
     """
-    brackets = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), r"[^\[\]{}]", "")
-
     def step(acc, c):
         closer = c.isin("}", "]")
         depth = acc["d"] + F.when(c.isin("{", "["), 1).when(closer, -1).otherwise(0)
@@ -42,11 +45,22 @@ def _closes_once(text: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object (surrounding JSON
-    white space allowed), else NULL."""
+    white space allowed), else NULL.
+
+    A text that parses and starts with ``{`` holds an object first; it is the
+    only value when the text ends with ``}`` and, for nested texts, the
+    bracket scan finds no second value.  Flat objects, the common case, skip
+    the scan."""
     parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = text.rlike(r"\}" + _JSON_WS + "*$") & _closes_once(text)
-    return F.when(is_object & whole, parsed)
+    starts = text.rlike("^" + _JSON_WS + r"*\{")
+    ends = text.rlike(r"\}" + _JSON_WS + "*$")
+    # Two bracket characters in all, the first '{' and the last '}': flat.
+    flat = (F.length(text) - F.length(F.translate(text, "{}[]", ""))) == 2
+    brackets = _brackets(text)
+    single = (F.when(flat, F.lit(True))
+               .when(brackets == "{}", F.lit(True))
+               .otherwise(_closes_once(brackets)))
+    return F.when(parsed.isNotNull() & starts & ends & single, parsed)
 
 
 def json_type(obj: Column, field: str) -> Column:

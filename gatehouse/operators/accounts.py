@@ -3,7 +3,7 @@
 Each job takes the current state and a table of requests of one kind and
 returns the new state together with one outcome per request:
 ``(seq, outcome, reason)`` where ``outcome`` is ``applied``, ``noop`` or
-``rejected``.  A batch is judged against the state before it: rejections come
+``rejected``.  A batch is assessed against the state before it: rejections come
 first (caller not an administrator, bad fields, constraint conflicts), an
 unknown target is a ``noop``, among inserts of one email the earliest request
 wins, and among edits of one account the latest accepted request wins.
@@ -76,13 +76,13 @@ def seed_dimensions(state: State, roles=SEED_ROLES, permissions=SEED_PERMISSIONS
 # ---------------------------------------------------------------------------
 # Shared pieces of the account changes.
 
-def outcomes(judged: DataFrame) -> DataFrame:
-    """``(seq, outcome, reason)`` of judged requests: ``rejected`` with the
+def outcomes(assessed: DataFrame) -> DataFrame:
+    """``(seq, outcome, reason)`` of assessed requests: ``rejected`` with the
     reason, ``noop`` for requests that change nothing, else ``applied``."""
     outcome = (F.when(F.col("_reason").isNotNull(), "rejected")
                 .when(F.col("_noop"), "noop")
                 .otherwise("applied"))
-    return judged.select("seq", outcome.alias("outcome"), F.col("_reason").alias("reason"))
+    return assessed.select("seq", outcome.alias("outcome"), F.col("_reason").alias("reason"))
 
 
 def _gate_reason() -> F.Column:
@@ -137,11 +137,11 @@ def _first_claims(rows: DataFrame, key: F.Column) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The changes.  Each kind has a judge, which decides every request against
+# The changes.  Each kind has an assessor, which decides every request against
 # the state before the batch (lazily: ``_reason`` and ``_noop`` per request),
-# and an applier, which computes the judgement once and builds the new state.
+# and an applier, which computes the assessment once and builds the new state.
 
-def judge_registrations(state: State, registrations: DataFrame) -> DataFrame:
+def assess_registrations(state: State, registrations: DataFrame) -> DataFrame:
     checked = validate_fields(parse_registrations(registrations).records)
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
@@ -161,15 +161,15 @@ def register_users(state: State, registrations: DataFrame) -> Changed:
     """Self sign-ups.  Valid requests whose email no account holds become
     ``pending`` accounts with the ``User`` role, the reset flag clear and no
     grants; the earliest sign-up wins among sign-ups of one email."""
-    judged = materialize(judge_registrations(state, registrations))
-    accepted = judged.where(F.col("_reason").isNull())
+    assessed = materialize(assess_registrations(state, registrations))
+    accepted = assessed.where(F.col("_reason").isNull())
     role = _role_id_by_name(state, "User")
     added = _new_users(accepted, high_water(state.users), F.lit(role), "pending", False)
     users = state.users.unionByName(added.drop("seq"))
-    return Changed(state.replace(users=users), outcomes(judged))
+    return Changed(state.replace(users=users), outcomes(assessed))
 
 
-def judge_approvals(state: State, requests: DataFrame) -> DataFrame:
+def assess_approvals(state: State, requests: DataFrame) -> DataFrame:
     return (admin_gate(state, requests)
             .join(_known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
             .withColumn("_reason", _gate_reason())
@@ -181,8 +181,8 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
     with the reset flag set, whatever its earlier status (approving again
     sets the flag again), and gains ``view_historico`` when that permission
     exists.  Unknown ids change nothing."""
-    judged = materialize(judge_approvals(state, requests))
-    applied = judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
+    assessed = materialize(assess_approvals(state, requests))
+    applied = assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
     targets = applied.select(F.col("target_id").alias("id")).distinct() \
         .withColumn("_approved", F.lit(True))
     users = (state.users.join(targets, "id", "left")
@@ -197,7 +197,7 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
         pairs = targets.select(F.col("id").alias("user_id"),
                                F.lit(permission).cast("int").alias("permission_id"))
         grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
+    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 
 
 def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True) -> DataFrame:
@@ -214,7 +214,7 @@ def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True
     return validate_fields(fields).join(roles, "role_id", "left")
 
 
-def judge_creations(state: State, requests: DataFrame) -> DataFrame:
+def assess_creations(state: State, requests: DataFrame) -> DataFrame:
     checked = _checked_edits(state, requests)
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
@@ -222,9 +222,9 @@ def judge_creations(state: State, requests: DataFrame) -> DataFrame:
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(~F.col("valid"), F.col("reason"))
                .when(F.col("_role_known").isNull(), "unknown_role"))
-    prejudged = checked.withColumn("_reason", reason).withColumn("_email_key", key)
-    firsts = _first_claims(prejudged.where(F.col("_reason").isNull()), key)
-    return (prejudged.join(taken, "_email_key", "left").join(firsts, "seq", "left")
+    preassessed = checked.withColumn("_reason", reason).withColumn("_email_key", key)
+    firsts = _first_claims(preassessed.where(F.col("_reason").isNull()), key)
+    return (preassessed.join(taken, "_email_key", "left").join(firsts, "seq", "left")
             .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
                         .when(F.col("_taken").isNotNull(), "email_taken")
                         .when(~F.col("_first"), "email_taken_in_batch"))
@@ -235,18 +235,18 @@ def create_users(state: State, requests: DataFrame) -> Changed:
     """Administrators create accounts: ``active``, reset flag set, the chosen
     role and the named permissions.  A taken email or an unknown role is
     rejected; among creations of one email the earliest wins."""
-    judged = materialize(judge_creations(state, requests))
-    accepted = judged.where(F.col("_reason").isNull())
+    assessed = materialize(assess_creations(state, requests))
+    accepted = assessed.where(F.col("_reason").isNull())
     added = _new_users(accepted, high_water(state.users), F.col("role_id"), "active", True)
     users = state.users.unionByName(added.drop("seq"))
     pairs = (resolve_permission_names(accepted.select("seq", "permissions"), state.permissions)
              .join(added.select("seq", F.col("id").alias("user_id")), "seq")
              .select("user_id", "permission_id"))
     grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
+    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 
 
-def judge_updates(state: State, requests: DataFrame) -> DataFrame:
+def assess_updates(state: State, requests: DataFrame) -> DataFrame:
     checked = _checked_edits(state, requests, hash_required=False).join(
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     owners = (_email_owners(state.users).groupBy("_email_key")
@@ -259,15 +259,15 @@ def judge_updates(state: State, requests: DataFrame) -> DataFrame:
                .when(F.col("_known").isNull(), F.lit(None))
                .when(F.col("_role_known").isNull(), "unknown_role")
                .when(taken_by_other, "email_taken"))
-    prejudged = (checked.withColumn("_email_key", fold_key(F.col("email")))
+    preassessed = (checked.withColumn("_email_key", fold_key(F.col("email")))
                  .join(owners, "_email_key", "left")
                  .withColumn("_reason", reason))
-    live = prejudged.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
+    live = preassessed.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
     # An email no account holds may be claimed by edits of several accounts:
     # the account with the earliest claim keeps it.
     claims = (live.where(F.col("_owner_min").isNull())
               .groupBy("_email_key").agg(F.min_by("target_id", "seq").alias("_claimant")))
-    return (prejudged.join(claims, "_email_key", "left")
+    return (preassessed.join(claims, "_email_key", "left")
             .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
                         .when(F.col("_known").isNull(), F.lit(None))
                         .when(F.col("_claimant").isNotNull()
@@ -287,8 +287,8 @@ def update_users(state: State, requests: DataFrame) -> Changed:
     email or an unknown role rejects the request.  Among edits of one account
     the latest accepted one wins, with the last non-blank hash; when edits of
     different accounts claim one free email, the earliest claim gets it."""
-    judged = materialize(judge_updates(state, requests))
-    accepted = judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
+    assessed = materialize(assess_updates(state, requests))
+    accepted = assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
     hash_seq = F.when(~is_blank(F.col("password_hash")), F.col("seq"))
     winners = (accepted.groupBy(F.col("target_id").alias("id"))
                .agg(F.max_by(F.struct("full_name", "email", "role_id", "permissions"), "seq")
@@ -306,7 +306,7 @@ def update_users(state: State, requests: DataFrame) -> Changed:
                      "status", "must_change_password", "created_at"))
     lists = winners.select(F.col("id").alias("seq"), F.col("_edit.permissions").alias("permissions"))
     grants = replace_grants(state.replace(users=users), lists)
-    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
+    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 
 
 def replace_grants(state: State, lists: DataFrame) -> DataFrame:
@@ -320,7 +320,7 @@ def replace_grants(state: State, lists: DataFrame) -> DataFrame:
     return add_grants(kept, pairs, state.users, state.permissions)
 
 
-def judge_deletions(state: State, requests: DataFrame) -> DataFrame:
+def assess_deletions(state: State, requests: DataFrame) -> DataFrame:
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
     return (admin_gate(state, requests)
@@ -332,15 +332,15 @@ def judge_deletions(state: State, requests: DataFrame) -> DataFrame:
 def delete_users(state: State, requests: DataFrame) -> Changed:
     """Administrators delete accounts by id, grants included.  Deleting
     oneself is refused; unknown ids change nothing."""
-    judged = materialize(judge_deletions(state, requests))
-    gone = (judged.where(F.col("_reason").isNull() & ~F.col("_noop"))
+    assessed = materialize(assess_deletions(state, requests))
+    gone = (assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
             .select(F.col("target_id").alias("id")).distinct())
     users = state.users.join(gone, "id", "left_anti")
     grants = state.grants.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
-    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
+    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 
 
-def judge_password_changes(state: State, requests: DataFrame) -> DataFrame:
+def assess_password_changes(state: State, requests: DataFrame) -> DataFrame:
     parsed = parse_account_requests(requests)
     reason = (F.when(F.col("_caller_id").isNull(), "unauthenticated")
                .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
@@ -353,8 +353,8 @@ def judge_password_changes(state: State, requests: DataFrame) -> DataFrame:
 def change_passwords(state: State, requests: DataFrame) -> Changed:
     """Each caller sets its own password hash; the reset flag is cleared.
     The latest request of a caller wins.  No old-password check."""
-    judged = materialize(judge_password_changes(state, requests))
-    latest = (judged.where(F.col("_reason").isNull())
+    assessed = materialize(assess_password_changes(state, requests))
+    latest = (assessed.where(F.col("_reason").isNull())
               .groupBy(F.col("_caller_id").alias("id"))
               .agg(F.max_by("new_password_hash", "seq").alias("_hash")))
     users = (state.users.join(latest, "id", "left")
@@ -363,7 +363,7 @@ def change_passwords(state: State, requests: DataFrame) -> Changed:
                          F.when(F.col("_hash").isNotNull(), F.lit(False))
                          .otherwise(F.col("must_change_password")))
              .select(*state.users.columns))
-    return Changed(state.replace(users=users), outcomes(judged))
+    return Changed(state.replace(users=users), outcomes(assessed))
 
 
 def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
@@ -376,12 +376,12 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
     taken = _email_owners(state.users).select("_email_key").distinct() \
         .withColumn("_taken", F.lit(True))
     firsts = _first_claims(requests, key)
-    judged = (requests.withColumn("_email_key", key).join(taken, "_email_key", "left")
+    assessed = (requests.withColumn("_email_key", key).join(taken, "_email_key", "left")
               .join(firsts, "seq", "left")
               .withColumn("_reason", F.lit(None).cast("string"))
               .withColumn("_noop", F.col("_taken").isNotNull() | ~F.col("_first")))
-    judged = materialize(judged)
-    accepted = judged.where(~F.col("_noop"))
+    assessed = materialize(assessed)
+    accepted = assessed.where(~F.col("_noop"))
     added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
     users = state.users.unionByName(added.drop("seq"))
     if not row_count_at_most(state.permissions, MAX_BROADCAST_ROWS):
@@ -389,10 +389,10 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
     every = F.array(*[F.lit(r["id"]).cast("int") for r in state.permissions.select("id").collect()])
     pairs = added.select(F.col("id").alias("user_id"), F.explode(every).alias("permission_id"))
     grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(judged))
+    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 
 
-def judge_promotions(state: State, requests: DataFrame) -> DataFrame:
+def assess_promotions(state: State, requests: DataFrame) -> DataFrame:
     parsed = parse_account_requests(requests).withColumn(
         "promoted", json_string(json_object(F.col("body")), "email"))
     reason = (F.when(F.col("code") != 200, _gate_reason())
@@ -410,8 +410,8 @@ def promote_users(state: State, requests: DataFrame) -> Changed:
     """Administrators give the ``Admin`` role to the accounts of the emails in
     the requests' bodies; status and everything else stay."""
     admin = _role_id_by_name(state, ADMIN_ROLE)
-    judged = materialize(judge_promotions(state, requests))
-    keys = judged.where(F.col("_reason").isNull()).select("_email_key").distinct()
+    assessed = materialize(assess_promotions(state, requests))
+    keys = assessed.where(F.col("_reason").isNull()).select("_email_key").distinct()
     targets = (_email_owners(state.users).join(keys, "_email_key", "left_semi")
                .select(F.col("_owner_id").alias("id")).distinct()
                .withColumn("_promote", F.lit(True)))
@@ -419,4 +419,4 @@ def promote_users(state: State, requests: DataFrame) -> Changed:
              .withColumn("role_id", F.when(F.col("_promote"), F.lit(admin))
                          .otherwise(F.col("role_id")).cast("int"))
              .select(*state.users.columns))
-    return Changed(state.replace(users=users), outcomes(judged))
+    return Changed(state.replace(users=users), outcomes(assessed))

@@ -1,6 +1,6 @@
 """Account-change jobs over the sign-up and account request tables.
 
-Each batch is judged against the stored state before it, one request kind at
+Each batch is assessed against the stored state before it, one request kind at
 a time, as the account jobs define (see :mod:`gatehouse.operators.accounts`).
 """
 
@@ -25,14 +25,14 @@ CHANGES = {
     "change_password": accounts.change_passwords,
     "promote": accounts.promote_users,
 }
-# Request kinds and the judge deciding each against the stored state.
-JUDGES = {
-    "approve": accounts.judge_approvals,
-    "create": accounts.judge_creations,
-    "update": accounts.judge_updates,
-    "delete": accounts.judge_deletions,
-    "change_password": accounts.judge_password_changes,
-    "promote": accounts.judge_promotions,
+# Request kinds and the assessor deciding each against the stored state.
+ASSESSORS = {
+    "approve": accounts.assess_approvals,
+    "create": accounts.assess_creations,
+    "update": accounts.assess_updates,
+    "delete": accounts.assess_deletions,
+    "change_password": accounts.assess_password_changes,
+    "promote": accounts.assess_promotions,
 }
 # Order in which a full batch is applied, each kind on the previous result.
 APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "delete")
@@ -41,21 +41,21 @@ APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "del
 def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every sign-up: applied, or rejected with the reason."""
     allow_duplicate_json_keys(spark)
-    judged = accounts.judge_registrations(read_state(spark, base),
+    assessed = accounts.assess_registrations(read_state(spark, base),
                                           read_table(spark, base, "registrations"))
-    return accounts.outcomes(judged)
+    return accounts.outcomes(assessed)
 
 
 def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every account request, each kind judged against the stored
+    """Outcome of every account request, each kind assessed against the stored
     state: ``(seq, action, outcome, reason)``."""
     allow_duplicate_json_keys(spark)
     state = read_state(spark, base)
     requests = read_table(spark, base, "account_requests")
     parts = []
-    for action, judge in JUDGES.items():
+    for action, assess in ASSESSORS.items():
         batch = requests.where(F.col("action") == action)
-        parts.append(accounts.outcomes(judge(state, batch)).withColumn("action", F.lit(action)))
+        parts.append(accounts.outcomes(assess(state, batch)).withColumn("action", F.lit(action)))
     return reduce(DataFrame.unionByName, parts).select("seq", "action", "outcome", "reason")
 
 

@@ -220,10 +220,10 @@ def test_constraint_report_is_clean_after_changes(spark):
     assert user_directory(changed).count() == 5
 
 
-def test_every_request_gets_one_outcome_and_judges_agree_with_appliers(spark):
+def test_every_request_gets_one_outcome_and_assessors_agree_with_appliers(spark):
     from pyspark.sql import functions as F
 
-    from gatehouse.plans.accounts import CHANGES, JUDGES
+    from gatehouse.plans.accounts import CHANGES, ASSESSORS
     from gatehouse.sources.tables import read_state, read_table
     from tests.support import table_folder
 
@@ -232,10 +232,10 @@ def test_every_request_gets_one_outcome_and_judges_agree_with_appliers(spark):
     requests = read_table(spark, base, "account_requests")
     for action in ("approve", "delete", "promote"):
         batch = requests.where(F.col("action") == action)
-        judged = accounts.outcomes(JUDGES[action](state, batch))
+        assessed = accounts.outcomes(ASSESSORS[action](state, batch))
         applied = CHANGES[action](state, batch).outcomes
-        assert judged.count() == batch.select("seq").distinct().count()
-        assert sorted(map(tuple, judged.collect())) == sorted(map(tuple, applied.collect()))
+        assert assessed.count() == batch.select("seq").distinct().count()
+        assert sorted(map(tuple, assessed.collect())) == sorted(map(tuple, applied.collect()))
 
 
 def test_conflict_free_batch_equals_requests_one_by_one(spark):
