@@ -8,13 +8,18 @@ from gatehouse.config import work_dir
 from gatehouse.sources.tables import table_path
 from gatehouse.streaming.request_volume import read_request_stream, run_request_volume
 
+# Version of the streaming query's state layout: a query whose logic changes
+# gets a new number, so it never resumes state written by an older one.
+STATE_VERSION = 1
+
 
 def request_volume_windows_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly request volume and distinct tokens, maintained by a streaming
     query over the HTTP request log.  The query runs until the log is
     consumed; its state and result live in the work folder, so a second run
     resumes instead of recounting."""
-    root = work_dir(spark, "request_volume_windows_stream", table_path(base, "http_requests"))
+    root = work_dir(spark, f"request_volume_windows_stream/v{STATE_VERSION}",
+                    table_path(base, "http_requests"))
     return request_volume_into(spark, base, root)
 
 
