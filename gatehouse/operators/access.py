@@ -32,37 +32,44 @@ PERMISSION_PREFIX = "view_"
 
 
 def accounts_by_email(users: DataFrame) -> DataFrame:
-    """One account per email key (the lowest id), keyed by ``email_key``."""
-    return first_per_key(users, fold_key(F.col("email")), order_col="id") \
-        .withColumn("email_key", fold_key(F.col("email")))
+    """One account per email key (the lowest id), keyed by ``email_key``.
 
+    Only the columns a caller lookup needs travel through the shuffle; the
+    password hash never does."""
+    slim = users.select("id", "email", "full_name", "role_id", "status", "must_change_password")
+    return (first_per_key(slim, fold_key(F.col("email")), order_col="id")
+            .withColumn("email_key", fold_key(F.col("email"))))
 
-def principals(state: State) -> DataFrame:
-    """Resolvable callers: ``(email_key, user_id, email, full_name, role_id,
-    role, status, must_change_password, permission_keys)``.
 
-    ``permission_keys`` holds the folded names of the caller's grants (empty
-    when none); it is bounded by the number of permissions."""
+def callers(state: State) -> DataFrame:
+    """Resolvable callers: ``(email_key, user_id, email, full_name, role_id,
+    role, status, must_change_password)``; an account without a known role is
+    not one."""
     roles = bounded_broadcast(state.roles).select(F.col("id").alias("role_id"),
                                                  F.col("name").alias("role"))
+    return (accounts_by_email(state.users).join(roles, "role_id")
+            .withColumnRenamed("id", "user_id")
+            .select("email_key", "user_id", "email", "full_name", "role_id", "role", "status",
+                    "must_change_password"))
+
+
+def principals(state: State) -> DataFrame:
+    """:func:`callers` with ``permission_keys``, the folded names of the
+    caller's grants (empty when none), bounded by the number of permissions."""
     names = bounded_broadcast(state.permissions).select(
         F.col("id").alias("permission_id"), fold_key(F.col("name")).alias("permission_key"))
     keys = (state.grants.join(names, "permission_id")
             .groupBy(F.col("user_id"))
             .agg(F.collect_set("permission_key").alias("permission_keys")))
-    accounts = accounts_by_email(state.users).join(roles, "role_id")
-    return (accounts.withColumnRenamed("id", "user_id")
-            .join(keys, "user_id", "left")
-            .select("email_key", "user_id", "email", "full_name", "role_id", "role", "status",
-                    "must_change_password",
-                    F.coalesce(F.col("permission_keys"), F.array().cast("array<string>"))
-                    .alias("permission_keys")))
+    return (callers(state).join(keys, "user_id", "left")
+            .withColumn("permission_keys",
+                        F.coalesce(F.col("permission_keys"), F.array().cast("array<string>"))))
 
 
 def resolve_principals(state: State, requests: DataFrame, email_col: str = "email") -> DataFrame:
     """``requests`` with the caller's account columns; NULL when the email
     resolves to no account with a known role."""
-    caller = principals(state).drop("email").withColumnRenamed("full_name", "caller_name")
+    caller = callers(state).drop("email").withColumnRenamed("full_name", "caller_name")
     return (requests.withColumn("email_key", fold_key(F.col(email_col)))
             .join(caller, "email_key", "left").drop("email_key"))
 
@@ -97,8 +104,8 @@ def login_decisions(state: State, attempts: DataFrame,
 def admin_gate(state: State, requests: DataFrame, actor_col: str = "actor_email") -> DataFrame:
     """``requests`` plus ``actor_id`` and ``code``: 401 when the actor cannot
     be resolved, 403 when its role is not exactly ``Admin``, else 200."""
-    actors = principals(state).select("email_key", F.col("user_id").alias("actor_id"),
-                                      F.col("role").alias("_actor_role"))
+    actors = callers(state).select("email_key", F.col("user_id").alias("actor_id"),
+                                   F.col("role").alias("_actor_role"))
     joined = (requests.withColumn("email_key", fold_key(F.col(actor_col)))
               .join(actors, "email_key", "left").drop("email_key"))
     code = (F.when(F.col("actor_id").isNull(), 401)
@@ -174,7 +181,7 @@ def landing_views(state: State, sessions: DataFrame) -> DataFrame:
     for administrators; otherwise ``user-dashboard``, with the admin panel
     for administrators.
     """
-    caller = principals(state).select("email_key", "user_id", "role", "must_change_password")
+    caller = callers(state).select("email_key", "user_id", "role", "must_change_password")
     joined = (sessions.withColumn("email_key", F.when(F.col("verdict") == "ok",
                                                       fold_key(F.col("sub"))))
               .join(caller, "email_key", "left"))
