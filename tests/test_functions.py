@@ -140,3 +140,20 @@ def test_utc_day_and_hour_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [("2024-01-01", 1704070800), ("2023-12-31", 1704063600)]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.text(alphabet="Bearbsic xyz-", max_size=14)),
+    st.one_of(st.none(), st.text(alphabet="qQ ", max_size=3))), min_size=1, max_size=25))
+def test_bearer_token_matches_python_model(spark, pairs):
+    df = spark.createDataFrame(pairs, "h string, q string")
+    got = [r[0] for r in df.select(bearer_token(F.col("h"), F.col("q"))).collect()]
+    assert got == [python_token(h, q) for h, q in pairs]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="ab@. \t é", max_size=10), min_size=1, max_size=25))
+def test_email_syntax_matches_python_model(spark, emails):
+    got = one_column(spark, emails, email_syntax_ok)
+    assert got == [EMAIL_MODEL.fullmatch(e) is not None for e in emails]
