@@ -99,17 +99,29 @@ def assign_ids(rows: DataFrame, high_water: int, order_col: str = "seq",
                id_col: str = "id", bucket_width: int = 1 << 16) -> DataFrame:
     """Give ``rows`` consecutive ids after ``high_water`` in ``order_col`` order.
 
-    Ids are dense and reproducible: the same input always gets the same ids.
-    Rows are ranked inside buckets of ``bucket_width`` consecutive
-    ``order_col`` values, and each bucket starts after the running count of
-    the buckets before it.  No task ever holds more than one bucket, and the
-    per-bucket counts are the only thing gathered in one place.  The
-    ``order_col`` values must be unique.
+    Ids are dense and reproducible: the same input always gets the same ids,
+    however it is partitioned.  The ``order_col`` values must be unique.
+
+    A running count done in two levels keeps every window small: rows are
+    ranked inside buckets of ``bucket_width`` consecutive ``order_col`` values
+    (at most that many rows each), buckets are offset by the running count of
+    the earlier buckets of their group of ``bucket_width`` buckets, and groups
+    by the running count of the earlier groups.  Only that last, tiny table
+    (one row per 2^32 values of ``order_col`` with 64 Ki buckets) is ever
+    ordered as a whole.
     """
+    before = (Window.unboundedPreceding, -1)
     bucketed = rows.withColumn("_bucket", F.floor(F.col(order_col) / bucket_width))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    per_bucket = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_group", F.floor(F.col("_bucket") / bucket_width)))
+    per_group = per_bucket.groupBy("_group").agg(F.sum("_n").alias("_group_n"))
+    group_offsets = per_group.select(
+        "_group", F.coalesce(F.sum("_group_n").over(
+            Window.orderBy("_group").rowsBetween(*before)), F.lit(0)).alias("_group_offset"))
+    in_group = F.sum("_n").over(Window.partitionBy("_group").orderBy("_bucket").rowsBetween(*before))
+    offsets = (per_bucket.join(bounded_broadcast(group_offsets), "_group")
+               .select("_bucket", (F.col("_group_offset") + F.coalesce(in_group, F.lit(0)))
+                       .alias("_offset")))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
     return (bucketed.withColumn("_rank", rank)
             .join(bounded_broadcast(offsets), "_bucket")

@@ -250,3 +250,10 @@ def test_conflict_free_batch_equals_requests_one_by_one(spark):
             one_by_one = accounts.approve_users(one_by_one, account_requests(spark, [row])).state
     assert users_by_id(together) == users_by_id(one_by_one)
     assert grants_of(together) == grants_of(one_by_one)
+
+
+def test_assign_ids_across_bucket_groups(spark):
+    seqs = [1, 2, (1 << 32) + 5, 3 << 32, 70_000, (1 << 32) - 1]
+    rows = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    got = {r["seq"]: r["id"] for r in integrity.assign_ids(rows.repartition(3), 0).collect()}
+    assert got == {s: i for i, s in enumerate(sorted(seqs), start=1)}
