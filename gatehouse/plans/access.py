@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import allow_duplicate_json_keys
 from gatehouse.functions.paths import DASHBOARD_ROUTE, dashboard_name
-from gatehouse.operators import access, sessions
+from gatehouse.operators import access, reports, sessions
 from gatehouse.sources.tables import read_state, read_table
 
 ADMIN_ACTIONS = ("approve", "update", "create", "delete", "promote")
@@ -34,7 +34,7 @@ def _dashboard_sessions(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "http_requests")
     verdicts = sessions.check_claims(requests, read_table(spark, base, "tokens"))
     views = (requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
-             .select("seq", dashboard_name(F.col("path")).alias("dashboard"))
+             .select("seq", "ts", dashboard_name(F.col("path")).alias("dashboard"))
              .distinct())
     return views.join(verdicts, "seq").withColumn(
         "email", F.when(F.col("verdict") == "ok", F.col("sub")))
@@ -64,3 +64,17 @@ def landing_views(spark: SparkSession, base: str) -> DataFrame:
     profile = requests.where(F.col("path") == PROFILE_ROUTE)
     verdicts = sessions.check_claims(profile, read_table(spark, base, "tokens"))
     return access.landing_views(read_state(spark, base), verdicts)
+
+
+def dashboard_daily_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day, dashboard and answer code: requests and distinct accounts."""
+    state = read_state(spark, base)
+    decided = access.access_decisions(state, _dashboard_sessions(spark, base))
+    served = access.serve_dashboards(decided, read_table(spark, base, "dashboard_files"))
+    return reports.dashboard_daily_usage(served)
+
+
+def login_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per account: sign-in attempts by outcome and the last successful one."""
+    return reports.login_activity(read_state(spark, base),
+                                  read_table(spark, base, "login_attempts"))
