@@ -56,11 +56,6 @@ TABLES: dict[str, T.StructType] = {
     "http_requests": HTTP_REQUESTS,
 }
 
-# The request body a registration carries once parsed.
-REGISTRATION_RECORD = _struct(
-    ("seq", _L), ("ts", _TS), ("full_name", _S), ("email", _S),
-    ("password_hash", _S), ("malformed", _B))
-
 # Column limits of the stored tables (characters, counted as code points).
 MAX_NAME_CHARS = 100
 MAX_EMAIL_CHARS = 100

@@ -88,3 +88,16 @@ def test_parse_registrations_keeps_raw_rejects(spark):
     assert records[5] == ("Á", "y@z.w", "", False)
     rejects = {r["seq"]: r["body"] for r in parsed.rejects.collect()}
     assert rejects == {i: bodies[i] for i in (1, 2, 3, 4)}
+
+
+def test_uncommitted_version_stays_invisible_and_is_overwritten(spark):
+    root = scratch()
+    a = spark.createDataFrame([(1, "x")], "id int, name string")
+    write_snapshot(spark, root, {"access_roles": a})
+    # A writer that died after writing its tables but before committing.
+    spark.createDataFrame([(9, "lost")], "id int, name string").write.parquet(
+        f"{root}/v00000002/access_roles")
+    assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(1, "x")]
+    b = spark.createDataFrame([(2, "y")], "id int, name string")
+    assert write_snapshot(spark, root, {"access_roles": b}).version == 2
+    assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "y")]
