@@ -23,7 +23,8 @@ from gatehouse.functions.timefn import epoch_seconds
 from gatehouse.operators.dashboards import served_files
 from gatehouse.operators.directory import ADMIN_ROLE
 from gatehouse.operators.integrity import first_per_key
-from gatehouse.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from gatehouse.operators.joins import (MAX_BROADCAST_ROWS, bounded_broadcast, hot_keys,
+                                      row_count_at_most, split_hot_join)
 from gatehouse.sources.tables import State
 
 # Lifetime of an issued token, in minutes.
@@ -87,7 +88,9 @@ def login_decisions(state: State, attempts: DataFrame,
     # Repeated deliveries of an attempt are exact copies.
     tried = (attempts.select("seq", "ts", "username", "password_ok").distinct()
              .withColumn("email_key", fold_key(F.col("username"))))
-    joined = tried.join(accounts, "email_key", "left")
+    # A kiosk account signs in all day: split it off the shuffle join.
+    hot = hot_keys(attempts.select(fold_key(F.col("username"))))
+    joined = split_hot_join(tried, accounts, "email_key", "left", hot)
     known = F.col("email").isNotNull() & F.coalesce(F.col("password_ok"), F.lit(False))
     code = (F.when(~known, 401)
              .when(F.col("status").isNull() | (F.col("status") != "active"), 403)
@@ -106,8 +109,10 @@ def admin_gate(state: State, requests: DataFrame, actor_col: str = "actor_email"
     be resolved, 403 when its role is not exactly ``Admin``, else 200."""
     actors = callers(state).select("email_key", F.col("user_id").alias("actor_id"),
                                    F.col("role").alias("_actor_role"))
-    joined = (requests.withColumn("email_key", fold_key(F.col(actor_col)))
-              .join(actors, "email_key", "left").drop("email_key"))
+    # One administrator may make a large share of the requests.
+    hot = hot_keys(requests.select(fold_key(F.col(actor_col))))
+    joined = split_hot_join(requests.withColumn("email_key", fold_key(F.col(actor_col))),
+                            actors, "email_key", "left", hot).drop("email_key")
     code = (F.when(F.col("actor_id").isNull(), 401)
              .when(F.col("_actor_role") != ADMIN_ROLE, 403)
              .otherwise(200))

@@ -37,3 +37,46 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     Call it on the table as read, before projecting, so every use of one
     dimension shares one count."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+# A key seen HOT_MIN_SAMPLED times in a HOT_SAMPLE_FRACTION sample holds
+# about a hundred thousand rows: more than a task should take on alone.
+HOT_SAMPLE_FRACTION = 0.001
+HOT_MIN_SAMPLED = 100
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(keys: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
+             min_sampled: int = HOT_MIN_SAMPLED, limit: int = MAX_HOT_KEYS,
+             seed: int = 17) -> list:
+    """Keys holding a large share of the rows of ``keys`` (a one-column
+    DataFrame, best a narrow projection of a scan), from a sample.
+
+    At most ``limit`` keys, the heaviest first; a key left off the list only
+    takes the ordinary join path, so the list never affects the result."""
+    column = keys.columns[0]
+    sampled = (keys.sample(withReplacement=False, fraction=fraction, seed=seed)
+               .where(F.col(column).isNotNull())
+               .groupBy(column).count()
+               .where(F.col("count") >= min_sampled)
+               .orderBy(F.col("count").desc()).limit(limit))
+    return [row[0] for row in sampled.collect()]
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str,
+                   hot: list) -> DataFrame:
+    """``left.join(right, key, how)`` with hot keys split off.
+
+    ``right`` holds at most one row per key.  Rows of ``left`` with a hot key
+    join a broadcast of the hot keys' rows of ``right`` (at most ``len(hot)``
+    rows) where they already are; every other row takes the ordinary shuffle
+    join, in which no single key dominates a task any more."""
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_right = right.where(is_hot)
+    if not row_count_at_most(hot_right, len(hot)):
+        raise ValueError(f"{key} is not unique on the right side of the join")
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right, key, how)
+    return hot_part.unionByName(cold_part)

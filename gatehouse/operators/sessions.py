@@ -5,6 +5,10 @@ token from the header or the query string, checks the signature, decodes the
 claims, refuses expired tokens and looks the subject's email up.  These jobs
 replay those checks over a whole request log, one verdict per request.
 
+A kiosk token may be in a large share of the requests; the token lookups
+split such hot tokens off into a broadcast join (see
+:func:`gatehouse.operators.joins.split_hot_join`).
+
 Every request log may carry repeated deliveries of a request (same ``seq``);
 those are exact copies, so each job counts a request once by keeping the
 distinct rows of the few columns it projects: a hash aggregation on keys
@@ -20,6 +24,13 @@ from pyspark.sql.window import Window
 from gatehouse.functions.json import json_integer, json_object, json_string, json_type
 from gatehouse.functions.timefn import epoch_seconds
 from gatehouse.functions.tokens import bearer_token
+from gatehouse.operators.joins import hot_keys, split_hot_join
+
+
+def hot_tokens(requests: DataFrame) -> list:
+    """Tokens presented by a large share of the requests (a kiosk, a script),
+    from a sample of the raw log: a narrow scan, no shuffle."""
+    return hot_keys(requests.select(bearer_token(F.col("auth_header"), F.col("query_token"))))
 
 
 def extract_tokens(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,7 +72,7 @@ def check_claims(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     never expires.
     """
     presented = extract_tokens(requests, keep=("ts",))
-    joined = presented.join(token_claims(tokens), "token", "left")
+    joined = split_hot_join(presented, token_claims(tokens), "token", "left", hot_tokens(requests))
     expired = F.col("exp") < epoch_seconds(F.col("ts"))
     verdict = (F.when(F.col("token").isNull(), "missing")
                 .when(~F.coalesce(F.col("trusted"), F.lit(False))
@@ -85,7 +96,7 @@ def expired_token_use(requests: DataFrame, tokens: DataFrame) -> DataFrame:
               .where(F.col("exp").isNotNull()))
     presented = extract_tokens(requests, keep=("ts",)).where(F.col("token").isNotNull())
     late_s = epoch_seconds(F.col("ts")) - F.col("exp")
-    return (presented.join(signed, "token")
+    return (split_hot_join(presented, signed, "token", "inner", hot_tokens(requests))
             .where(late_s > 0)
             .groupBy("token")
             .agg(F.first("exp").cast("bigint").alias("exp"),

@@ -37,3 +37,22 @@ def test_results_do_not_depend_on_input_partitioning(spark):
     state = read_state(spark, table_folder("sf0.01"))
     spread = state.replace(users=state.users.repartition(7), grants=state.grants.repartition(3))
     assert spark_rows(ops.user_directory(spread)) == spark_rows(ops.user_directory(state))
+
+
+def test_hot_keys_are_split_off_without_changing_the_result(spark):
+    from pyspark.sql import functions as F
+
+    from gatehouse.operators.joins import hot_keys, split_hot_join
+
+    left = spark.range(5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+        F.col("id").alias("seq"))
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3)], "key string, v int")
+    hot = hot_keys(left.select("key"), fraction=0.5, min_sampled=200)
+    assert hot == ["hot"]
+    for how in ("left", "inner"):
+        split = split_hot_join(left, right, "key", how, hot)
+        assert spark_rows(split.select("seq", "key", "v")) == spark_rows(
+            left.join(right, "key", how).select("seq", "key", "v"))
+        assert "BroadcastHashJoin" in physical_plan(split)
