@@ -120,13 +120,18 @@ def admin_gate(state: State, requests: DataFrame, actor_col: str = "actor_email"
 
 
 def access_decisions(state: State, requests: DataFrame, email_col: str = "email",
-                     dashboard_col: str = "dashboard") -> DataFrame:
+                     dashboard_col: str = "dashboard", hot_emails: list | None = None
+                     ) -> DataFrame:
     """Dashboard decision per request: ``requests`` plus ``user_id`` and
-    ``code`` (401 unresolved caller, 403 not allowed, 200 allowed)."""
+    ``code`` (401 unresolved caller, 403 not allowed, 200 allowed).
+
+    ``hot_emails`` lists folded emails behind a large share of the requests
+    (see :func:`gatehouse.operators.sessions.hot_subjects`); their rows join
+    a broadcast of their accounts instead of the shuffle."""
     caller = principals(state).select("email_key", "user_id", "role", "permission_keys")
     wanted = fold_key(F.concat(F.lit(PERMISSION_PREFIX), F.lower(F.col(dashboard_col))))
-    joined = (requests.withColumn("email_key", fold_key(F.col(email_col)))
-              .join(caller, "email_key", "left").drop("email_key"))
+    joined = split_hot_join(requests.withColumn("email_key", fold_key(F.col(email_col))),
+                            caller, "email_key", "left", hot_emails or []).drop("email_key")
     allowed = (F.col("role") == ADMIN_ROLE) | F.array_contains(F.col("permission_keys"), wanted)
     code = (F.when(F.col("user_id").isNull(), 401)
              .when(allowed, 200)
@@ -177,19 +182,20 @@ def visible_dashboards(state: State, catalogue: DataFrame) -> DataFrame:
     return granted.unionByName(admins).distinct()
 
 
-def landing_views(state: State, sessions: DataFrame) -> DataFrame:
+def landing_views(state: State, sessions: DataFrame, hot_emails: list | None = None
+                  ) -> DataFrame:
     """Where the page sends each session: ``(seq, view, show_admin)``.
 
     ``sessions`` carries ``seq``, ``verdict`` and ``sub`` (see
     :func:`gatehouse.operators.sessions.check_claims`).  No valid token or no
     resolvable account: ``login``; the reset flag set: ``force-reset``, even
     for administrators; otherwise ``user-dashboard``, with the admin panel
-    for administrators.
+    for administrators.  ``hot_emails`` as for :func:`access_decisions`.
     """
     caller = callers(state).select("email_key", "user_id", "role", "must_change_password")
-    joined = (sessions.withColumn("email_key", F.when(F.col("verdict") == "ok",
-                                                      fold_key(F.col("sub"))))
-              .join(caller, "email_key", "left"))
+    keyed = sessions.withColumn("email_key", F.when(F.col("verdict") == "ok",
+                                                    fold_key(F.col("sub"))))
+    joined = split_hot_join(keyed, caller, "email_key", "left", hot_emails or [])
     view = (F.when(F.col("user_id").isNull(), "login")
              .when(F.coalesce(F.col("must_change_password"), F.lit(False)), "force-reset")
              .otherwise("user-dashboard"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gatehouse.functions.json import json_integer, json_object, json_string, json_type
+from gatehouse.functions.text import fold_key
 from gatehouse.functions.timefn import epoch_seconds
 from gatehouse.functions.tokens import bearer_token
 from gatehouse.operators.joins import hot_keys, split_hot_join
@@ -33,6 +34,16 @@ def hot_tokens(requests: DataFrame) -> list:
     return hot_keys(requests.select(bearer_token(F.col("auth_header"), F.col("query_token"))))
 
 
+def hot_subjects(tokens: DataFrame, hot: list) -> list:
+    """Folded subject emails of the hot tokens ``hot``: the accounts behind a
+    large share of the requests.  Reads only those tokens' claims."""
+    if not hot:
+        return []
+    claims = token_claims(tokens.where(F.col("token").isin(hot)))
+    subjects = claims.where(F.col("sub").isNotNull()).select(fold_key(F.col("sub")).alias("k"))
+    return sorted({row["k"] for row in subjects.distinct().collect()})
+
+
 def extract_tokens(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per request ``seq`` with the token it presented (NULL when
     missing).  ``keep`` names further request columns to carry along."""

@@ -29,15 +29,20 @@ def admin_gate(spark: SparkSession, base: str) -> DataFrame:
         "seq", "action", "actor_id", "code")
 
 
-def _dashboard_sessions(spark: SparkSession, base: str) -> DataFrame:
+def _dashboard_sessions(spark: SparkSession, base: str) -> tuple[DataFrame, list]:
+    """Dashboard requests with their caller's email (valid tokens only), and
+    the folded emails behind the hot tokens."""
     allow_duplicate_json_keys(spark)
     requests = read_table(spark, base, "http_requests")
-    verdicts = sessions.check_claims(requests, read_table(spark, base, "tokens"))
-    views = (requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
-             .select("seq", "ts", dashboard_name(F.col("path")).alias("dashboard"))
+    tokens = read_table(spark, base, "tokens")
+    views = requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
+    verdicts = sessions.check_claims(views, tokens)
+    hot = sessions.hot_subjects(tokens, sessions.hot_tokens(views))
+    named = (views.select("seq", "ts", dashboard_name(F.col("path")).alias("dashboard"))
              .distinct())
-    return views.join(verdicts, "seq").withColumn(
+    joined = named.join(verdicts, "seq").withColumn(
         "email", F.when(F.col("verdict") == "ok", F.col("sub")))
+    return joined, hot
 
 
 def dashboard_access_decisions(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +50,8 @@ def dashboard_access_decisions(spark: SparkSession, base: str) -> DataFrame:
     token or account), 403 (not entitled), 404 (no entry file) or 200 with
     the file served.  ``(seq, dashboard, user_id, code, file_name)``."""
     state = read_state(spark, base)
-    decided = access.access_decisions(state, _dashboard_sessions(spark, base))
+    requests, hot = _dashboard_sessions(spark, base)
+    decided = access.access_decisions(state, requests, hot_emails=hot)
     served = access.serve_dashboards(decided, read_table(spark, base, "dashboard_files"))
     return served.select("seq", "dashboard", "user_id", "code", "file_name")
 
@@ -61,15 +67,18 @@ def landing_views(spark: SparkSession, base: str) -> DataFrame:
     reset, or the dashboard list (with the admin panel for administrators)."""
     allow_duplicate_json_keys(spark)
     requests = read_table(spark, base, "http_requests")
+    tokens = read_table(spark, base, "tokens")
     profile = requests.where(F.col("path") == PROFILE_ROUTE)
-    verdicts = sessions.check_claims(profile, read_table(spark, base, "tokens"))
-    return access.landing_views(read_state(spark, base), verdicts)
+    verdicts = sessions.check_claims(profile, tokens)
+    hot = sessions.hot_subjects(tokens, sessions.hot_tokens(profile))
+    return access.landing_views(read_state(spark, base), verdicts, hot_emails=hot)
 
 
 def dashboard_daily_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day, dashboard and answer code: requests and distinct accounts."""
     state = read_state(spark, base)
-    decided = access.access_decisions(state, _dashboard_sessions(spark, base))
+    requests, hot = _dashboard_sessions(spark, base)
+    decided = access.access_decisions(state, requests, hot_emails=hot)
     served = access.serve_dashboards(decided, read_table(spark, base, "dashboard_files"))
     return reports.dashboard_daily_usage(served)
 

@@ -102,3 +102,15 @@ def test_landing_views(spark):
            for r in access.landing_views(edge_state(spark), verdicts).collect()}
     assert got == {1: ("user-dashboard", True), 2: ("force-reset", False),
                    3: ("login", False), 4: ("login", False)}
+
+
+def test_hot_emails_do_not_change_decisions(spark):
+    state = edge_state(spark)
+    reqs = spark.createDataFrame(
+        [(i, email, name) for i, (email, name) in enumerate(
+            [("ANA@example.com", "Historico"), ("ana@example.com", "Ventas"),
+             ("root@example.com", "Vacio"), ("bo@example.com", "Conceptos"), (None, "Historico")] * 3)],
+        "seq long, email string, dashboard string")
+    plain = sorted(map(tuple, access.access_decisions(state, reqs).collect()))
+    split = access.access_decisions(state, reqs, hot_emails=["ana@example.com", "root@example.com"])
+    assert sorted(map(tuple, split.collect())) == plain
