@@ -74,11 +74,15 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
               for a in APPLY_ORDER]
     version = None
     for _, step in steps:
-        changed = step(state)
-        written = write_snapshot(spark, root, {"portal_users": changed.state.users,
-                                               "user_permissions": changed.state.grants},
-                                 after=version)
+        changed = step(state).state
+        # Only the tables a step changed go into its version; readers take
+        # each table's newest committed version.
+        tables = {"portal_users": changed.users}
+        if changed.grants is not state.grants:
+            tables["user_permissions"] = changed.grants
+        written = write_snapshot(spark, root, tables, after=version)
         version = written.version
-        state = state.replace(users=written.read(spark, "portal_users"),
-                              grants=written.read(spark, "user_permissions"))
+        state = state.replace(**{field: written.read(spark, name) for field, name in
+                                 (("users", "portal_users"), ("grants", "user_permissions"))
+                                 if name in tables})
     return state.users
