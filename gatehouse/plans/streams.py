@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.config import work_dir
+from gatehouse.schemas import HTTP_REQUESTS
 from gatehouse.sources.tables import table_path
 from gatehouse.streaming.request_volume import read_request_stream, run_request_volume
 
@@ -26,7 +27,13 @@ def request_volume_windows_stream(spark: SparkSession, base: str) -> DataFrame:
 def request_volume_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Run the hourly request-volume stream over ``base``'s HTTP request log
     with its state and result under ``root``; returns the result table."""
-    stream = read_request_stream(spark, base, file_name="http_requests.parquet")
+    path = table_path(base, "http_requests")
+    # The log is one Parquet file beside the other tables, or a folder of them.
+    listed = spark.read.schema(HTTP_REQUESTS).parquet(path).inputFiles()
+    if any("/http_requests.parquet/" in f for f in listed):
+        stream = read_request_stream(spark, path)
+    else:
+        stream = read_request_stream(spark, base, file_name="http_requests.parquet")
     query = run_request_volume(stream, f"{root}/result", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/result")

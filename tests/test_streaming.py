@@ -26,3 +26,13 @@ def test_stream_survives_restart_and_matches_batch(spark):
     log.where(F.col("seq") > cut).write.parquet(f"{work}/in/part2")
     second = run()
     assert spark_rows(second) == spark_rows(request_volume(log))
+
+
+def test_stream_reads_a_table_folder_too(spark):
+    from gatehouse.plans.streams import request_volume_into
+
+    work = tempfile.mkdtemp(prefix="gatehouse-stream-")
+    log = read_table(spark, table_folder("sf0.001"), "http_requests")
+    log.repartition(3).write.parquet(f"{work}/base/http_requests.parquet")
+    result = request_volume_into(spark, f"{work}/base", f"{work}/state")
+    assert spark_rows(result) == spark_rows(request_volume(log))
