@@ -73,16 +73,17 @@ def token_claims(tokens: DataFrame) -> DataFrame:
                     json_string(obj, "sub").alias("sub"), exp.alias("exp")))
 
 
-def check_claims(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+def check_claims(requests: DataFrame, tokens: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Verdict on each request's token: ``missing``, ``invalid``,
     ``no_subject`` or ``ok`` (first match), with the subject for ``ok``.
 
     ``invalid`` covers an unknown token, an unverified signature, claims that
     are not a JSON object, a non-string ``sub``, an unusable ``exp`` and an
     ``exp`` before the request's whole epoch second.  A token without ``exp``
-    never expires.
+    never expires.  ``keep`` names further request columns to carry along
+    (they must be the same in every copy of a request).
     """
-    presented = extract_tokens(requests, keep=("ts",))
+    presented = extract_tokens(requests, keep=("ts",) + tuple(c for c in keep if c != "ts"))
     joined = split_hot_join(presented, token_claims(tokens), "token", "left", hot_tokens(requests))
     expired = F.col("exp") < epoch_seconds(F.col("ts"))
     verdict = (F.when(F.col("token").isNull(), "missing")
@@ -91,7 +92,8 @@ def check_claims(requests: DataFrame, tokens: DataFrame) -> DataFrame:
                 .when(F.col("sub").isNull() | (F.col("sub") == ""), "no_subject")
                 .otherwise("ok"))
     return (joined.withColumn("verdict", verdict)
-            .select("seq", F.when(F.col("verdict") == "ok", F.col("sub")).alias("sub"), "verdict"))
+            .select("seq", *keep, F.when(F.col("verdict") == "ok", F.col("sub")).alias("sub"),
+                    "verdict"))
 
 
 def expired_token_use(requests: DataFrame, tokens: DataFrame) -> DataFrame:

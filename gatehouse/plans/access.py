@@ -35,14 +35,11 @@ def _dashboard_sessions(spark: SparkSession, base: str) -> tuple[DataFrame, list
     allow_duplicate_json_keys(spark)
     requests = read_table(spark, base, "http_requests")
     tokens = read_table(spark, base, "tokens")
-    views = requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
-    verdicts = sessions.check_claims(views, tokens)
+    views = (requests.where(F.col("path").startswith(DASHBOARD_ROUTE))
+             .withColumn("dashboard", dashboard_name(F.col("path"))))
+    verdicts = sessions.check_claims(views, tokens, keep=("ts", "dashboard"))
     hot = sessions.hot_subjects(tokens, sessions.hot_tokens(views))
-    named = (views.select("seq", "ts", dashboard_name(F.col("path")).alias("dashboard"))
-             .distinct())
-    joined = named.join(verdicts, "seq").withColumn(
-        "email", F.when(F.col("verdict") == "ok", F.col("sub")))
-    return joined, hot
+    return verdicts.withColumn("email", F.when(F.col("verdict") == "ok", F.col("sub"))), hot
 
 
 def dashboard_access_decisions(spark: SparkSession, base: str) -> DataFrame:
