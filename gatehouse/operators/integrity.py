@@ -123,8 +123,10 @@ def assign_ids(rows: DataFrame, high_water: int, order_col: str = "seq",
                .select("_bucket", (F.col("_group_offset") + F.coalesce(in_group, F.lit(0)))
                        .alias("_offset")))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+    # One offset row per bucket: small next to the rows, but not bounded in
+    # advance, so the planner (and adaptive execution) choose the join.
     return (bucketed.withColumn("_rank", rank)
-            .join(bounded_broadcast(offsets), "_bucket")
+            .join(offsets, "_bucket")
             .withColumn(id_col, (F.lit(high_water) + F.col("_offset") + F.col("_rank")).cast("long"))
             .drop("_bucket", "_offset", "_rank"))
 
