@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    python -m gatehouse directory.user_directory /data/portal --out /data/reports/users
-    python -m gatehouse sessions.check_claims /data/portal --show 20
+    python -m gatehouse directory.user_directory /data/accounts --out /data/reports/users
+    python -m gatehouse sessions.check_claims /data/accounts --show 20
 
 The job is ``<module>.<function>`` of :mod:`gatehouse.plans`; its result is
 written to ``--out`` (Parquet, or JSON lines with ``--format json``), shown,

@@ -10,7 +10,7 @@ from gatehouse.functions.text import WHITESPACE_CLASS
 # One @, no white space, a non-empty local part and a domain of at least two
 # non-empty dot-separated labels.
 EMAIL_PATTERN = (rf"^[^@{WHITESPACE_CLASS}]+@[^@.{WHITESPACE_CLASS}]+"
-                 rf"(?:\.[^@.{WHITESPACE_CLASS}]+)+$")
+                 rf"(?:\.[^@.{WHITESPACE_CLASS}]+)+\z")
 
 
 def email_syntax_ok(email: Column) -> Column:

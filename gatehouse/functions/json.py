@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # JSON's own white space.
 _JSON_WS = r"[ \t\n\r]"
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Whole numbers of more digits than a column holds are kept as this one.
+_LARGEST = "9" * 38
 
 
 def _brackets(text: Column) -> Column:
@@ -53,7 +55,7 @@ def json_object(text: Column) -> Column:
     the scan."""
     parsed = F.try_parse_json(text)
     starts = text.rlike("^" + _JSON_WS + r"*\{")
-    ends = text.rlike(r"\}" + _JSON_WS + "*$")
+    ends = text.rlike(r"\}" + _JSON_WS + r"*\z")
     # Two bracket characters in all, the first '{' and the last '}': flat.
     flat = (F.length(text) - F.length(F.translate(text, "{}[]", ""))) == 2
     brackets = _brackets(text)
@@ -75,15 +77,26 @@ def json_string(obj: Column, field: str) -> Column:
                   F.try_variant_get(obj, f"$.{field}", "string"))
 
 
-def json_integer(obj: Column, field: str) -> Column:
+def _whole_number(digits: Column) -> Column:
+    """``digits``, with or without a minus sign, as decimal(38,0); NULL for any
+    other text.  A longer number becomes the largest or smallest one."""
+    sign = F.when(digits.startswith("-"), "-").otherwise("")
+    size = F.regexp_extract(digits, r"\A-?0*([0-9]*)\z", 1)
+    kept = F.when(F.length(size) > 38, _LARGEST).when(size == "", "0").otherwise(size)
+    return F.when(digits.rlike(r"\A-?[0-9]+\z"), F.concat(sign, kept).cast("decimal(38,0)"))
+
+
+def json_integer(obj: Column, field: str, text: Column) -> Column:
     """``obj.field`` as a whole number when it is a JSON integer or a string of
-    decimal digits, else NULL.  Wide enough for any 38-digit value."""
+    decimal digits, else NULL.  ``text`` is the JSON text of ``obj``: parsing
+    turns ``17.0`` and numbers of many digits into the same types, so those are
+    told apart by how they are written."""
     kind = json_type(obj, field)
-    text = F.try_variant_get(obj, f"$.{field}", "string")
-    return (F.when(kind.rlike(_INTEGER_TYPES),
-                   F.try_variant_get(obj, f"$.{field}", "decimal(38,0)"))
-             .when((kind == "STRING") & text.rlike("^[0-9]+$"),
-                   text.try_cast("decimal(38,0)")))
+    said = F.try_variant_get(obj, f"$.{field}", "string")
+    return (F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(obj, f"$.{field}", "decimal(38,0)"))
+             .when((kind == "STRING") & said.rlike(r"\A[0-9]+\z"), _whole_number(said))
+             .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
+                   _whole_number(F.get_json_object(text, f"$.{field}"))))
 
 
 def json_string_list(obj: Column, field: str) -> Column:

@@ -7,20 +7,15 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin blocks whose precomposed letters are folded to their base letter.
-_FOLDED_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
-
-
 def _accent_table() -> tuple[str, str]:
-    """Map every precomposed Latin letter that is a base letter plus accents
-    (by its canonical decomposition) to that base letter."""
+    """Map every precomposed letter of the basic plane, in any script, that is a
+    base letter plus accents (by its canonical decomposition) to that base letter."""
     src, dst = [], []
-    for lo, hi in _FOLDED_BLOCKS:
-        for cp in range(lo, hi):
-            decomposed = unicodedata.normalize("NFD", chr(cp))
-            if len(decomposed) > 1 and all(unicodedata.combining(c) for c in decomposed[1:]):
-                src.append(chr(cp))
-                dst.append(decomposed[0])
+    for cp in range(0x00C0, 0x10000):
+        decomposed = unicodedata.normalize("NFD", chr(cp))
+        if len(decomposed) > 1 and all(unicodedata.combining(c) for c in decomposed[1:]):
+            src.append(chr(cp))
+            dst.append(decomposed[0])
     return "".join(src), "".join(dst)
 
 

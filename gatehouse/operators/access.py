@@ -23,8 +23,7 @@ from gatehouse.functions.timefn import epoch_seconds
 from gatehouse.operators.dashboards import served_files
 from gatehouse.operators.directory import ADMIN_ROLE
 from gatehouse.operators.integrity import first_per_key
-from gatehouse.operators.joins import (MAX_BROADCAST_ROWS, bounded_broadcast, hot_keys,
-                                      row_count_at_most, split_hot_join)
+from gatehouse.operators.joins import bounded_broadcast, hot_keys, split_hot_join
 from gatehouse.sources.tables import State
 
 # Lifetime of an issued token, in minutes.
@@ -32,12 +31,14 @@ TOKEN_MINUTES = 480
 PERMISSION_PREFIX = "view_"
 
 
-def accounts_by_email(users: DataFrame) -> DataFrame:
-    """One account per email key (the lowest id), keyed by ``email_key``.
+def accounts_by_email(users: DataFrame, *more: str) -> DataFrame:
+    """One account per email key (the lowest id), keyed by ``email_key``, with
+    the columns of ``users`` named in ``more``.
 
     Only the columns a caller lookup needs travel through the shuffle; the
     password hash never does."""
-    slim = users.select("id", "email", "full_name", "role_id", "status", "must_change_password")
+    slim = users.select("id", "email", "full_name", "role_id", "status", "must_change_password",
+                        *more)
     return (first_per_key(slim, fold_key(F.col("email")), order_col="id")
             .withColumn("email_key", fold_key(F.col("email"))))
 
@@ -45,10 +46,10 @@ def accounts_by_email(users: DataFrame) -> DataFrame:
 def callers(state: State) -> DataFrame:
     """Resolvable callers: ``(email_key, user_id, email, full_name, role_id,
     role, status, must_change_password)``; an account without a known role is
-    not one."""
+    not one, so an email that two accounts share resolves to the first that has a role."""
     roles = bounded_broadcast(state.roles).select(F.col("id").alias("role_id"),
                                                  F.col("name").alias("role"))
-    return (accounts_by_email(state.users).join(roles, "role_id")
+    return (accounts_by_email(state.users.join(roles, "role_id"), "role")
             .withColumnRenamed("id", "user_id")
             .select("email_key", "user_id", "email", "full_name", "role_id", "role", "status",
                     "must_change_password"))
@@ -169,16 +170,9 @@ def visible_dashboards(state: State, catalogue: DataFrame) -> DataFrame:
                .join(dashboards, "permission")
                .join(accounts.select("user_id"), "user_id", "left_semi")
                .select("user_id", "ord", "dashboard"))
-    # Administrators see the whole catalogue: a short, size-checked list
-    # that each administrator row expands into.
-    if not row_count_at_most(catalogue, MAX_BROADCAST_ROWS):
-        raise ValueError("dashboard catalogue too large to expand per administrator")
-    entries = F.array(*[F.struct(F.lit(r["ord"]).cast("int").alias("ord"),
-                                 F.lit(r["dashboard"]).alias("dashboard"))
-                        for r in catalogue.select("ord", "dashboard").collect()])
-    admins = (accounts.where(F.col("role") == ADMIN_ROLE)
-              .select("user_id", F.explode(entries).alias("entry"))
-              .select("user_id", "entry.ord", "entry.dashboard"))
+    # Administrators see the whole catalogue, which opens to their role.
+    open_to = dashboards.withColumn("role", F.when(F.col("dashboard").isNotNull(), ADMIN_ROLE))
+    admins = accounts.join(open_to, "role").select("user_id", "ord", "dashboard")
     return granted.unionByName(admins).distinct()
 
 

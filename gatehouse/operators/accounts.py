@@ -24,7 +24,7 @@ from gatehouse.operators.directory import ADMIN_ROLE
 from gatehouse.operators.integrity import (add_grants, assign_ids, high_water,
                                            resolve_permission_names, resolve_role,
                                            validate_fields)
-from gatehouse.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from gatehouse.operators.joins import bounded_broadcast
 from gatehouse.sources.bodies import parse_account_requests, parse_registrations
 from gatehouse.sources.tables import State
 
@@ -384,10 +384,8 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
     accepted = assessed.where(~F.col("_noop"))
     added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
     users = state.users.unionByName(added.drop("seq"))
-    if not row_count_at_most(state.permissions, MAX_BROADCAST_ROWS):
-        raise ValueError("permission table too large to grant in full")
-    every = F.array(*[F.lit(r["id"]).cast("int") for r in state.permissions.select("id").collect()])
-    pairs = added.select(F.col("id").alias("user_id"), F.explode(every).alias("permission_id"))
+    every = bounded_broadcast(state.permissions).select(F.col("id").alias("permission_id"))
+    pairs = added.select(F.col("id").alias("user_id")).join(every, F.lit(True))
     grants = add_grants(state.grants, pairs, users, state.permissions)
     return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
 

@@ -28,6 +28,8 @@ from gatehouse.sources.tables import State
 ADMIN_ROLE = "Admin"
 # Role ids the edit form offers: administrators and everyone else.
 ADMIN_ROLE_ID, USER_ROLE_ID = 1, 2
+# Permissions that have a check box on the edit form.
+FORM_PERMISSIONS = ("view_historico", "view_conceptos")
 # Page sizes the directory page offers; the first is the default.
 PAGE_SIZES = (5, 10, 25, 50)
 

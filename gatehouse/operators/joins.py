@@ -2,11 +2,12 @@
 
 Dimensions (roles, permissions, the dashboard catalogue and its file listing)
 keep their size as the service grows, so joining against them should not
-shuffle the large side.  ``bounded_broadcast`` still counts a dimension's rows
-before it broadcasts and falls back to an ordinary shuffle join beyond the
-bound, so a dimension that turns out large never lands whole on every
-executor.  The count is remembered per plan for the life of the process, so
-a job that joins the same dimension many times counts it once.
+shuffle the large side.  ``bounded_broadcast`` counts a dimension's rows
+and measures it before it broadcasts and falls back to an ordinary shuffle join
+beyond the bounds, so a dimension that turns out large never lands whole on every
+executor.  The count is remembered per plan and table size, so a job that joins
+the same dimension many times counts it once, and one that has changed is
+counted again.
 
 Large-to-large joins are left to the optimizer, with adaptive execution
 splitting skewed partitions at run time.
@@ -19,24 +20,36 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 100_000
+# Largest table (in bytes as stored) that is.
+MAX_BROADCAST_BYTES = 64 << 20
+_UNKNOWN_BYTES = 1 << 60
 
-_COUNTED: dict[tuple[int, int], bool] = {}
+_COUNTED: dict[tuple[int, int, int], bool] = {}
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """Size of the files behind ``df``, as the optimizer estimates it; beyond
+    ``_UNKNOWN_BYTES`` for rows that come from no file."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit+1)."""
-    key = (df.semanticHash(), limit)
+    key = (df.semanticHash(), _stored_bytes(df), limit)
     if key not in _COUNTED:
         _COUNTED[key] = df.limit(limit + 1).count() <= limit
     return _COUNTED[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and
+    ``MAX_BROADCAST_BYTES``.
 
     Call it on the table as read, before projecting, so every use of one
     dimension shares one count."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    size = _stored_bytes(df)
+    fits = size <= MAX_BROADCAST_BYTES or size >= _UNKNOWN_BYTES
+    return F.broadcast(df) if fits and row_count_at_most(df, max_rows) else df
 
 
 # A key seen HOT_MIN_SAMPLED times in a HOT_SAMPLE_FRACTION sample holds
@@ -63,20 +76,20 @@ def hot_keys(keys: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
     return [row[0] for row in sampled.collect()]
 
 
+# Parts over which the rows of a hot key, and those without a key, are spread.
+SALTS = 64
+
+
 def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str,
                    hot: list) -> DataFrame:
-    """``left.join(right, key, how)`` with hot keys split off.
-
-    ``right`` holds at most one row per key.  Rows of ``left`` with a hot key
-    join a broadcast of the hot keys' rows of ``right`` (at most ``len(hot)``
-    rows) where they already are; every other row takes the ordinary shuffle
-    join, in which no single key dominates a task any more."""
-    if not hot:
-        return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_right = right.where(is_hot)
-    if not row_count_at_most(hot_right, len(hot)):
-        raise ValueError(f"{key} is not unique on the right side of the join")
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
-    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right, key, how)
-    return hot_part.unionByName(cold_part)
+    """``left.join(right, key, how)`` with hot and missing keys spread out.
+
+    Rows of ``left`` with a ``hot`` key are dealt into ``SALTS`` parts, each of
+    which meets a copy of that key's rows of ``right``.  Rows without a key match
+    nothing; they are dealt out too, instead of all hashing to one task.  It is one
+    join over one pass of either side, whatever the keys hold."""
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
+    dealt = left.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, part).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(right.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")

@@ -40,12 +40,13 @@ def login_activity(state: State, attempts: DataFrame) -> DataFrame:
     tried = (attempts.select("seq", "ts", "username", "password_ok").distinct()
              .withColumn("email_key", fold_key(F.col("username"))))
     verified = F.coalesce(F.col("password_ok"), F.lit(False))
+    # Counted before the join, so a busy account is one row in it.
+    counted = tried.groupBy("email_key").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(verified).alias("verified"),
+        F.max(F.when(verified, F.col("ts"))).alias("last_verified"))
     active = F.coalesce(F.col("status") == "active", F.lit(False))
-    success = verified & active
-    return (tried.join(accounts, "email_key")
-            .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.count_if(success).alias("succeeded"),
-                 F.count_if(~verified).alias("wrong_password"),
-                 F.count_if(verified & ~active).alias("refused_status"),
-                 F.max(F.when(success, F.col("ts"))).alias("last_success")))
+    return counted.join(accounts, "email_key").select(
+        "user_id", "attempts", F.when(active, F.col("verified")).otherwise(0).alias("succeeded"),
+        (F.col("attempts") - F.col("verified")).alias("wrong_password"),
+        F.when(active, 0).otherwise(F.col("verified")).alias("refused_status"),
+        F.when(active, F.col("last_verified")).alias("last_success"))

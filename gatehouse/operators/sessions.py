@@ -63,12 +63,12 @@ def token_claims(tokens: DataFrame) -> DataFrame:
     obj = F.col("_obj")
     sub_type = json_type(obj, "sub")
     exp_type = json_type(obj, "exp")
-    exp = json_integer(obj, "exp")
+    exp = json_integer(obj, "exp", F.col("claims"))
     trusted = (F.coalesce(F.col("signature_ok"), F.lit(False))
                & obj.isNotNull()
                & (sub_type.isNull() | (sub_type == "STRING"))
                & (exp_type.isNull() | exp.isNotNull()))
-    return (tokens.select("token", "signature_ok", json_object(F.col("claims")).alias("_obj"))
+    return (tokens.select("token", "signature_ok", "claims", json_object(F.col("claims")).alias("_obj"))
             .select("token", trusted.alias("trusted"),
                     json_string(obj, "sub").alias("sub"), exp.alias("exp")))
 
@@ -104,8 +104,8 @@ def expired_token_use(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     object with a usable ``exp`` take part.
     """
     signed = (tokens.where(F.col("signature_ok"))
-              .select("token", json_object(F.col("claims")).alias("_obj"))
-              .select("token", json_integer(F.col("_obj"), "exp").alias("exp"))
+              .select("token", "claims", json_object(F.col("claims")).alias("_obj"))
+              .select("token", json_integer(F.col("_obj"), "exp", F.col("claims")).alias("exp"))
               .where(F.col("exp").isNotNull()))
     presented = extract_tokens(requests, keep=("ts",)).where(F.col("token").isNotNull())
     late_s = epoch_seconds(F.col("ts")) - F.col("exp")

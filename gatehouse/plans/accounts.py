@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import allow_duplicate_json_keys, work_dir
 from gatehouse.operators import accounts
+from gatehouse.sources.bodies import parse_registrations
 from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import read_state, read_table
 
@@ -46,6 +47,14 @@ def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return accounts.outcomes(assessed)
 
 
+def first_administrators(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of setting up every signed-up person as an administrator: applied,
+    or noop for an email that already has an account."""
+    allow_duplicate_json_keys(spark)
+    parsed = parse_registrations(read_table(spark, base, "registrations")).records
+    return accounts.bootstrap_admins(read_state(spark, base), parsed.where(~F.col("malformed"))).outcomes
+
+
 def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every account request, each kind assessed against the stored
     state: ``(seq, action, outcome, reason)``."""

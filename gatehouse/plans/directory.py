@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import directory
 from gatehouse.operators.integrity import check_constraints as constraint_report
-from gatehouse.operators.joins import MAX_BROADCAST_ROWS, row_count_at_most
 from gatehouse.sources.tables import read_state
 
 
@@ -40,13 +39,15 @@ def directory_counts(spark: SparkSession, base: str) -> DataFrame:
     return directory.directory_counts(directory.user_directory(read_state(spark, base)))
 
 
-def permission_flags(spark: SparkSession, base: str) -> DataFrame:
-    """The edit form of every directory row: role id and one flag per permission."""
-    state = read_state(spark, base)
-    if not row_count_at_most(state.permissions, MAX_BROADCAST_ROWS):
-        raise ValueError("too many permissions for one column each")
-    names = [r["name"] for r in state.permissions.orderBy("id").select("name").collect()]
-    return directory.permission_flags(directory.user_directory(state), names)
+def permission_flags(spark: SparkSession, base: str,
+                     names: tuple[str, ...] = directory.FORM_PERMISSIONS) -> DataFrame:
+    """The edit form of every directory row: role id and one flag per check box."""
+    return directory.permission_flags(directory.user_directory(read_state(spark, base)), list(names))
+
+
+def directory_search(spark: SparkSession, base: str, text: str = "admin example") -> DataFrame:
+    """Directory rows in whose email, name and role every word of ``text`` occurs."""
+    return directory.search_directory(directory.user_directory(read_state(spark, base)), text)
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:

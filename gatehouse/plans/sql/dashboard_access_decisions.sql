@@ -42,7 +42,7 @@ WITH presented AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY lower(strip_accents(email)) ORDER BY id) AS rn
-  FROM portal_users
+  FROM portal_users WHERE role_id IN (SELECT id FROM access_roles)
 ), principals AS (
   SELECT lower(strip_accents(u.email)) AS email_key, u.id AS user_id, r.name AS role,
          u.must_change_password

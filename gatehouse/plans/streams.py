@@ -11,16 +11,27 @@ from gatehouse.streaming.request_volume import read_request_stream, run_request_
 
 # Version of the streaming query's state layout: a query whose logic changes
 # gets a new number, so it never resumes state written by an older one.
-STATE_VERSION = 1
+STATE_VERSION = 2
+
+
+def _is_folder(log: DataFrame) -> bool:
+    """Whether the log is a folder of files, which can grow, or one file."""
+    return any("/http_requests.parquet/" in name for name in log.inputFiles())
 
 
 def request_volume_windows_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly request volume and distinct tokens, maintained by a streaming
     query over the HTTP request log.  The query runs until the log is
     consumed; its state and result live in the work folder, so a second run
-    resumes instead of recounting."""
-    root = work_dir(spark, f"request_volume_windows_stream/v{STATE_VERSION}",
-                    table_path(base, "http_requests"))
+    resumes instead of recounting.  A log that was replaced as a whole is a new
+    stream and is counted anew."""
+    path = table_path(base, "http_requests")
+    log = spark.read.schema(HTTP_REQUESTS).parquet(path)
+    source = path
+    if not _is_folder(log):
+        file = log.select("_metadata.file_size", "_metadata.file_modification_time").first()
+        source = f"{path} {file}"
+    root = work_dir(spark, f"request_volume_windows_stream/v{STATE_VERSION}", source)
     return request_volume_into(spark, base, root)
 
 
@@ -29,8 +40,7 @@ def request_volume_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     with its state and result under ``root``; returns the result table."""
     path = table_path(base, "http_requests")
     # The log is one Parquet file beside the other tables, or a folder of them.
-    listed = spark.read.schema(HTTP_REQUESTS).parquet(path).inputFiles()
-    if any("/http_requests.parquet/" in f for f in listed):
+    if _is_folder(spark.read.schema(HTTP_REQUESTS).parquet(path)):
         stream = read_request_stream(spark, path)
     else:
         stream = read_request_stream(spark, base, file_name="http_requests.parquet")

@@ -8,6 +8,8 @@ exist, and the service would serve them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,14 +26,18 @@ def list_dashboard_folders(spark: SparkSession, base: str) -> DataFrame:
     input listing, which includes them."""
     scan = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .load(base).select("path", "length"))
+    scheme = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
+    root = re.sub(scheme, "", base).rstrip("/")
     listed = spark.createDataFrame([(p,) for p in scan.inputFiles()],
                                    T.StructType([T.StructField("path", T.StringType())]))
 
     def relative(df: DataFrame) -> DataFrame:
         # The two listings spell paths differently (scheme, escaping); the
         # decoded "<folder>/<file>" tail is what they share.
-        tail = percent_decode(F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1))
-        return df.withColumn("_tail", tail).drop("path")
+        path = percent_decode(F.regexp_replace("path", scheme, ""))
+        return (df.withColumn("_tail", F.regexp_extract(path, r"([^/]+/[^/]+)$", 1))
+                # Files in the base folder itself or deeper down belong to no dashboard.
+                .where(path == F.concat(F.lit(f"{root}/"), F.col("_tail"))).drop("path"))
 
     with_sizes = relative(listed).join(relative(scan), "_tail", "left")
     return with_sizes.select(

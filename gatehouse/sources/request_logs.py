@@ -4,16 +4,19 @@ Each log is read with its declared schema.  Rows without ``seq`` or ``ts``
 cannot be placed and go to a quarantine folder.  The rest are de-duplicated
 on ``seq`` (a repeated delivery is an exact copy) and written into a table
 partitioned by the UTC date of each row's own ``ts``, so late rows land in
-the day they happened.  Partitions are replaced, never appended to, so a
-rerun or a restart after a failure writes the same tables.
+the day they happened.  A run reads the whole log and replaces the whole
+table, so a rerun or a restart after a failure writes the same tables, and a
+day that has left the log leaves the table too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatehouse.functions.timefn import utc_day
+from gatehouse.schemas import TABLES
 from gatehouse.sources.tables import read_table
 
 REQUEST_LOGS = ("login_attempts", "http_requests")
@@ -47,10 +50,12 @@ def ingest_log(spark: SparkSession, base: str, name: str, out: str) -> DataFrame
     good, bad = split_bad_rows(raw)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
     (dedupe_by_day(good).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(f"{out}/tables/{name}"))
 
-    written = spark.read.parquet(f"{out}/tables/{name}")
+    # With its schema given, a table without rows can be read too.
+    schema = T.StructType([*TABLES[name].fields, T.StructField("day", T.DateType())])
+    written = spark.read.schema(schema).parquet(f"{out}/tables/{name}")
     kept = written.groupBy("day").agg(F.count(F.lit(1)).alias("kept"))
     delivered = (good.select(utc_day(F.col("ts")).alias("day"))
                  .groupBy("day").agg(F.count(F.lit(1)).alias("delivered")))

@@ -6,7 +6,7 @@ arrive up to 48 hours late and still count in the hour they happened.
 
 Design: every request row yields up to two keys, ``(hour, request seq)`` and
 ``(hour, token)``.  A watermarked streaming de-duplication keeps each key
-once; its state for an hour is dropped 48 hours after the hour.  The
+once; its state for an hour is dropped 49 hours after the hour.  The
 per-hour counts are an ordinary streaming aggregation over the surviving
 keys, emitted in complete mode: the result holds one row per hour seen,
 which grows with the time span, not with the traffic.  Splitting work by
@@ -26,7 +26,9 @@ from gatehouse.functions.timefn import utc_hour_start
 from gatehouse.functions.tokens import bearer_token
 from gatehouse.schemas import HTTP_REQUESTS
 
-LATENESS = "48 hours"
+# Rows may be 48 hours late; the watermarked column is cut to the hour, which
+# can make a row look up to one hour later than it is.
+LATENESS = "49 hours"
 REQUEST, TOKEN = 0, 1
 
 

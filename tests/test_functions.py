@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions import (bearer_token, dashboard_name, email_syntax_ok, fold_key,
                                  is_blank, json_integer, json_object, json_string,
                                  json_string_list, lower_domain, utc_day, utc_hour_start)
+from gatehouse.functions.paths import percent_decode
 
 
 def one_column(spark, values, expr, schema="v string"):
@@ -77,9 +78,9 @@ def test_typed_fields(spark):
     texts = ['{"s": "x", "n": 5, "d": "17", "l": ["a", "b"]}', '{"s": 5, "n": "x", "d": " 17", "l": ["a", 1]}',
              '{"s": null, "n": 1.5, "d": "", "l": []}', '{"n": 99999999999999999999, "l": ["a", null]}',
              '{"s": "a\\"b", "n": true, "l": "a"}']
-    df = spark.createDataFrame([(t,) for t in texts], "v string").select(json_object(F.col("v")).alias("o"))
-    got = [tuple(r) for r in df.select(json_string(F.col("o"), "s"), json_integer(F.col("o"), "n"),
-                                       json_integer(F.col("o"), "d"),
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", json_object(F.col("v")).alias("o"))
+    got = [tuple(r) for r in df.select(json_string(F.col("o"), "s"), json_integer(F.col("o"), "n", F.col("v")),
+                                       json_integer(F.col("o"), "d", F.col("v")),
                                        json_string_list(F.col("o"), "l")).collect()]
     assert got[0] == ("x", 5, 17, ["a", "b"])
     assert got[1] == (None, None, None, None)
@@ -157,3 +158,22 @@ def test_bearer_token_matches_python_model(spark, pairs):
 def test_email_syntax_matches_python_model(spark, emails):
     got = one_column(spark, emails, email_syntax_ok)
     assert got == [EMAIL_MODEL.fullmatch(e) is not None for e in emails]
+
+
+def test_whole_numbers_as_written(spark):
+    texts = ['{"n": 17.0}', '{"n": "17\\n"}', '{"n": 1e3}', '{"n": 12345678901234567890123456789012345678901}',
+             '{"n": "0000000000000000000000000000000000000000000017"}', '{"n": "9999999999999999999999999999999999999999"}']
+    largest = int("9" * 38)
+    assert one_column(spark, texts, lambda c: json_integer(json_object(c), "n", c)) == [
+        None, None, None, largest, 17, largest]
+
+
+def test_nothing_may_follow_a_line_break(spark):
+    assert one_column(spark, ["a@b.c", "a@b.c\n"], email_syntax_ok) == [True, False]
+    assert one_column(spark, ['{"a":1}\n', '{"a":1}\u0085'], lambda c: json_object(c).isNotNull()) == [True, False]
+
+
+def test_stray_percent_signs_and_all_scripts(spark):
+    assert one_column(spark, ["N%C3%B3mina%", "100%25", "%zz%41+"], percent_decode) == ["N\u00f3mina%", "100%", "%zzA+"]
+    assert one_column(spark, ["\u0386\u03bb\u03c6\u03b1", "\u0419\u043e\u0434"], fold_key) == [
+        "\u03b1\u03bb\u03c6\u03b1", "\u0438\u043e\u0434"]

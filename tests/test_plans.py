@@ -55,4 +55,8 @@ def test_hot_keys_are_split_off_without_changing_the_result(spark):
         split = split_hot_join(left, right, "key", how, hot)
         assert spark_rows(split.select("seq", "key", "v")) == spark_rows(
             left.join(right, "key", how).select("seq", "key", "v"))
-        assert "BroadcastHashJoin" in physical_plan(split)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread = split_hot_join(left, right.hint("merge"), "key", "left", hot)
+    parts = spread.where("key IS NULL").select(F.spark_partition_id()).distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts > 1 and physical_plan(spread).count("Range (") == 1

@@ -5,6 +5,8 @@ import tempfile
 from pathlib import Path
 
 
+from pyspark.sql import functions as F
+
 from gatehouse.schemas import HTTP_REQUESTS, LOGIN_ATTEMPTS, REGISTRATIONS
 from gatehouse.sources.bodies import parse_registrations
 from gatehouse.sources.dashboard_files import list_dashboard_folders
@@ -101,3 +103,34 @@ def test_uncommitted_version_stays_invisible_and_is_overwritten(spark):
     b = spark.createDataFrame([(2, "y")], "id int, name string")
     assert write_snapshot(spark, root, {"access_roles": b}).version == 2
     assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "y")]
+
+
+def test_ingestion_follows_a_log_that_shrinks(spark, tmp_path):
+    from gatehouse.sources.request_logs import ingest_log
+
+    rows = [(1, "2024-01-01 10:00:00", "a", True), (1, "2024-01-01 10:00:00", "a", True),
+            (2, "2024-01-02 10:00:00", "b", None), (None, "2024-01-02 10:00:00", "b", None)]
+    kept = []
+    for n, part in enumerate((rows, rows[:2], rows[3:])):
+        base = str(tmp_path / str(n))
+        (spark.createDataFrame(part, "seq long, ts string, username string, password_ok boolean")
+         .withColumn("ts", F.to_timestamp("ts")).write.parquet(f"{base}/login_attempts.parquet"))
+        summary = ingest_log(spark, base, "login_attempts", str(tmp_path / "out")).orderBy("day")
+        kept.append([(str(r.day), r.kept, r.repeats) for r in summary.collect()])
+    assert kept == [[("2024-01-01", 1, 1), ("2024-01-02", 1, 0)], [("2024-01-01", 1, 1)], []]
+
+
+def test_only_files_right_below_a_dashboard_folder_are_listed(spark, tmp_path):
+    for name in ("A/index.html", "A/assets/index.html", "B/assets/index.html", "index.html"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x")
+    assert [tuple(r) for r in list_dashboard_folders(spark, str(tmp_path)).collect()] == [("A", "index.html", 1)]
+
+
+def test_a_table_that_has_grown_is_measured_again(spark, tmp_path):
+    from gatehouse.operators.joins import row_count_at_most
+
+    path = str(tmp_path / "t")
+    for rows, small in ((5, True), (500, False)):
+        spark.range(rows).write.mode("overwrite").parquet(path)
+        assert row_count_at_most(spark.read.parquet(path), 10) is small
