@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatehouse.config import materialize
+from gatehouse.llm.texts import once_per_row
 from gatehouse.llm.tokens import read_vocabulary, token_ids
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -71,7 +72,7 @@ def parse_window(text: str) -> Iterator[tuple[str, str]]:
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("loss", _SPANS)]))
+@once_per_row(T.StructType([T.StructField("text", T.StringType()), T.StructField("loss", _SPANS)]))
 def _format(windows: pa.Array) -> pa.Array:
     rows = []
     for turns in windows.to_pylist():

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatehouse.config import materialize
-from gatehouse.llm.texts import text_bytes
+from gatehouse.llm.texts import once_per_row, text_bytes
 
 SEED = 16
 SAMPLES = 3
@@ -221,7 +221,7 @@ _LEAK = [("item", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("dis
 
 
 def _leaks_in(items: Items):
-    @F.arrow_udf(T.ArrayType(T.StructType([
+    @once_per_row(T.ArrayType(T.StructType([
         T.StructField("item", T.IntegerType()), T.StructField("start", T.LongType()),
         T.StructField("end", T.LongType()), T.StructField("distance", T.IntegerType())])))
     def leaks(text: pa.Array) -> pa.Array:
@@ -254,7 +254,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
         names = docs.sparkSession.createDataFrame(
             list(enumerate(ids)), T.StructType([T.StructField("item", T.IntegerType()),
                                                 T.StructField("item_id", item_type)]))
-        return (texts.select("id", F.explode(_leaks_in(Items(block))("text")).alias("leak"))
+        return (texts.select("id", _leaks_in(Items(block))("text").alias("leaks"))
+                .select("id", F.explode("leaks").alias("leak"))
                 .select("id", "leak.*").join(F.broadcast(names), "item")
                 .select(F.col("id").alias(id_column), F.col("item_id").alias(item_column),
                         "start", "end", "distance"))

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from gatehouse.config import materialize
 from gatehouse.llm.components import connected_components
-from gatehouse.llm.texts import each_text
+from gatehouse.llm.texts import each_text, once_per_row
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -92,7 +92,7 @@ def _links_within(max_bits: int):
     The links form a tree per connected part of the group, so a cluster of
     near copies gives as many links as it has members, not as many as it has pairs.
     """
-    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("a", T.LongType()),
+    @once_per_row(T.ArrayType(T.StructType([T.StructField("a", T.LongType()),
                                            T.StructField("b", T.LongType())])))
     def links(groups: pa.Array) -> pa.Array:
         rows = []
@@ -126,7 +126,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
            .join(F.broadcast(steps), "syndrome")
            .groupBy(F.col("f").bitwiseAND(F.lit(-2)).bitwiseXOR(F.col("step")).alias("anchor"))
            .agg(F.collect_list("f").alias("group")).where(F.size("group") > 1))
-    return met.select(F.explode(_links_within(max_bits)("group")).alias("link")).select("link.*").distinct()
+    return met.select(_links_within(max_bits)("group").alias("links")).select(F.explode("links").alias("link")).select("link.*").distinct()
 
 
 def near_copies(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS,

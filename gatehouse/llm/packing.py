@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import materialize
+from gatehouse.llm.texts import once_per_row
 from gatehouse.llm.tokens import read_vocabulary, token_ids
 
 END_ID = 2
@@ -114,7 +115,7 @@ def _pieces_of(vocabulary: bytes, capacity: int, keep_ids: bool):
     kind = "array<struct<start:bigint,length:bigint,ids_crc32:bigint" + (
         ",ids:binary>>" if keep_ids else ">>")
 
-    @F.arrow_udf(kind)
+    @once_per_row(kind)
     def pieces(text: pa.Array) -> pa.Array:
         rows = []
         for value in text:
@@ -136,7 +137,7 @@ def _places(placements: Iterable[Placement]):
                       for p in sorted(placements, key=lambda p: (p.length, p.first))],
                      np.int64).reshape(-1, 5)
 
-    @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
+    @once_per_row("struct<sequence_id:bigint,offset:bigint>")
     def places(length: pa.Array, rank: pa.Array) -> pa.Array:
         lengths, ranks = np.asarray(length, np.int64), np.asarray(rank, np.int64)
         sequence, offset = np.zeros_like(ranks), np.zeros_like(ranks)

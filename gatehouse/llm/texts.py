@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def once_per_row(kind: T.DataType | str) -> Callable:
+    """An Arrow function whose result is computed once, whatever reads it.
+
+    The optimizer repeats a deterministic function for each field that is taken
+    from its result; over whole texts that costs far more than it saves.
+    """
+    return lambda function: F.arrow_udf(function, kind).asNondeterministic()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

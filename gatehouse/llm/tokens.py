@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,6 +11,12 @@ import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: The same words where no white space follows other white space.  Without the look
+#: ahead, splitting a text takes about half the time.
+SINGLE_SPACED_PATTERN = PATTERN.replace(r"\s+(?!\S)|", "")
+_DOUBLE_SPACE = re.compile(r"\s\s")
+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
@@ -22,12 +29,12 @@ def read_vocabulary(tokenizer_dir: str) -> bytes:
     return (Path(tokenizer_dir) / "byte_bpe_50k.tiktoken").read_bytes()
 
 
-@lru_cache(maxsize=1)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def encoding(vocabulary: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoding for ``vocabulary``, built once per Python worker."""
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens=SPECIAL_TOKENS)
 
 
@@ -35,4 +42,5 @@ def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
     """The text's ids as unsigned 32-bit integers."""
     if not text:
         return np.zeros(0, np.uint32)
-    return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    pattern = PATTERN if _DOUBLE_SPACE.search(text) else SINGLE_SPACED_PATTERN
+    return encoding(vocabulary, pattern).encode_to_numpy(text, allowed_special="all")
