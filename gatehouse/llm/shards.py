@@ -15,14 +15,16 @@ task can compute any sequence's slot.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatehouse.llm.tokens import read_vocabulary, token_ids
 
@@ -50,38 +52,37 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def _sequences(vocabulary: bytes, length: int, end_id: int) -> Callable:
-    """Task function: joins a partition's texts and cuts them into sequences."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        rest = np.zeros(0, np.uint16)
-
-        def records(ids: np.ndarray, used: int) -> pa.RecordBatch:
-            nonlocal number
-            rows = [row.tobytes() for row in ids.reshape(-1, length)]
-            numbers = np.arange(number, number + len(rows))
-            number += len(rows)
-            tokens = np.minimum(used - np.arange(len(rows)) * length, length)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), part, np.int32)), pa.array(numbers), pa.array(tokens),
-                 pa.array([zlib.crc32(row) for row in rows], pa.int64()), pa.array(rows, pa.binary())],
-                ["part", "number", "n_tokens", "ids_crc32", "ids"])
-
-        for batch in batches:
-            parts = [rest]
-            for text in batch.column(0):
-                parts += [token_ids(text.as_py() or "", vocabulary).astype("<u2"),
-                          np.array([end_id], "<u2")]
-            joined = np.concatenate(parts)
-            whole = len(joined) // length * length
-            rest = joined[whole:].copy()
-            for start in range(0, whole, 1024 * length):
-                ids = joined[start:min(whole, start + 1024 * length)]
-                yield records(ids, len(ids))
-        if len(rest):
-            yield records(np.pad(rest, (0, length - len(rest)), constant_values=end_id), len(rest))
-
-    return cut
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: bytes, length: int,
+         end_id: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Join a partition's texts and cut them: (number, tokens, ids) of each sequence."""
+    number, rest = 0, np.zeros(0, "<u2")
+    for batch in batches:
+        parts = [rest]
+        for text in batch.column(0):
+            parts += [token_ids(text.as_py() or "", vocabulary).astype("<u2"), np.array([end_id], "<u2")]
+        joined = np.concatenate(parts)
+        whole = len(joined) // length * length
+        rest = joined[whole:].copy()
+        for ids in joined[:whole].reshape(-1, length):
+            yield number, length, ids
+            number += 1
+    if len(rest):
+        yield number, len(rest), np.pad(rest, (0, length - len(rest)), constant_values=end_id)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, 1024)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*part), schema.types)], schema=schema)
+
+
+@dataclass(frozen=True)
+class Part:
+    """What an input partition was cut into when its sequences were counted."""
+
+    first: int
+    sequences: int
+    checksum: int
 
 
 @dataclass(frozen=True)
@@ -123,9 +124,14 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_dir: str, lengt
 
     Texts, each ended by ``end_id``, are joined within an input partition and
     cut into ``length`` ids; a partition's last sequence is filled up with
-    ``end_id``.  ``folder`` must be new: below it, ``sequences`` holds them as
-    cut and ``shards`` holds ``per_shard`` records in each ``shard=N``.  Ids are
-    little-endian unsigned 16-bit integers.
+    ``end_id``.  ``folder`` must be new: below it, ``sequences`` describes them and
+    ``shards`` holds ``per_shard`` records in each ``shard=N``.  Ids are little-endian
+    unsigned 16-bit integers.
+
+    The permutation needs the number of sequences first, so texts are tokenised
+    twice, which costs less than keeping all ids in between.  ``docs`` has to give each
+    task the same rows both times, as tables that are read from files do; a task that
+    sees others fails instead of writing them.
 
     Returns the shards and a manifest with a row per sequence: ``sequence_id``,
     ``slot``, ``shard``, ``byte_offset`` in it, ``n_tokens`` without filling and
@@ -134,32 +140,59 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_dir: str, lengt
     gives no shards and an empty manifest.
     """
     spark = docs.sparkSession
-    (docs.select(F.col(text_column).cast("string"))
-     .mapInArrow(_sequences(read_vocabulary(tokenizer_dir), length, end_id),
-                 "part int, number bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
-     .write.option("compression", "zstd").parquet(f"{folder}/sequences"))
-    cut = spark.read.parquet(f"{folder}/sequences")
+    vocabulary = read_vocabulary(tokenizer_dir)
+    texts = docs.select(F.col(text_column).cast("string"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        yield from _in_batches(
+            ((part, number, tokens, zlib.crc32(ids)) for number, tokens, ids in
+             _cut(batches, vocabulary, length, end_id)),
+            pa.schema({"part": pa.int32(), "number": pa.int64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64()}))
+
+    (texts.mapInArrow(describe, "part int, number bigint, n_tokens bigint, ids_crc32 bigint")
+     .write.parquet(f"{folder}/sequences"))
+    described = spark.read.parquet(f"{folder}/sequences")
     # One row per input partition, as many as Spark's own scheduler holds.
-    counts = cut.groupBy("part").agg(F.count("*").alias("sequences"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("part", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("base"))
-    total = cut.count()
-
-    @F.arrow_udf("bigint")
-    def slot(index: pa.Array) -> pa.Array:
-        return pa.array(permute(np.asarray(index, np.int64), total, key))
+    parts: dict[int, Part] = {}
+    total = 0
+    for part, sequences, checksum in (described.groupBy("part").agg(
+            F.count("*"), F.sum((F.col("ids_crc32") * (F.col("number") + 1)).cast("decimal(38,0)")))
+            .orderBy("part").collect()):
+        parts[part] = Part(total, sequences, int(checksum))
+        total += sequences
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = parts.get(TaskContext.get().partitionId(), Part(0, 0, 0))
+        slots = permute(np.arange(known.first, known.first + known.sequences), total, key)
+
+        def placed() -> Iterator[tuple]:
+            sequences = checksum = 0
+            for number, _, ids in _cut(batches, vocabulary, length, end_id):
+                sequences, checksum = sequences + 1, checksum + zlib.crc32(ids) * (number + 1)
+                if sequences <= known.sequences:
+                    slot = int(slots[number])
+                    yield slot // per_shard, slot, ids.tobytes()
+            if (sequences, checksum) != (known.sequences, known.checksum):
+                raise RuntimeError("the documents changed, or came in another order, while they were written")
+
+        yield from _in_batches(placed(), pa.schema({"shard": pa.int32(), "slot": pa.int64(), "ids": pa.binary()}))
 
-    placed = (cut.join(F.broadcast(bases), "part")
-              .withColumn("sequence_id", F.col("base") + F.col("number"))
-              .withColumn("slot", slot("sequence_id"))
-              .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int")))
     shards = ShardSet(f"{folder}/shards", length, per_shard)
     if total:
-        (placed.select("shard", "slot", F.col("ids").cast("string").alias("ids"))
+        (texts.mapInArrow(place, "shard int, slot bigint, ids binary")
          .repartitionById(-(-total // per_shard), F.col("shard"))
-         .sortWithinPartitions("shard", "slot").select("shard", "ids")
+         .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("ids"))
          .write.partitionBy("shard").option("lineSep", RECORD_END).text(shards.folder))
-    manifest = placed.select(
-        "sequence_id", "slot", "shard",
+
+    @F.arrow_udf(T.LongType())
+    def slot_of(index: pa.Array) -> pa.Array:
+        return pa.array(permute(np.asarray(index, np.int64), total, key))
+
+    firsts = spark.createDataFrame([(part, known.first) for part, known in parts.items()], "part int, first bigint")
+    manifest = (described.join(F.broadcast(firsts), "part")
+                .withColumn("sequence_id", F.col("first") + F.col("number"))
+                .withColumn("slot", slot_of("sequence_id")))
+    return shards, manifest.select(
+        "sequence_id", "slot", F.floor(F.col("slot") / per_shard).cast("int").alias("shard"),
         (F.col("slot") % per_shard * shards.stride).alias("byte_offset"), "n_tokens", "ids_crc32")
-    return shards, manifest

@@ -1,7 +1,13 @@
+import uuid
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from gatehouse.llm.shards import RECORD_END, permute, write_training_order
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tests.llm.support import TOKENIZER_DIR, clashing, documents
 from tokenizers import Tokenizer
 
@@ -37,3 +43,15 @@ def test_shards_hold_all_ids_at_fixed_offsets(spark, tmp_path):
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     _, manifest = write_training_order(documents(spark, ["x"]).limit(0), str(tmp_path / "run"), TOKENIZER_DIR)
     assert manifest.count() == 0
+
+
+def test_rows_that_change_between_the_passes_are_refused(spark, tmp_path):
+    docs = documents(spark, [f"Document {i} says a few words. " * 9 for i in range(40)]).coalesce(1)
+
+    @F.arrow_udf(T.StringType())
+    def changing(text):
+        return pa.array([uuid.uuid4().hex for _ in text])
+
+    with pytest.raises(PythonException, match="the documents changed"):
+        write_training_order(docs.select(changing("text").alias("text")), str(tmp_path / "run"), TOKENIZER_DIR,
+                             length=32)
