@@ -28,6 +28,16 @@ def test_duplicate_email_resolves_to_lowest_id(spark):
     assert got == {1: 2}
 
 
+def test_shared_email_resolves_to_an_account_with_a_role(spark):
+    state = edge_state(spark)
+    first = spark.createDataFrame([(0, "No role", "ANA@EXAMPLE.COM", "h", None, "active", False, T0)],
+                                  state.users.schema)
+    reqs = spark.createDataFrame([(1, "ana@example.com")], "seq long, email string")
+    got = by_seq(access.resolve_principals(state.replace(users=state.users.unionByName(first)), reqs),
+                 "user_id")
+    assert got == {1: 2}
+
+
 def test_login_decisions(spark):
     attempts = login_attempts(spark, [(1, "cy@example.com", False), (2, "cy@example.com", True),
                                       (3, "ed@example.com", True), (4, "nobody@example.com", True),

@@ -257,3 +257,12 @@ def test_assign_ids_across_bucket_groups(spark):
     rows = spark.createDataFrame([(s,) for s in seqs], "seq long")
     got = {r["seq"]: r["id"] for r in integrity.assign_ids(rows.repartition(3), 0).collect()}
     assert got == {s: i for i, s in enumerate(sorted(seqs), start=1)}
+
+
+def test_a_missing_role_is_malformed(spark):
+    state = edge_state(spark)
+    body = {"full_name": "Fi", "email": "fi@example.com", "password_hash": "h", "permissions": []}
+    requests = account_requests(spark, [(1, "root@example.com", "create", None, body),
+                                        (2, "root@example.com", "update", 999, body)])
+    assert outcomes(accounts.create_users(state, requests.where("seq = 1"))) == {1: ("rejected", "malformed")}
+    assert outcomes(accounts.update_users(state, requests.where("seq = 2"))) == {2: ("rejected", "malformed")}
