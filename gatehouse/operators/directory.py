@@ -7,7 +7,8 @@
   (empty, not NULL) and the profile columns, never the password hash;
 * ``pending_users``: the approval queue;
 * ``search_directory``, ``directory_page``, ``directory_counts``: the
-  directory page's search box, sorting, paging and "rows x to y of n" line;
+  directory page's search box, sorting, paging and "rows x to y of n" line, none
+  of which needs permissions; ``with_permissions`` adds them to what is shown;
 * ``permission_flags`` / ``flags_to_permissions``: the edit form's check
   boxes, one boolean per permission, and back.
 
@@ -60,14 +61,23 @@ def _with_role(state: State) -> DataFrame:
     return state.users.join(roles, "role_id")
 
 
+def listed_accounts(state: State) -> DataFrame:
+    """``(id, full_name, email, role)`` of every account with a known role."""
+    return _with_role(state).select("id", "full_name", "email", "role")
+
+
+def with_permissions(state: State, accounts: DataFrame) -> DataFrame:
+    """Listed ``accounts`` with ``current_permissions``, comma-joined."""
+    joined = accounts.join(_permission_sets(state).withColumnRenamed("user_id", "id"), "id", "left")
+    return joined.select("id", "full_name", "email", "role",
+                         F.array_join("names", ",").alias("current_permissions"))
+
+
 def user_directory(state: State) -> DataFrame:
     """``(id, full_name, email, role, current_permissions)`` for every account
     with a known role, any status.  Permission names are sorted and
     comma-joined, never truncated; NULL when the account holds none."""
-    joined = _with_role(state).join(_permission_sets(state).withColumnRenamed("user_id", "id"),
-                                    "id", "left")
-    return joined.select("id", "full_name", "email", "role",
-                         F.array_join("names", ",").alias("current_permissions"))
+    return with_permissions(state, listed_accounts(state))
 
 
 def user_profiles(state: State) -> DataFrame:
@@ -130,6 +140,15 @@ def directory_page(directory: DataFrame, by: str = "user", ascending: bool = Tru
     return ordered.offset((page - 1) * size).limit(size)
 
 
+def page_with_permissions(state: State, by: str = "user", ascending: bool = True, page: int = 1,
+                          size: int = PAGE_SIZES[0], text: str = "") -> DataFrame:
+    """:func:`directory_page` of all accounts, with the permissions of the
+    ``size`` accounts shown and of no others looked up."""
+    shown = directory_page(listed_accounts(state), by, ascending, page, size, text)
+    own = state.grants.join(F.broadcast(shown.select(F.col("id").alias("user_id"))), "user_id", "left_semi")
+    return with_permissions(state.replace(grants=own), shown).orderBy(*_order(by, ascending))
+
+
 def directory_counts(directory: DataFrame, text: str = "", page: int = 1,
                      size: int = PAGE_SIZES[0]) -> DataFrame:
     """``(total, matched, first_row, last_row, pages)``: the page's summary

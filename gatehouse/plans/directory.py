@@ -31,12 +31,12 @@ def pending_users(spark: SparkSession, base: str) -> DataFrame:
 
 def directory_first_page(spark: SparkSession, base: str) -> DataFrame:
     """The directory page as first shown: five rows sorted by email, then name."""
-    return directory.directory_page(directory.user_directory(read_state(spark, base)))
+    return directory.page_with_permissions(read_state(spark, base))
 
 
 def directory_counts(spark: SparkSession, base: str) -> DataFrame:
     """The directory page's summary line for its first page, no search."""
-    return directory.directory_counts(directory.user_directory(read_state(spark, base)))
+    return directory.directory_counts(directory.listed_accounts(read_state(spark, base)))
 
 
 def permission_flags(spark: SparkSession, base: str,
@@ -47,7 +47,9 @@ def permission_flags(spark: SparkSession, base: str,
 
 def directory_search(spark: SparkSession, base: str, text: str = "admin example") -> DataFrame:
     """Directory rows in whose email, name and role every word of ``text`` occurs."""
-    return directory.search_directory(directory.user_directory(read_state(spark, base)), text)
+    state = read_state(spark, base)
+    return directory.with_permissions(
+        state, directory.search_directory(directory.listed_accounts(state), text))
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
