@@ -7,6 +7,10 @@ returns the new state together with one outcome per request:
 first (caller not an administrator, bad fields, constraint conflicts), an
 unknown target is a ``noop``, among inserts of one email the earliest request
 wins, and among edits of one account the latest accepted request wins.
+
+Only the rows that a batch changes are computed; the new accounts are the stored
+ones with those rows in place of their own.  Several batches can therefore be applied
+in a row and each table written once at the end.
 """
 
 from __future__ import annotations
@@ -17,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import materialize
-from gatehouse.functions.json import json_object, json_string
 from gatehouse.functions.text import fold_key, is_blank
-from gatehouse.operators.access import admin_gate, resolve_principals
+from gatehouse.operators.access import admin_gate
 from gatehouse.operators.directory import ADMIN_ROLE
-from gatehouse.operators.integrity import (add_grants, assign_ids, high_water,
+from gatehouse.operators.integrity import (add_grants, assign_ids, high_water, insert_grants,
                                            resolve_permission_names, resolve_role,
                                            validate_fields)
-from gatehouse.operators.joins import bounded_broadcast
+from gatehouse.operators.joins import bounded_broadcast, split_hot_join
 from gatehouse.sources.bodies import parse_account_requests, parse_registrations
-from gatehouse.sources.tables import State
+from gatehouse.sources.tables import Revision, State
 
 # Seed rows every state starts with: roles, then permissions, in insert order.
 SEED_ROLES = (
@@ -85,6 +88,34 @@ def outcomes(assessed: DataFrame) -> DataFrame:
     return assessed.select("seq", outcome.alias("outcome"), F.col("_reason").alias("reason"))
 
 
+def gate_requests(state: State, requests: DataFrame) -> DataFrame:
+    """Account requests with typed bodies, the caller's ``actor_id`` and the
+    administrator check's ``code``: what the assessors below decide on."""
+    return admin_gate(state, parse_account_requests(requests))
+
+
+def last_user_id(state: State) -> int:
+    """Largest account id ever given out, deleted accounts included."""
+    return max(state.last_user_id, high_water(state.users))
+
+
+def revise_users(state: State, rows: DataFrame, gone: bool = False) -> State:
+    """``state`` with ``rows``, one per account, in place of the accounts of
+    their ids, or without those accounts if they are ``gone``."""
+    stored, rows = state.users, rows.withColumn("gone", F.lit(gone))
+    earlier = state.revision
+    if earlier is not None and earlier.users is state.users:
+        stored = earlier.stored
+        both = (earlier.rows.withColumn("_later", F.lit(False))
+                .unionByName(rows.withColumn("_later", F.lit(True))))
+        rows = (both.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "_later").alias("_row"))
+                .select("_row.*"))
+    rows = materialize(rows)
+    users = (stored.join(rows.select("id"), "id", "left_anti").select(*stored.columns)
+             .unionByName(rows.where(~F.col("gone")).drop("gone")))
+    return state.replace(users=users, revision=Revision(stored, rows, users))
+
+
 def _gate_reason() -> F.Column:
     return (F.when(F.col("code") == 401, "unauthenticated")
              .when(F.col("code") == 403, "forbidden"))
@@ -137,12 +168,14 @@ def _first_claims(rows: DataFrame, key: F.Column) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The changes.  Each kind has an assessor, which decides every request against
-# the state before the batch (lazily: ``_reason`` and ``_noop`` per request),
-# and an applier, which computes the assessment once and builds the new state.
+# The changes.  Each kind has an assessor, which decides every gated request
+# against the state before the batch (lazily: ``_reason`` and ``_noop`` per
+# request), and an applier, which computes the assessment once and builds the
+# new state.  Malformed requests have no email; ``split_hot_join`` spreads them.
 
 def assess_registrations(state: State, registrations: DataFrame) -> DataFrame:
-    checked = validate_fields(parse_registrations(registrations).records)
+    # Several joins below read the typed sign-ups; parsing them for each costs far more.
+    checked = materialize(validate_fields(parse_registrations(registrations).records))
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
         .withColumn("_taken", F.lit(True))
@@ -150,8 +183,7 @@ def assess_registrations(state: State, registrations: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("valid"), F.col("reason"))
                .when(F.col("_taken").isNotNull(), "email_taken")
                .when(~F.col("_first"), "email_taken_in_batch"))
-    return (checked.withColumn("_email_key", key)
-            .join(taken, "_email_key", "left")
+    return (split_hot_join(checked.withColumn("_email_key", key), taken, "_email_key", "left", [])
             .join(firsts, "seq", "left")
             .withColumn("_reason", reason)
             .withColumn("_noop", F.lit(False)))
@@ -164,13 +196,12 @@ def register_users(state: State, registrations: DataFrame) -> Changed:
     assessed = materialize(assess_registrations(state, registrations))
     accepted = assessed.where(F.col("_reason").isNull())
     role = _role_id_by_name(state, "User")
-    added = _new_users(accepted, high_water(state.users), F.lit(role), "pending", False)
-    users = state.users.unionByName(added.drop("seq"))
-    return Changed(state.replace(users=users), outcomes(assessed))
+    added = _new_users(accepted, last_user_id(state), F.lit(role), "pending", False)
+    return Changed(revise_users(state, added.drop("seq")), outcomes(assessed))
 
 
-def assess_approvals(state: State, requests: DataFrame) -> DataFrame:
-    return (admin_gate(state, requests)
+def assess_approvals(state: State, gated: DataFrame) -> DataFrame:
+    return (gated
             .join(_known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
             .withColumn("_reason", _gate_reason())
             .withColumn("_noop", F.col("_known").isNull()))
@@ -181,29 +212,23 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
     with the reset flag set, whatever its earlier status (approving again
     sets the flag again), and gains ``view_historico`` when that permission
     exists.  Unknown ids change nothing."""
-    assessed = materialize(assess_approvals(state, requests))
+    assessed = materialize(assess_approvals(state, gate_requests(state, requests)))
     applied = assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
-    targets = applied.select(F.col("target_id").alias("id")).distinct() \
-        .withColumn("_approved", F.lit(True))
-    users = (state.users.join(targets, "id", "left")
-             .withColumn("status", F.when(F.col("_approved"), F.lit("active"))
-                         .otherwise(F.col("status")))
-             .withColumn("must_change_password", F.when(F.col("_approved"), F.lit(True))
-                         .otherwise(F.col("must_change_password")))
-             .select(*state.users.columns))
+    targets = applied.select(F.col("target_id").alias("id")).distinct()
+    approved = (state.users.join(targets, "id", "left_semi")
+                .withColumn("status", F.lit("active"))
+                .withColumn("must_change_password", F.lit(True)))
     grants = state.grants
     permission = _permission_id_by_name(state, "view_historico")
     if permission is not None:
         pairs = targets.select(F.col("id").alias("user_id"),
                                F.lit(permission).cast("int").alias("permission_id"))
-        grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
+        grants = insert_grants(state.grants, pairs)
+    return Changed(revise_users(state, approved).replace(grants=grants), outcomes(assessed))
 
 
-def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True) -> DataFrame:
-    """Gate and field checks shared by create and update requests."""
-    parsed = parse_account_requests(requests)
-    gated = admin_gate(state, parsed)
+def _checked_edits(state: State, gated: DataFrame, hash_required: bool = True) -> DataFrame:
+    """Field checks shared by create and update requests."""
     roles = (bounded_broadcast(state.roles).select(F.col("id").alias("role_id"))
              .withColumn("_role_known", F.lit(True)))
     malformed = (~F.col("body_ok") | F.col("full_name").isNull() | F.col("email").isNull()
@@ -214,8 +239,8 @@ def _checked_edits(state: State, requests: DataFrame, hash_required: bool = True
     return validate_fields(fields).join(roles, "role_id", "left")
 
 
-def assess_creations(state: State, requests: DataFrame) -> DataFrame:
-    checked = _checked_edits(state, requests)
+def assess_creations(state: State, gated: DataFrame) -> DataFrame:
+    checked = _checked_edits(state, gated)
     key = fold_key(F.col("email"))
     taken = _email_owners(state.users).select("_email_key").distinct() \
         .withColumn("_taken", F.lit(True))
@@ -224,7 +249,7 @@ def assess_creations(state: State, requests: DataFrame) -> DataFrame:
                .when(F.col("_role_known").isNull(), "unknown_role"))
     preassessed = checked.withColumn("_reason", reason).withColumn("_email_key", key)
     firsts = _first_claims(preassessed.where(F.col("_reason").isNull()), key)
-    return (preassessed.join(taken, "_email_key", "left").join(firsts, "seq", "left")
+    return (split_hot_join(preassessed, taken, "_email_key", "left", []).join(firsts, "seq", "left")
             .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
                         .when(F.col("_taken").isNotNull(), "email_taken")
                         .when(~F.col("_first"), "email_taken_in_batch"))
@@ -235,19 +260,18 @@ def create_users(state: State, requests: DataFrame) -> Changed:
     """Administrators create accounts: ``active``, reset flag set, the chosen
     role and the named permissions.  A taken email or an unknown role is
     rejected; among creations of one email the earliest wins."""
-    assessed = materialize(assess_creations(state, requests))
+    assessed = materialize(assess_creations(state, gate_requests(state, requests)))
     accepted = assessed.where(F.col("_reason").isNull())
-    added = _new_users(accepted, high_water(state.users), F.col("role_id"), "active", True)
-    users = state.users.unionByName(added.drop("seq"))
+    added = _new_users(accepted, last_user_id(state), F.col("role_id"), "active", True)
     pairs = (resolve_permission_names(accepted.select("seq", "permissions"), state.permissions)
              .join(added.select("seq", F.col("id").alias("user_id")), "seq")
              .select("user_id", "permission_id"))
-    grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
+    grants = insert_grants(state.grants, pairs)
+    return Changed(revise_users(state, added.drop("seq")).replace(grants=grants), outcomes(assessed))
 
 
-def assess_updates(state: State, requests: DataFrame) -> DataFrame:
-    checked = _checked_edits(state, requests, hash_required=False).join(
+def assess_updates(state: State, gated: DataFrame) -> DataFrame:
+    checked = _checked_edits(state, gated, hash_required=False).join(
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     owners = (_email_owners(state.users).groupBy("_email_key")
               .agg(F.min("_owner_id").alias("_owner_min"), F.max("_owner_id").alias("_owner_max")))
@@ -259,15 +283,15 @@ def assess_updates(state: State, requests: DataFrame) -> DataFrame:
                .when(F.col("_known").isNull(), F.lit(None))
                .when(F.col("_role_known").isNull(), "unknown_role")
                .when(taken_by_other, "email_taken"))
-    preassessed = (checked.withColumn("_email_key", fold_key(F.col("email")))
-                 .join(owners, "_email_key", "left")
-                 .withColumn("_reason", reason))
+    keyed = checked.withColumn("_email_key", fold_key(F.col("email")))
+    preassessed = (split_hot_join(keyed, owners, "_email_key", "left", [])
+                   .withColumn("_reason", reason))
     live = preassessed.where(F.col("_reason").isNull() & F.col("_known").isNotNull())
     # An email no account holds may be claimed by edits of several accounts:
     # the account with the earliest claim keeps it.
     claims = (live.where(F.col("_owner_min").isNull())
               .groupBy("_email_key").agg(F.min_by("target_id", "seq").alias("_claimant")))
-    return (preassessed.join(claims, "_email_key", "left")
+    return (split_hot_join(preassessed, claims, "_email_key", "left", [])
             .withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.col("_reason"))
                         .when(F.col("_known").isNull(), F.lit(None))
                         .when(F.col("_claimant").isNotNull()
@@ -287,26 +311,20 @@ def update_users(state: State, requests: DataFrame) -> Changed:
     email or an unknown role rejects the request.  Among edits of one account
     the latest accepted one wins, with the last non-blank hash; when edits of
     different accounts claim one free email, the earliest claim gets it."""
-    assessed = materialize(assess_updates(state, requests))
+    assessed = materialize(assess_updates(state, gate_requests(state, requests)))
     accepted = assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
     hash_seq = F.when(~is_blank(F.col("password_hash")), F.col("seq"))
     winners = (accepted.groupBy(F.col("target_id").alias("id"))
                .agg(F.max_by(F.struct("full_name", "email", "role_id", "permissions"), "seq")
                     .alias("_edit"),
                     F.max_by(F.col("password_hash"), hash_seq).alias("_hash")))
-    edited = F.col("_edit").isNotNull()
-    users = (state.users.join(winners, "id", "left")
-             .select("id",
-                     F.when(edited, F.col("_edit.full_name")).otherwise(F.col("full_name"))
-                     .alias("full_name"),
-                     F.when(edited, F.col("_edit.email")).otherwise(F.col("email")).alias("email"),
-                     F.coalesce(F.col("_hash"), F.col("password_hash")).alias("password_hash"),
-                     F.when(edited, F.col("_edit.role_id")).otherwise(F.col("role_id"))
-                     .cast("int").alias("role_id"),
-                     "status", "must_change_password", "created_at"))
+    edited = (state.users.join(winners, "id")
+              .select("id", "_edit.full_name", "_edit.email",
+                      F.coalesce(F.col("_hash"), F.col("password_hash")).alias("password_hash"),
+                      "_edit.role_id", "status", "must_change_password", "created_at"))
     lists = winners.select(F.col("id").alias("seq"), F.col("_edit.permissions").alias("permissions"))
-    grants = replace_grants(state.replace(users=users), lists)
-    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
+    revised = revise_users(state, edited)
+    return Changed(revised.replace(grants=replace_grants(revised, lists)), outcomes(assessed))
 
 
 def replace_grants(state: State, lists: DataFrame) -> DataFrame:
@@ -320,10 +338,10 @@ def replace_grants(state: State, lists: DataFrame) -> DataFrame:
     return add_grants(kept, pairs, state.users, state.permissions)
 
 
-def assess_deletions(state: State, requests: DataFrame) -> DataFrame:
+def assess_deletions(state: State, gated: DataFrame) -> DataFrame:
     reason = (F.when(F.col("code") != 200, _gate_reason())
                .when(F.col("actor_id") == F.col("target_id"), "self_delete"))
-    return (admin_gate(state, requests)
+    return (gated
             .join(_known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
             .withColumn("_reason", reason)
             .withColumn("_noop", F.col("_known").isNull()))
@@ -331,39 +349,35 @@ def assess_deletions(state: State, requests: DataFrame) -> DataFrame:
 
 def delete_users(state: State, requests: DataFrame) -> Changed:
     """Administrators delete accounts by id, grants included.  Deleting
-    oneself is refused; unknown ids change nothing."""
-    assessed = materialize(assess_deletions(state, requests))
+    oneself is refused; unknown ids change nothing.  The ids of deleted
+    accounts are not given out again."""
+    assessed = materialize(assess_deletions(state, gate_requests(state, requests)))
     gone = (assessed.where(F.col("_reason").isNull() & ~F.col("_noop"))
             .select(F.col("target_id").alias("id")).distinct())
-    users = state.users.join(gone, "id", "left_anti")
+    deleted = state.users.join(gone, "id", "left_semi")
     grants = state.grants.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
-    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
+    return Changed(revise_users(state, deleted, gone=True)
+                   .replace(grants=grants, last_user_id=last_user_id(state)), outcomes(assessed))
 
 
-def assess_password_changes(state: State, requests: DataFrame) -> DataFrame:
-    parsed = parse_account_requests(requests)
-    reason = (F.when(F.col("_caller_id").isNull(), "unauthenticated")
+def assess_password_changes(state: State, gated: DataFrame) -> DataFrame:
+    reason = (F.when(F.col("actor_id").isNull(), "unauthenticated")
                .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
-    return (resolve_principals(state, parsed, "actor_email")
-            .withColumnRenamed("user_id", "_caller_id")
-            .withColumn("_reason", reason)
-            .withColumn("_noop", F.lit(False)))
+    return gated.withColumn("_reason", reason).withColumn("_noop", F.lit(False))
 
 
 def change_passwords(state: State, requests: DataFrame) -> Changed:
     """Each caller sets its own password hash; the reset flag is cleared.
     The latest request of a caller wins.  No old-password check."""
-    assessed = materialize(assess_password_changes(state, requests))
+    assessed = materialize(assess_password_changes(state, gate_requests(state, requests)))
     latest = (assessed.where(F.col("_reason").isNull())
-              .groupBy(F.col("_caller_id").alias("id"))
+              .groupBy(F.col("actor_id").alias("id"))
               .agg(F.max_by("new_password_hash", "seq").alias("_hash")))
-    users = (state.users.join(latest, "id", "left")
-             .withColumn("password_hash", F.coalesce(F.col("_hash"), F.col("password_hash")))
-             .withColumn("must_change_password",
-                         F.when(F.col("_hash").isNotNull(), F.lit(False))
-                         .otherwise(F.col("must_change_password")))
-             .select(*state.users.columns))
-    return Changed(state.replace(users=users), outcomes(assessed))
+    changed = (state.users.join(latest, "id")
+               .withColumn("password_hash", F.col("_hash"))
+               .withColumn("must_change_password", F.lit(False))
+               .select(*state.users.columns))
+    return Changed(revise_users(state, changed), outcomes(assessed))
 
 
 def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
@@ -382,25 +396,20 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
               .withColumn("_noop", F.col("_taken").isNotNull() | ~F.col("_first")))
     assessed = materialize(assessed)
     accepted = assessed.where(~F.col("_noop"))
-    added = _new_users(accepted, high_water(state.users), F.lit(admin), "active", False)
-    users = state.users.unionByName(added.drop("seq"))
+    added = _new_users(accepted, last_user_id(state), F.lit(admin), "active", False)
+    revised = revise_users(state, added.drop("seq"))
     every = bounded_broadcast(state.permissions).select(F.col("id").alias("permission_id"))
     pairs = added.select(F.col("id").alias("user_id")).join(every, F.lit(True))
-    grants = add_grants(state.grants, pairs, users, state.permissions)
-    return Changed(state.replace(users=users, grants=grants), outcomes(assessed))
+    return Changed(revised.replace(grants=insert_grants(state.grants, pairs)), outcomes(assessed))
 
 
-def assess_promotions(state: State, requests: DataFrame) -> DataFrame:
-    parsed = parse_account_requests(requests).withColumn(
-        "promoted", json_string(json_object(F.col("body")), "email"))
+def assess_promotions(state: State, gated: DataFrame) -> DataFrame:
     reason = (F.when(F.col("code") != 200, _gate_reason())
-               .when(F.col("promoted").isNull(), "malformed"))
+               .when(F.col("email").isNull(), "malformed"))
     holders = (_email_owners(state.users).groupBy("_email_key")
                .agg(F.count(F.lit(1)).alias("_owners")))
-    return (admin_gate(state, parsed)
-            .withColumn("_reason", reason)
-            .withColumn("_email_key", fold_key(F.col("promoted")))
-            .join(holders, "_email_key", "left")
+    keyed = gated.withColumn("_reason", reason).withColumn("_email_key", fold_key(F.col("email")))
+    return (split_hot_join(keyed, holders, "_email_key", "left", [])
             .withColumn("_noop", F.col("_owners").isNull()))
 
 
@@ -408,13 +417,10 @@ def promote_users(state: State, requests: DataFrame) -> Changed:
     """Administrators give the ``Admin`` role to the accounts of the emails in
     the requests' bodies; status and everything else stay."""
     admin = _role_id_by_name(state, ADMIN_ROLE)
-    assessed = materialize(assess_promotions(state, requests))
+    assessed = materialize(assess_promotions(state, gate_requests(state, requests)))
     keys = assessed.where(F.col("_reason").isNull()).select("_email_key").distinct()
-    targets = (_email_owners(state.users).join(keys, "_email_key", "left_semi")
-               .select(F.col("_owner_id").alias("id")).distinct()
-               .withColumn("_promote", F.lit(True)))
-    users = (state.users.join(targets, "id", "left")
-             .withColumn("role_id", F.when(F.col("_promote"), F.lit(admin))
-                         .otherwise(F.col("role_id")).cast("int"))
-             .select(*state.users.columns))
-    return Changed(state.replace(users=users), outcomes(assessed))
+    promoted = (state.users.withColumn("_email_key", fold_key(F.col("email")))
+                .join(keys, "_email_key", "left_semi")
+                .withColumn("role_id", F.lit(admin).cast("int"))
+                .select(*state.users.columns))
+    return Changed(revise_users(state, promoted), outcomes(assessed))

@@ -13,6 +13,8 @@ service's database collation; everything else matches exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -145,11 +147,18 @@ def add_grants(grants: DataFrame, pairs: DataFrame, users: DataFrame,
     already granted; repeated pairs are inserted once.  Running it again with
     the same pairs changes nothing.
     """
-    candidates = (pairs.select("user_id", "permission_id").distinct()
+    candidates = (pairs.select("user_id", "permission_id")
                   .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
                   .join(bounded_broadcast(permissions).select(F.col("id").alias("permission_id")),
                         "permission_id", "left_semi"))
-    new = candidates.join(grants, ["user_id", "permission_id"], "left_anti")
+    return insert_grants(grants, candidates)
+
+
+def insert_grants(grants: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``grants`` plus the ``pairs`` it lacks, each once.  For pairs known to
+    name an existing account and permission."""
+    new = (pairs.select("user_id", "permission_id").distinct()
+           .join(grants, ["user_id", "permission_id"], "left_anti"))
     return grants.unionByName(new)
 
 
@@ -162,63 +171,61 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
     status domain, and foreign keys of users and grants (a NULL role is legal).
     ``key`` is the offending row's key as text.
     """
-    def rule(df: DataFrame, table: str, name: str, key: F.Column) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(name).alias("rule"),
-                         key.cast("string").alias("key"))
-
-    def duplicates(df: DataFrame, table: str, name: str, key: F.Column) -> DataFrame:
-        counted = df.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
-        return rule(counted.where(F.col("count") > 1), table, name, F.col("_k"))
-
+    def named(rule: str, key: F.Column) -> F.Column:
+        return F.struct(F.lit(rule).alias("rule"), key.cast("string").alias("key"))
+
+    def listed(df: DataFrame, table: str, found: list[F.Column]) -> DataFrame:
+        return (df.select(F.explode(F.array_compact(F.array(*found))).alias("_found"))
+                .select(F.lit(table).alias("table_name"), "_found.*"))
+
+    def broken(df: DataFrame, table: str, rules: dict[str, tuple[F.Column, F.Column]]) -> DataFrame:
+        """Every rule a single row can break, in one pass: rule to (broken, key)."""
+        return listed(df, table, [F.when(bad, named(rule, key)) for rule, (bad, key) in rules.items()])
+
+    def repeated(df: DataFrame, table: str, keys: dict[str, F.Column]) -> DataFrame:
+        """Values held more than once, for all unique keys in one pass."""
+        held = listed(df, table, [F.when(key.isNotNull(), named(rule, key)) for rule, key in keys.items()])
+        return (held.groupBy("table_name", "rule", "key").agg(F.count("*").alias("_n"))
+                .where(F.col("_n") > 1).drop("_n"))
+
+    def dangling(df: DataFrame, table: str, rule: str, column: str, target: DataFrame,
+                 key: F.Column) -> DataFrame:
+        """Rows whose ``column`` names no row of ``target``."""
+        lost = (df.where(F.col(column).isNotNull())
+                .join(target.select(F.col("id").alias(column)), column, "left_anti"))
+        return listed(lost, table, [named(rule, key)])
+
+    row_id = F.col("id")
     checks = []
     for table, dim in (("access_roles", roles), ("permissions", permissions)):
         checks += [
-            duplicates(dim, table, "primary_key", F.col("id")),
-            duplicates(dim, table, "unique_name", fold_key(F.col("name"))),
-            rule(dim.where(F.col("id").isNull()), table, "id_required", F.col("name")),
-            rule(dim.where(F.col("name").isNull()), table, "name_required", F.col("id")),
-            rule(dim.where(F.char_length("name") > MAX_ROLE_NAME_CHARS), table, "name_length",
-                 F.col("id")),
-            rule(dim.where(F.char_length("description") > MAX_DESCRIPTION_CHARS), table,
-                 "description_length", F.col("id")),
+            repeated(dim, table, {"primary_key": row_id, "unique_name": fold_key(F.col("name"))}),
+            broken(dim, table, {
+                "id_required": (row_id.isNull(), F.col("name")),
+                "name_required": (F.col("name").isNull(), row_id),
+                "name_length": (F.char_length("name") > MAX_ROLE_NAME_CHARS, row_id),
+                "description_length": (F.char_length("description") > MAX_DESCRIPTION_CHARS, row_id)}),
         ]
-    checks += [
-        duplicates(users, "portal_users", "primary_key", F.col("id")),
-        duplicates(users, "portal_users", "unique_email", email_key("email")),
-        rule(users.where(F.col("id").isNull()), "portal_users", "id_required", F.col("email")),
-    ]
-    for column in ("full_name", "email", "password_hash"):
-        checks.append(rule(users.where(F.col(column).isNull()), "portal_users",
-                           f"{column}_required", F.col("id")))
-    for column, limit in (("full_name", MAX_NAME_CHARS), ("email", MAX_EMAIL_CHARS),
-                          ("password_hash", MAX_HASH_CHARS)):
-        checks.append(rule(users.where(F.char_length(column) > limit), "portal_users",
-                           f"{column}_length", F.col("id")))
-    checks += [
-        rule(users.where(F.col("status").isNull() | ~F.col("status").isin(*USER_STATUSES)),
-             "portal_users", "status_domain", F.col("id")),
-        rule(users.where(F.col("role_id").isNotNull())
-             .join(bounded_broadcast(roles).select(F.col("id").alias("role_id")), "role_id",
-                   "left_anti"),
-             "portal_users", "role_foreign_key", F.col("id")),
-    ]
+    limits = {"full_name": MAX_NAME_CHARS, "email": MAX_EMAIL_CHARS, "password_hash": MAX_HASH_CHARS}
+    status = F.col("status")
     pair_key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("permission_id").cast("string"))
     checks += [
-        duplicates(grants, "user_permissions", "primary_key", pair_key),
-        rule(grants.where(F.col("user_id").isNull() | F.col("permission_id").isNull()),
-             "user_permissions", "key_required", pair_key),
-        rule(grants.where(F.col("user_id").isNotNull())
-             .join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti"),
-             "user_permissions", "user_foreign_key", pair_key),
-        rule(grants.where(F.col("permission_id").isNotNull())
-             .join(bounded_broadcast(permissions).select(F.col("id").alias("permission_id")),
-                   "permission_id", "left_anti"),
-             "user_permissions", "permission_foreign_key", pair_key),
+        repeated(users, "portal_users", {"primary_key": row_id, "unique_email": email_key("email")}),
+        broken(users, "portal_users", {
+            "id_required": (row_id.isNull(), F.col("email")),
+            **{f"{column}_required": (F.col(column).isNull(), row_id) for column in limits},
+            **{f"{column}_length": (F.char_length(column) > limit, row_id)
+               for column, limit in limits.items()},
+            "status_domain": (status.isNull() | ~status.isin(*USER_STATUSES), row_id)}),
+        dangling(users, "portal_users", "role_foreign_key", "role_id", bounded_broadcast(roles), row_id),
+        repeated(grants, "user_permissions", {"primary_key": pair_key}),
+        broken(grants, "user_permissions", {
+            "key_required": (F.col("user_id").isNull() | F.col("permission_id").isNull(), pair_key)}),
+        dangling(grants, "user_permissions", "user_foreign_key", "user_id", users, pair_key),
+        dangling(grants, "user_permissions", "permission_foreign_key", "permission_id",
+                 bounded_broadcast(permissions), pair_key),
     ]
-    result = checks[0]
-    for more in checks[1:]:
-        result = result.unionByName(more)
-    return result
+    return reduce(DataFrame.unionByName, checks)
 
 
 def first_per_key(rows: DataFrame, key: F.Column, order_col: str = "seq") -> DataFrame:

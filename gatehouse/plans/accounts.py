@@ -11,11 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.config import allow_duplicate_json_keys, work_dir
+from gatehouse.config import allow_duplicate_json_keys, materialize, work_dir
 from gatehouse.operators import accounts
-from gatehouse.sources.bodies import parse_registrations
-from gatehouse.sources.snapshots import write_snapshot
-from gatehouse.sources.tables import read_state, read_table
+from gatehouse.schemas import GRANTS, USERS
+from gatehouse.sources.bodies import parse_account_requests, parse_registrations
+from gatehouse.sources.snapshots import committed_versions, write_snapshot
+from gatehouse.sources.tables import read_state, read_table, table_identity
 
 # Request kinds of the account request table and the job applying each.
 CHANGES = {
@@ -37,6 +38,8 @@ ASSESSORS = {
 }
 # Order in which a full batch is applied, each kind on the previous result.
 APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "delete")
+# How far the requests have been applied, stored beside the accounts.
+MARKS = "name string, value long"
 
 
 def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -57,41 +60,63 @@ def first_administrators(spark: SparkSession, base: str) -> DataFrame:
 
 def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every account request, each kind assessed against the stored
-    state: ``(seq, action, outcome, reason)``."""
+    state: ``(seq, action, outcome, reason)``.  Bodies are parsed and callers
+    looked up once for all kinds."""
     allow_duplicate_json_keys(spark)
     state = read_state(spark, base)
-    requests = read_table(spark, base, "account_requests")
+    gated = materialize(accounts.gate_requests(state, read_table(spark, base, "account_requests")))
     parts = []
     for action, assess in ASSESSORS.items():
-        batch = requests.where(F.col("action") == action)
+        batch = gated.where(F.col("action") == action)
         parts.append(accounts.outcomes(assess(state, batch)).withColumn("action", F.lit(action)))
     return reduce(DataFrame.unionByName, parts).select("seq", "action", "outcome", "reason")
 
 
 def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Apply sign-ups, then every account request kind in turn, publish the
-    resulting users and grants as one new state version, and return the new
-    users table.  Each step reloads the previous step's committed version,
-    which also keeps the plans short."""
+    """Apply the sign-ups and account requests that have arrived since the last
+    run, and return the accounts as they are then.
+
+    The first run starts from the stored tables, later ones from the version the
+    last one committed.  Other account tables are the start of another history."""
+    root = work_dir(spark, "accounts", table_identity(spark, base, "portal_users"))
+    return apply_requests_into(spark, base, root)
+
+
+def _arrived(requests: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The requests with a ``seq`` above ``after``, and the largest ``seq``."""
+    last = max(after, requests.agg(F.max("seq")).first()[0] or 0)
+    return requests.where((F.col("seq") > after) & (F.col("seq") <= last)), last
+
+
+def apply_requests_into(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """:func:`apply_account_requests` with its versions under ``root``.
+
+    Sign-ups come first, then each request kind in ``APPLY_ORDER``, each on the
+    result of the one before.  Accounts and grants are written once, at the end,
+    in one version with the marks a later run goes on from: the last ``seq``
+    applied of either stream and the last account id given out."""
     allow_duplicate_json_keys(spark)
-    root = work_dir(spark, "accounts", base)
     state = read_state(spark, base)
-    requests = read_table(spark, base, "account_requests")
-    steps = [("register", lambda s: accounts.register_users(
-        s, read_table(spark, base, "registrations")))]
-    steps += [(a, lambda s, a=a: CHANGES[a](s, requests.where(F.col("action") == a)))
-              for a in APPLY_ORDER]
-    version = None
-    for _, step in steps:
-        changed = step(state).state
-        # Only the tables a step changed go into its version; readers take
-        # each table's newest committed version.
-        tables = {"portal_users": changed.users}
-        if changed.grants is not state.grants:
-            tables["user_permissions"] = changed.grants
-        written = write_snapshot(spark, root, tables, after=version)
-        version = written.version
-        state = state.replace(**{field: written.read(spark, name) for field, name in
-                                 (("users", "portal_users"), ("grants", "user_permissions"))
-                                 if name in tables})
-    return state.users
+    marks = {"registrations": 0, "account_requests": 0, "last_user_id": 0}
+    committed = committed_versions(spark, root)
+    if committed:
+        users, grants, stored = (spark.read.schema(schema).parquet(committed[name][1]) for name, schema in (
+            ("portal_users", USERS), ("user_permissions", GRANTS), ("marks", MARKS)))
+        marks = {row["name"]: row["value"] for row in stored.collect()}
+        state = state.replace(users=users, grants=grants, last_user_id=marks["last_user_id"])
+
+    signups, last_signup = _arrived(read_table(spark, base, "registrations"), marks["registrations"])
+    requests, last_request = _arrived(read_table(spark, base, "account_requests"), marks["account_requests"])
+    if committed and (last_signup, last_request) == (marks["registrations"], marks["account_requests"]):
+        return state.users
+
+    state = accounts.register_users(state, signups).state
+    parsed = materialize(parse_account_requests(requests))
+    for action in APPLY_ORDER:
+        state = CHANGES[action](state, parsed.where(F.col("action") == action)).state
+    marks = {"registrations": last_signup, "account_requests": last_request,
+             "last_user_id": accounts.last_user_id(state)}
+    written = write_snapshot(spark, root, {
+        "portal_users": state.users, "user_permissions": state.grants,
+        "marks": spark.createDataFrame(list(marks.items()), MARKS)})
+    return written.read(spark, "portal_users")

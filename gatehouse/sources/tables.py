@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,24 +20,52 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
+def is_folder(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether table ``name`` is a folder of files, which can grow, or one file."""
+    return any(f"/{name}.parquet/" in file for file in read_table(spark, base, name).inputFiles())
+
+
+def table_identity(spark: SparkSession, base: str, name: str) -> str:
+    """Text that stays the same while table ``name`` is the same or only grows.
+
+    A folder of files can grow and is known by its path; a single file is
+    replaced as a whole and is known by its size and time as well."""
+    path = table_path(base, name)
+    if is_folder(spark, base, name):
+        return path
+    file = (read_table(spark, base, name)
+            .select("_metadata.file_size", "_metadata.file_modification_time").first())
+    return f"{path} {file}"
+
+
+class Revision(NamedTuple):
+    """Accounts as ``stored``, the ``rows`` changed since (account columns and
+    ``gone``, one row per account), and the ``users`` that the two make up."""
+
+    stored: DataFrame
+    rows: DataFrame
+    users: DataFrame
+
+
 @dataclass(frozen=True)
 class State:
     """The four stored tables of the service, read together.
 
     ``roles`` and ``permissions`` are small dimensions; ``users`` and
-    ``grants`` grow with the number of accounts.
+    ``grants`` grow with the number of accounts.  ``last_user_id`` is the largest
+    account id known to have been given out, which may be that of a deleted account.
+    ``revision`` tells how ``users`` came about, where bulk changes made them.
     """
 
     roles: DataFrame
     permissions: DataFrame
     users: DataFrame
     grants: DataFrame
+    last_user_id: int = 0
+    revision: Revision | None = None
 
-    def replace(self, **changes: DataFrame) -> "State":
-        fields = {"roles": self.roles, "permissions": self.permissions,
-                  "users": self.users, "grants": self.grants}
-        fields.update(changes)
-        return State(**fields)
+    def replace(self, **changes: DataFrame | int) -> "State":
+        return dataclasses.replace(self, **changes)
 
 
 def read_state(spark: SparkSession, base: str) -> State:

@@ -232,7 +232,7 @@ def test_every_request_gets_one_outcome_and_assessors_agree_with_appliers(spark)
     requests = read_table(spark, base, "account_requests")
     for action in ("approve", "delete", "promote"):
         batch = requests.where(F.col("action") == action)
-        assessed = accounts.outcomes(ASSESSORS[action](state, batch))
+        assessed = accounts.outcomes(ASSESSORS[action](state, accounts.gate_requests(state, batch)))
         applied = CHANGES[action](state, batch).outcomes
         assert assessed.count() == batch.select("seq").distinct().count()
         assert sorted(map(tuple, assessed.collect())) == sorted(map(tuple, applied.collect()))
