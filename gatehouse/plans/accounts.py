@@ -40,6 +40,8 @@ ASSESSORS = {
 APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "delete")
 # How far the requests have been applied, stored beside the accounts.
 MARKS = "name string, value long"
+# Mark of a stream of which nothing has been applied: below every ``seq``.
+NOTHING_APPLIED = -(1 << 63)
 
 
 def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +86,8 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def _arrived(requests: DataFrame, after: int) -> tuple[DataFrame, int]:
     """The requests with a ``seq`` above ``after``, and the largest ``seq``."""
-    last = max(after, requests.agg(F.max("seq")).first()[0] or 0)
+    newest = requests.agg(F.max("seq")).first()[0]
+    last = after if newest is None else max(after, newest)
     return requests.where((F.col("seq") > after) & (F.col("seq") <= last)), last
 
 
@@ -97,7 +100,7 @@ def apply_requests_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     applied of either stream and the last account id given out."""
     allow_duplicate_json_keys(spark)
     state = read_state(spark, base)
-    marks = {"registrations": 0, "account_requests": 0, "last_user_id": 0}
+    marks = {"registrations": NOTHING_APPLIED, "account_requests": NOTHING_APPLIED, "last_user_id": 0}
     committed = committed_versions(spark, root)
     if committed:
         users, grants, stored = (spark.read.schema(schema).parquet(committed[name][1]) for name, schema in (

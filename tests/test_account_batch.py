@@ -27,7 +27,7 @@ def emails(users):
 def test_each_run_goes_on_from_the_last(spark, tmp_path):
     base, root = str(tmp_path / "tables"), str(tmp_path / "versions")
     store_state(spark, base)
-    store(base, registrations=registrations(spark, [(1, FI)]), account_requests=account_requests(spark, [
+    store(base, registrations=registrations(spark, [(0, FI)]), account_requests=account_requests(spark, [
         (1, ROOT, "create", None, {**GU, "role_id": 2, "permissions": ["view_conceptos"]}),
         (2, ROOT, "approve", 7, None),
         (3, ROOT, "promote", None, {"email": "FI@example.com"}),
@@ -46,7 +46,7 @@ def test_each_run_goes_on_from_the_last(spark, tmp_path):
     assert not (tmp_path / "versions" / "v00000002").exists()
 
     # The new administrator acts; account 8 was deleted, so its id stays unused.
-    store(base, registrations=registrations(spark, [(2, GU)]), account_requests=account_requests(
+    store(base, registrations=registrations(spark, [(1, GU)]), account_requests=account_requests(
         spark, [(6, "fi@example.com", "approve", 9, None)]))
     second = accounts.apply_requests_into(spark, base, root)
     assert emails(second) == {**emails(first), 9: "gu@example.com"}
