@@ -15,6 +15,7 @@ from gatehouse.llm.packing import pack_documents
 from gatehouse.llm.quality import fit_quality, held_out, quality_score
 from gatehouse.llm.secrets import scan_secrets, secret_digest
 from gatehouse.llm.shards import write_training_order
+from gatehouse.llm.texts import page_text
 from gatehouse.llm.url_filter import Rule, judge_urls
 from gatehouse.llm.vector_search import nearest_vectors
 from gatehouse.sources.tables import table_path
@@ -72,8 +73,15 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every page's URL verdict, by rule or else by its host's path templates."""
-    return judge_urls(table(spark, base_dir, "pages"), URL_RULES)
+    """Every page's URL verdict, by rule or else by its host's path templates.
+
+    A page whose text the quality classifier turns down speaks against its template,
+    any other text for it; pages without text say nothing.
+    """
+    model = fit_quality(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+    pages = table(spark, base_dir, "pages").withColumn("text", page_text("html"))
+    unwanted = F.when(F.col("text").isNotNull(), quality_score(F.col("text"), model) < QUALITY_THRESHOLD)
+    return judge_urls(pages, URL_RULES, unwanted)
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,3 +46,22 @@ def each_text(column: pa.Array) -> Iterator[bytes]:
     view = memoryview(data)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         yield bytes(view[start:end])
+
+
+#: What holds no text of the page's own, and the tags that end a line.
+_ASIDE = re.compile(r"<!--.*?-->|<(script|style|head|nav|header|footer|aside)\b.*?</\1\s*>", re.I | re.S)
+_BREAK = re.compile(r"</?(?:p|br|div|li|h[1-6]|tr|article|section|pre|blockquote)\b[^>]*>", re.I)
+_TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
+_BLANK_LINES = re.compile(r"\s*\n\s*")
+
+
+def readable_text(page: str) -> str:
+    """The text of an HTML page without menus, scripts and tags, a line per block."""
+    text = _TAG.sub("", _BREAK.sub("\n", _ASIDE.sub("", page)))
+    return _BLANK_LINES.sub("\n", html.unescape(text)).strip()
+
+
+@once_per_row(T.StringType())
+def page_text(pages: pa.Array) -> pa.Array:
+    """Each page's readable text; missing for a missing page or one without any."""
+    return pa.array([readable_text(page) or None if page else None for page in pages.to_pylist()], pa.string())
