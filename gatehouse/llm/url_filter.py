@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.config import materialize
+
 #: A segment is variable if its parent has this many different children.
 MANY_CHILDREN = 20
 
@@ -22,6 +24,9 @@ PRIOR_WEIGHT, PRIOR_SHARE = 4.0, 0.25
 #: Templates with a larger smoothed share of unwanted pages are rejected.
 REJECT_ABOVE = 0.6
 
+#: Up to so many labels, branches are compared by their exact counts.
+EXACT_LABELS = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -50,11 +55,58 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _with_alike(branches: DataFrame) -> DataFrame:
+    """Adds ``all_bad`` and ``all_labelled``: the branch's own labels and those of its
+    ``siblings`` on the same host whose counts agree with them.
+
+    Two branches agree if their shares of unwanted pages are within two standard
+    errors of each other; one without labels agrees with any.  Branches with like
+    counts are compared once, however many there are: counts above ``EXACT_LABELS``
+    are rounded for the comparison, not for the totals.
+    """
+    labelled, bad = F.col("labelled"), F.col("bad")
+    rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(labelled, F.lit(1)))))
+    parts = F.round(F.try_divide(bad * EXACT_LABELS, labelled)) / EXACT_LABELS
+    exact = labelled <= EXACT_LABELS
+    kinds = (branches.withColumn("n", F.when(exact, labelled.cast("double")).otherwise(rounded))
+             .withColumn("b", F.when(exact, bad.cast("double")).otherwise(parts * rounded)))
+
+    def agree(one: Column, other: Column) -> Column:
+        total, unwanted = one["n"] + other["n"], one["b"] + other["b"]
+        gap = one["b"] * other["n"] - other["b"] * one["n"]
+        return gap * gap * total <= 4 * unwanted * (total - unwanted) * one["n"] * other["n"]
+
+    def summed(of: Column, name: str) -> Column:
+        return F.aggregate(of, F.lit(0).cast("bigint"), lambda total, kind: total + kind[name])
+
+    def pooled(one: Column) -> Column:
+        alike = F.filter("kinds", lambda other: agree(one, other))
+        return F.struct(one["n"].alias("n"), one["b"].alias("b"), summed(alike, "bad").alias("all_bad"),
+                        summed(alike, "labelled").alias("all_labelled"))
+
+    groups = (kinds.groupBy("host", "siblings", "n", "b")
+              .agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
+              .groupBy("host", "siblings").agg(F.collect_list(F.struct("n", "b", "bad", "labelled")).alias("kinds"))
+              .select("host", "siblings", F.explode(F.transform("kinds", pooled)).alias("kind"))
+              .select("host", "siblings", "kind.*"))
+    return kinds.join(groups, ["host", "siblings", "n", "b"]).drop("n", "b")
+
+
+def _smoothed(share: Column, bad: Column, labelled: Column) -> Column:
+    """Share of unwanted pages after ``labelled`` more labels, where ``share`` was assumed."""
+    return (bad + PRIOR_WEIGHT * share) / (labelled + PRIOR_WEIGHT)
+
+
 def _template_shares(urls: DataFrame) -> DataFrame:
     """Smoothed share of unwanted pages for each host and outline.
 
     An outline is a path with its numbers replaced by ``#``; there are far fewer
     of them than URLs, and the tree is built from their counts alone.
+
+    From the host down, each branch's share starts from that of the branch above
+    and moves with the labels of the branch and its similar siblings.  A template
+    also counts the similar ones that differ from it in a single segment, at
+    whatever level: ``/en/ads/*`` and ``/fr/ads/*`` share their evidence.
     """
     counts = urls.groupBy("host", "outline").agg(
         F.count(F.when(F.col("unwanted"), 1)).alias("bad"), F.count("unwanted").alias("labelled"))
@@ -64,28 +116,45 @@ def _template_shares(urls: DataFrame) -> DataFrame:
     steps = steps.withColumn("parent", parent)
     crowded = (steps.groupBy("host", "parent").agg(F.approx_count_distinct("segment").alias("children"))
                .where(F.col("children") >= MANY_CHILDREN).select("host", "parent", F.lit(True).alias("crowded")))
-    templates = (steps.join(crowded, ["host", "parent"], "left")
-                 .withColumn("segment", F.when(F.col("crowded") | F.col("segment").contains("#"), "*")
-                             .otherwise(F.col("segment")))
-                 .groupBy("host", "outline", "bad", "labelled")
-                 .agg(F.transform(F.sort_array(F.collect_list(F.struct("depth", "segment"))),
-                                  lambda s: s["segment"]).alias("segments"))
-                 .withColumn("template", F.array_join("segments", "/"))
-                 .withColumn("branch", F.array_join(F.slice(
-                     "segments", F.lit(1), F.greatest(F.size("segments") - 1, F.lit(0))), "/")))
-    leaves = templates.groupBy("host", "branch", "template").agg(
+    templates = materialize(
+        steps.join(crowded, ["host", "parent"], "left")
+        .withColumn("segment", F.when(F.col("crowded") | F.col("segment").contains("#"), "*")
+                    .otherwise(F.col("segment")))
+        .groupBy("host", "outline", "bad", "labelled")
+        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("depth", "segment"))),
+                                      lambda s: s["segment"]), "/").alias("template")))
+    leaves = templates.groupBy("host", "template").agg(
         F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
-    branches = leaves.groupBy("host", "branch").agg(
-        F.sum("bad").alias("all_bad"), F.sum("labelled").alias("all_labelled"))
-    share = F.try_divide("all_bad", "all_labelled")
-    # Within two standard errors a leaf differs from its branch only by chance.
-    alike = F.abs(F.try_divide("bad", "labelled") - share) <= 2 * F.sqrt(share * (1 - share) / F.col("labelled"))
-    judged = (leaves.join(branches, ["host", "branch"])
-              .withColumn("alike", F.coalesce(alike, F.lit(False)))
-              .select("host", "template", ((F.when(F.col("alike"), F.col("all_bad")).otherwise(F.col("bad"))
-                                            + PRIOR_WEIGHT * PRIOR_SHARE)
-                                           / (F.when(F.col("alike"), F.col("all_labelled"))
-                                              .otherwise(F.col("labelled")) + PRIOR_WEIGHT)).alias("share")))
+    segments = F.split("template", "/")
+    levels = F.sequence(F.lit(1), F.size(segments))
+
+    def start(depth: Column) -> Column:
+        return F.array_join(F.slice(segments, F.lit(1), depth), "/")
+
+    # No path holds a question mark, so it can stand for the segment in which siblings differ.
+    variants = F.transform(levels, lambda level: F.array_join(F.transform(
+        segments, lambda segment, at: F.when(at + 1 == level, "?").otherwise(segment)), "/"))
+    alike = (_with_alike(leaves.withColumn("siblings", F.explode(variants)))
+             .groupBy("host", "template", "bad", "labelled")
+             .agg(F.sum(F.col("all_bad") - F.col("bad")).alias("more_bad"),
+                  F.sum(F.col("all_labelled") - F.col("labelled")).alias("more_labelled")))
+
+    above = leaves.select("host", "template", "bad", "labelled", F.explode(F.filter(
+        levels, lambda level: (level == 1) | (level < F.size(segments)))).alias("depth"))
+    above = above.withColumn("branch", start(F.col("depth")))
+    branches = _with_alike(
+        above.groupBy("host", "depth", "branch").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
+        .withColumn("siblings", F.concat_ws("?", "depth", F.regexp_replace("branch", "/?[^/]*$", ""))))
+    inherited = (above.select("host", "template", "depth", "branch")
+                 .join(branches.select("host", "depth", "branch", "all_bad", "all_labelled"), ["host", "depth", "branch"])
+                 .groupBy("host", "template")
+                 .agg(F.aggregate(F.sort_array(F.collect_list(F.struct("depth", "all_bad", "all_labelled"))),
+                                  F.lit(PRIOR_SHARE),
+                                  lambda share, step: _smoothed(share, step["all_bad"], step["all_labelled"]))
+                      .alias("assumed")))
+    judged = alike.join(inherited, ["host", "template"]).select(
+        "host", "template", _smoothed(F.col("assumed"), F.col("bad") + F.col("more_bad"),
+                                      F.col("labelled") + F.col("more_labelled")).alias("share"))
     return templates.join(judged, ["host", "template"]).select("host", "outline", "template", "share")
 
 
@@ -98,8 +167,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], unwanted: Column | None = No
     are the labels.  Also returns the page's ``template`` and its smoothed ``share``
     of unwanted pages.
 
-    A missing URL, or one without ``://``, has an empty host and path.  Templates
-    without labels are allowed.  Repeated rows are kept and count repeatedly; an
+    A missing URL, or one without ``://``, has an empty host and path.  Templates with
+    few or no labels follow similar branches of their host; hosts without labels are
+    allowed.  Repeated rows are kept and count repeatedly; an
     empty table gives an empty one.
     """
     host, path = F.col("host"), F.col("path")

@@ -37,3 +37,18 @@ def test_templates_with_unwanted_labels_are_rejected(spark):
     assert {r.verdict for i, r in found.items() if i < 40 or 200 <= i < 300} == {"block"}
     assert {r.verdict for i, r in found.items() if 100 <= i < 200 or i == 300} == {"allow"}
     assert found[5].template == "/ads/*/view" and found[225].template == "/user/*"
+
+
+def test_similar_branches_share_their_evidence(spark):
+    def pages(path, bad, good, unlabelled=0):
+        return [(f"http://h.test{path.format(i)}", label) for i, label in
+                enumerate([True] * bad + [False] * good + [None] * unlabelled)]
+
+    rows = [*pages("/en/ads/{}", 1, 0), *pages("/fr/ads/{}", 20, 0), *pages("/de/ads/{}", 15, 1),
+            *pages("/en/news/{}", 0, 20), *pages("/fr/news/{}", 0, 20), *pages("/de/news/{}", 0, 1),
+            *pages("/farm/a/{}", 30, 0), *pages("/farm/b", 0, 0, 1), *pages("/farm/c/d/{}", 0, 0, 1)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, bad boolean")
+    found = {r.template: r.verdict for r in judge_urls(table, [], unwanted=F.col("bad")).collect()}
+    assert found == {"/en/ads/*": "block", "/fr/ads/*": "block", "/de/ads/*": "block",
+                     "/en/news/*": "allow", "/fr/news/*": "allow", "/de/news/*": "allow",
+                     "/farm/a/*": "block", "/farm/b": "block", "/farm/c/d/*": "block"}
