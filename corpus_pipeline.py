@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.config import work_dir
+from gatehouse.config import materialize, work_dir
 from gatehouse.llm import jobs
 from gatehouse.llm.contamination import leaked_passages
 from gatehouse.llm.near_copies import near_copies
@@ -26,10 +26,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality_score(F.col("text"), fit_quality(docs, labels)) >= jobs.QUALITY_THRESHOLD)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a ``row`` number of its own; ids may repeat or be missing."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = near_copies(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: of those with the smallest id, the first."""
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "row")
+    copies = (near_copies(rows.select(key.alias("doc_id"), "doc.text"))
+              .where(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

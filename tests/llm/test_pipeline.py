@@ -33,3 +33,13 @@ def test_each_stage_decides_and_the_rest_is_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == seen["secrets"]
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(f"{kind}{n}" for n in range(50)) for kind in ("apple", "pear", "plum")]
+    rows = [(7, texts[0]), (7, texts[0]), (9, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]),
+            (3, texts[2]), (None, texts[2])]
+    docs = clashing(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(texts[0], 7), (texts[1], None), (texts[2], 3)]
