@@ -41,9 +41,11 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = leaked_passages(docs, jobs.table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose text holds no benchmark passage, whatever their ids."""
+    rows = _numbered(docs)
+    leaks = leaked_passages(rows.select("row", "doc.text"), jobs.table(spark, sf_dir, "benchmark"),
+                            id_column="row").select("row")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

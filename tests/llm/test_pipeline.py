@@ -43,3 +43,12 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(texts[0], 7), (texts[1], None), (texts[2], 3)]
+
+
+def test_leaked_rows_go_and_others_of_their_id_stay(spark, tmp_path):
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "Quiz. " + PASSAGE), (None, "clean"), (4, PASSAGE + " Well?"), (4, "clean too"), (5, None)]
+    docs = clashing(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (4, "clean too"), (5, None)}
