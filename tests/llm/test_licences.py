@@ -1,4 +1,4 @@
-from gatehouse.llm.licences import NOTICES, scan_licences
+from gatehouse.llm.licences import NOTICES, licence_texts, scan_licences
 from pyspark.sql import functions as F
 from tests.llm.support import clashing
 
@@ -30,3 +30,20 @@ def test_each_notice_is_closest_to_itself(spark):
                                   "doc_id long, path string, text string")
     found = scan_licences(files).orderBy(F.col("doc_id")).collect()
     assert [r.licence for r in found] == names
+
+
+def test_licence_texts_and_headers_over_several_lines(spark):
+    texts = licence_texts()
+    header = (" * This program is free software: you can redistribute it and/or modify\n"
+              " * it under the terms of the GNU General Public License as published by\n"
+              " * the Free Software Foundation, either version {} of the License, or\n"
+              " * (at your option) any later version.\n */\nint main(void) {{ return 0; }}\n")
+    wide = "the work of the king is under the version of this and that public " * 40
+    rows = [(name, f"{name}/LICENSE", "Copyright (c) 2020 Someone\n\n" + text) for name, text in texts.items()]
+    rows += [("GPL-2.0", "a.c", header.format(2)), ("GPL-3.0", "b.c", header.format(3)),
+             ("BSD-3-Clause", "c.c", "/*\n * " + texts["BSD-3-Clause"].replace("\n", "\n * ") + "*/\ncode"),
+             ("GPL-3.0", "d.txt", wide + NOTICES["GPL-3.0"] + " " + wide), (None, "e/LICENSE", wide)]
+    files = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "doc_id long, expected string, path string, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(files).collect()}
+    assert found == {i: row[0] for i, row in enumerate(rows)}
