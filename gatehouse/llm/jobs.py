@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import work_dir
+from gatehouse.llm.centroids import cluster_vectors
 from gatehouse.llm.contamination import leaked_passages
+from gatehouse.llm.language import fit_languages, identified_language
 from gatehouse.llm.near_copies import near_copies
 from gatehouse.llm.packing import pack_documents
 from gatehouse.llm.quality import fit_quality, held_out, quality_score
+from gatehouse.llm.resampling import resample
 from gatehouse.llm.secrets import scan_secrets, secret_digest
 from gatehouse.llm.shards import write_training_order
 from gatehouse.llm.texts import page_text
@@ -93,3 +96,23 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = table(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's cluster and its distance from the cluster's centroid."""
+    return cluster_vectors(table(spark, base_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; a twentieth is drawn and ranked by it."""
+    return resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, from a model that never sees a quarter of the documents."""
+    docs = table(spark, base_dir, "documents")
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = fit_languages(docs.where(remainder != 2))
+    return (docs.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"),
+                        identified_language(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
