@@ -17,6 +17,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SINGLE_SPACED_PATTERN = PATTERN.replace(r"\s+(?!\S)|", "")
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
+#: White space as the pattern knows it, in runs that are too long for the pattern's look ahead.
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
@@ -42,5 +45,17 @@ def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
     """The text's ids as unsigned 32-bit integers."""
     if not text:
         return np.zeros(0, np.uint32)
-    pattern = PATTERN if _DOUBLE_SPACE.search(text) else SINGLE_SPACED_PATTERN
-    return encoding(vocabulary, pattern).encode_to_numpy(text, allowed_special="all")
+    if not _DOUBLE_SPACE.search(text):
+        return encoding(vocabulary, SINGLE_SPACED_PATTERN).encode_to_numpy(text, allowed_special="all")
+    encoder = encoding(vocabulary)
+    parts, done = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        # The last blank belongs to the word that follows, as in the pattern.
+        end = blank.end()
+        if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+            end -= 1
+        parts += [encoder.encode_to_numpy(text[done:blank.start()], allowed_special="all"),
+                  np.array(encoder._encode_single_piece(text[blank.start():end]), np.uint32)]
+        done = end
+    parts.append(encoder.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(parts)
