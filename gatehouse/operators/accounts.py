@@ -227,16 +227,11 @@ def approve_users(state: State, requests: DataFrame) -> Changed:
     return Changed(revise_users(state, approved).replace(grants=grants), outcomes(assessed))
 
 
-def _checked_edits(state: State, gated: DataFrame, hash_required: bool = True) -> DataFrame:
+def _checked_edits(state: State, gated: DataFrame) -> DataFrame:
     """Field checks shared by create and update requests."""
     roles = (bounded_broadcast(state.roles).select(F.col("id").alias("role_id"))
              .withColumn("_role_known", F.lit(True)))
-    malformed = (~F.col("body_ok") | F.col("full_name").isNull() | F.col("email").isNull()
-                 | ~F.col("role_id_ok") | F.col("permissions").isNull())
-    if hash_required:
-        malformed = malformed | F.col("password_hash").isNull()
-    fields = gated.withColumn("malformed", malformed)
-    return validate_fields(fields).join(roles, "role_id", "left")
+    return validate_fields(gated).join(roles, "role_id", "left")
 
 
 def assess_creations(state: State, gated: DataFrame) -> DataFrame:
@@ -271,7 +266,7 @@ def create_users(state: State, requests: DataFrame) -> Changed:
 
 
 def assess_updates(state: State, gated: DataFrame) -> DataFrame:
-    checked = _checked_edits(state, gated, hash_required=False).join(
+    checked = _checked_edits(state, gated).join(
         _known_ids(state.users).withColumn("_known", F.lit(True)), "target_id", "left")
     owners = (_email_owners(state.users).groupBy("_email_key")
               .agg(F.min("_owner_id").alias("_owner_min"), F.max("_owner_id").alias("_owner_max")))
@@ -362,7 +357,7 @@ def delete_users(state: State, requests: DataFrame) -> Changed:
 
 def assess_password_changes(state: State, gated: DataFrame) -> DataFrame:
     reason = (F.when(F.col("actor_id").isNull(), "unauthenticated")
-               .when(~F.col("body_ok") | F.col("new_password_hash").isNull(), "malformed"))
+               .when(F.col("malformed"), "malformed"))
     return gated.withColumn("_reason", reason).withColumn("_noop", F.lit(False))
 
 
@@ -405,7 +400,7 @@ def bootstrap_admins(state: State, requests: DataFrame) -> Changed:
 
 def assess_promotions(state: State, gated: DataFrame) -> DataFrame:
     reason = (F.when(F.col("code") != 200, _gate_reason())
-               .when(F.col("email").isNull(), "malformed"))
+               .when(F.col("malformed"), "malformed"))
     holders = (_email_owners(state.users).groupBy("_email_key")
                .agg(F.count(F.lit(1)).alias("_owners")))
     keyed = gated.withColumn("_reason", reason).withColumn("_email_key", fold_key(F.col("email")))

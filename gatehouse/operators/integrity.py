@@ -13,6 +13,7 @@ service's database collation; everything else matches exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -98,11 +99,13 @@ def resolve_role(roles: DataFrame, name: str) -> int | None:
 
 
 def assign_ids(rows: DataFrame, high_water: int, order_col: str = "seq",
-               id_col: str = "id", bucket_width: int = 1 << 16) -> DataFrame:
+               id_col: str = "id", bucket_width: int = 1 << 16,
+               ties: Sequence[str] = ()) -> DataFrame:
     """Give ``rows`` consecutive ids after ``high_water`` in ``order_col`` order.
 
     Ids are dense and reproducible: the same input always gets the same ids,
-    however it is partitioned.  The ``order_col`` values must be unique.
+    however it is partitioned.  The ``order_col`` values must be unique, or be so
+    together with the columns ``ties``, which order rows of one value.
 
     A running count done in two levels keeps every window small: rows are
     ranked inside buckets of ``bucket_width`` consecutive ``order_col`` values
@@ -124,7 +127,7 @@ def assign_ids(rows: DataFrame, high_water: int, order_col: str = "seq",
     offsets = (per_bucket.join(bounded_broadcast(group_offsets), "_group")
                .select("_bucket", (F.col("_group_offset") + F.coalesce(in_group, F.lit(0)))
                        .alias("_offset")))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col, *ties))
     # One offset row per bucket: small next to the rows, but not bounded in
     # advance, so the planner (and adaptive execution) choose the join.
     return (bucketed.withColumn("_rank", rank)

@@ -88,13 +88,15 @@ def test_create_users(spark):
         (4, "root@example.com", "create", None, {**body, "email": "ANA@example.com", "role_id": 2}),
         (5, "root@example.com", "create", None, {**body, "email": "gu@example.com", "role_id": 2}),
         (6, "ana@example.com", "create", None, {**body, "email": "hu@example.com", "role_id": 2}),
-        (7, "root@example.com", "create", None, {**body, "email": "iu@example.com", "role_id": "2"}),
+        (7, "root@example.com", "create", None, {**body, "email": "iu@example.com", "role_id": "two"}),
+        (8, "root@example.com", "create", None, {**body, "email": "jo@example.com", "role_id": "2"}),
     ])
     changed = accounts.create_users(state, reqs)
     assert outcomes(changed) == {1: ("rejected", "unknown_role"), 2: ("applied", None),
                                  3: ("applied", None), 4: ("rejected", "email_taken"),
                                  5: ("rejected", "email_taken_in_batch"),
-                                 6: ("rejected", "forbidden"), 7: ("rejected", "malformed")}
+                                 6: ("rejected", "forbidden"), 7: ("rejected", "malformed"),
+                                 8: ("applied", None)}
     users = users_by_id(changed.state)
     assert users[7]["email"] == "fi@example.com" and users[7]["status"] == "active"
     assert users[7]["must_change_password"] is True

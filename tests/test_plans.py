@@ -11,7 +11,7 @@ from tests.support import spark_rows, table_folder
 READ_ONLY = {name: fn for module in (access, dashboards, directory, requests, sessions)
              for name, fn in inspect.getmembers(module, inspect.isfunction)
              if fn.__module__ == module.__name__ and not name.startswith("_")
-             and name != "parse_request_bodies"}
+             and name not in ("parse_request_bodies", "parse_account_requests")}
 
 
 def physical_plan(df) -> str:
