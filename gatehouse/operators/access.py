@@ -91,7 +91,11 @@ def login_decisions(state: State, attempts: DataFrame,
              .withColumn("email_key", fold_key(F.col("username"))))
     # A kiosk account signs in all day: split it off the shuffle join.
     hot = hot_keys(attempts.select(fold_key(F.col("username"))))
-    joined = split_hot_join(tried, accounts, "email_key", "left", hot)
+    return sign_in_answers(split_hot_join(tried, accounts, "email_key", "left", hot), ttl_minutes)
+
+
+def sign_in_answers(joined: DataFrame, ttl_minutes: int) -> DataFrame:
+    """Sign-in outcomes of attempts that carry their account's ``email`` and ``status``."""
     known = F.col("email").isNotNull() & F.coalesce(F.col("password_ok"), F.lit(False))
     code = (F.when(~known, 401)
              .when(F.col("status").isNull() | (F.col("status") != "active"), 403)
@@ -130,9 +134,15 @@ def access_decisions(state: State, requests: DataFrame, email_col: str = "email"
     (see :func:`gatehouse.operators.sessions.hot_subjects`); their rows join
     a broadcast of their accounts instead of the shuffle."""
     caller = principals(state).select("email_key", "user_id", "role", "permission_keys")
-    wanted = fold_key(F.concat(F.lit(PERMISSION_PREFIX), F.lower(F.col(dashboard_col))))
     joined = split_hot_join(requests.withColumn("email_key", fold_key(F.col(email_col))),
                             caller, "email_key", "left", hot_emails or []).drop("email_key")
+    return dashboard_answers(joined, dashboard_col)
+
+
+def dashboard_answers(joined: DataFrame, dashboard_col: str) -> DataFrame:
+    """Dashboard decisions on requests that carry their caller's ``user_id``, ``role`` and
+    ``permission_keys``."""
+    wanted = fold_key(F.concat(F.lit(PERMISSION_PREFIX), F.lower(F.col(dashboard_col))))
     allowed = (F.col("role") == ADMIN_ROLE) | F.array_contains(F.col("permission_keys"), wanted)
     code = (F.when(F.col("user_id").isNull(), 401)
              .when(allowed, 200)
@@ -189,7 +199,12 @@ def landing_views(state: State, sessions: DataFrame, hot_emails: list | None = N
     caller = callers(state).select("email_key", "user_id", "role", "must_change_password")
     keyed = sessions.withColumn("email_key", F.when(F.col("verdict") == "ok",
                                                     fold_key(F.col("sub"))))
-    joined = split_hot_join(keyed, caller, "email_key", "left", hot_emails or [])
+    return landing_answers(split_hot_join(keyed, caller, "email_key", "left", hot_emails or []))
+
+
+def landing_answers(joined: DataFrame) -> DataFrame:
+    """Landing views of sessions that carry their caller's ``user_id``, ``role`` and
+    ``must_change_password``."""
     view = (F.when(F.col("user_id").isNull(), "login")
              .when(F.coalesce(F.col("must_change_password"), F.lit(False)), "force-reset")
              .otherwise("user-dashboard"))

@@ -15,7 +15,7 @@ splitting skewed partitions at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is broadcast to every executor.
@@ -81,8 +81,9 @@ SALTS = 64
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str,
-                   hot: list) -> DataFrame:
-    """``left.join(right, key, how)`` with hot and missing keys spread out.
+                   hot: list, within: Column | None = None) -> DataFrame:
+    """``left.join(right, key, how)`` with hot and missing keys spread out; rows
+    match only where ``within`` holds, if given.
 
     Rows of ``left`` with a ``hot`` key are dealt into ``SALTS`` parts, each of
     which meets a copy of that key's rows of ``right``.  Rows without a key match
@@ -92,4 +93,9 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str,
     part = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
     dealt = left.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, part).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    return dealt.join(right.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
+    copied = right.withColumn("_salt", F.explode(copies))
+    if within is None:
+        return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    copied = copied.withColumnsRenamed({key: "_right_key", "_salt": "_right_salt"})
+    same = (F.col(key) == F.col("_right_key")) & (F.col("_salt") == F.col("_right_salt"))
+    return dealt.join(copied, same & within, how).drop("_salt", "_right_key", "_right_salt")

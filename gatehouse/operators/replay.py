@@ -50,7 +50,7 @@ _NUMBERED_TOGETHER = 1 << 30
 
 class Replayed(NamedTuple):
     """``state`` after all requests; ``outcomes`` with ``stream``, ``seq``, ``action``, ``outcome``
-    and ``reason`` per request; ``versions`` of the accounts that changed."""
+    and ``reason`` per request; ``versions`` of every account that a request asked about."""
 
     state: State
     outcomes: DataFrame
@@ -206,11 +206,19 @@ def _changes(arrivals: DataFrame, judged: DataFrame) -> DataFrame:
                 (action == "approve").alias("approved"), (action == "delete").alias("gone")))
 
 
+def with_permissions(users: DataFrame, grants: DataFrame) -> DataFrame:
+    """``users`` with the ids of their granted permissions as ``permission_ids``, each once."""
+    held = (grants.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+            .groupBy(F.col("user_id").alias("id")).agg(F.collect_set("permission_id").alias("permission_ids")))
+    return (users.join(held, "id", "left")
+            .withColumn("permission_ids", F.coalesce("permission_ids", F.array().cast("array<int>"))))
+
+
 def _involved(state: State, asked: DataFrame) -> DataFrame:
     """The stored accounts that the requests ask about."""
     named = (state.users.select("id", F.explode(_names(F.col("id"), fold_key(F.col("email")))).alias("name"))
              .join(asked.select("name").distinct(), "name", "left_semi").select("id").distinct())
-    return state.users.join(named, "id", "left_semi")
+    return with_permissions(state.users.join(named, "id", "left_semi"), state.grants)
 
 
 def replay_requests(state: State, registrations: DataFrame, requests: DataFrame) -> Replayed:
@@ -227,7 +235,7 @@ def replay_requests(state: State, registrations: DataFrame, requests: DataFrame)
     asked = materialize(_lookups(arrivals))
     hot = hot_keys(asked.select("name"))
     approval = resolve_role(state.permissions, APPROVED_PERMISSION)
-    stored = materialize(_involved(state, asked).withColumn("permission_ids", F.lit(None).cast("array<int>")))
+    stored = materialize(_involved(state, asked))
 
     def digest(judged: DataFrame) -> tuple:
         return tuple(judged.agg(F.sum(F.xxhash64("request", "outcome", "reason", "affects").cast("decimal(38,0)"))).first())

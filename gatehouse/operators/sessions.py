@@ -101,7 +101,8 @@ def expired_token_use(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 
     One row per token: its ``exp``, how many requests presented it late and
     the largest lateness in seconds.  Only tokens whose claims are a JSON
-    object with a usable ``exp`` take part.
+    object with a usable ``exp`` take part.  An ``exp`` or lateness beyond the
+    range of a bigint is NULL.
     """
     signed = (tokens.where(F.col("signature_ok"))
               .select("token", "claims", json_object(F.col("claims")).alias("_obj"))
@@ -112,9 +113,9 @@ def expired_token_use(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     return (split_hot_join(presented, signed, "token", "inner", hot_tokens(requests))
             .where(late_s > 0)
             .groupBy("token")
-            .agg(F.first("exp").cast("bigint").alias("exp"),
+            .agg(F.first("exp").try_cast("bigint").alias("exp"),
                  F.count(F.lit(1)).alias("requests"),
-                 F.max(late_s).cast("bigint").alias("max_late_s")))
+                 F.max(late_s).try_cast("bigint").alias("max_late_s")))
 
 
 def top_request_tokens(requests: DataFrame, n: int = 20) -> DataFrame:

@@ -1,7 +1,8 @@
 """Account-change jobs over the sign-up and account request tables.
 
-Each batch is assessed against the stored state before it, one request kind at
-a time, as the account jobs define (see :mod:`gatehouse.operators.accounts`).
+The outcome reports judge every request against the stored state, one request kind at
+a time (see :mod:`gatehouse.operators.accounts`); applying a batch follows the order of
+arrival (see :mod:`gatehouse.operators.replay`).
 """
 
 from __future__ import annotations
@@ -13,20 +14,13 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import allow_duplicate_json_keys, materialize, work_dir
 from gatehouse.operators import accounts
+from gatehouse.operators.applied import APPLIED, not_applied, with_applied
+from gatehouse.operators.replay import replay_requests
 from gatehouse.schemas import GRANTS, USERS
-from gatehouse.sources.bodies import parse_account_requests, parse_registrations
+from gatehouse.sources.bodies import parse_registrations
 from gatehouse.sources.snapshots import committed_versions, write_snapshot
 from gatehouse.sources.tables import read_state, read_table, table_identity
 
-# Request kinds of the account request table and the job applying each.
-CHANGES = {
-    "approve": accounts.approve_users,
-    "create": accounts.create_users,
-    "update": accounts.update_users,
-    "delete": accounts.delete_users,
-    "change_password": accounts.change_passwords,
-    "promote": accounts.promote_users,
-}
 # Request kinds and the assessor deciding each against the stored state.
 ASSESSORS = {
     "approve": accounts.assess_approvals,
@@ -36,12 +30,8 @@ ASSESSORS = {
     "change_password": accounts.assess_password_changes,
     "promote": accounts.assess_promotions,
 }
-# Order in which a full batch is applied, each kind on the previous result.
-APPLY_ORDER = ("create", "approve", "update", "change_password", "promote", "delete")
-# How far the requests have been applied, stored beside the accounts.
+# What later runs go on from, stored beside the accounts.
 MARKS = "name string, value long"
-# Mark of a stream of which nothing has been applied: below every ``seq``.
-NOTHING_APPLIED = -(1 << 63)
 
 
 def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +66,7 @@ def account_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
     """Apply the sign-ups and account requests that have arrived since the last
-    run, and return the accounts as they are then.
+    run, in their order of arrival, and return the accounts as they are then.
 
     The first run starts from the stored tables, later ones from the version the
     last one committed.  Other account tables are the start of another history."""
@@ -84,42 +74,31 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
     return apply_requests_into(spark, base, root)
 
 
-def _arrived(requests: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """The requests with a ``seq`` above ``after``, and the largest ``seq``."""
-    newest = requests.agg(F.max("seq")).first()[0]
-    last = after if newest is None else max(after, newest)
-    return requests.where((F.col("seq") > after) & (F.col("seq") <= last)), last
-
-
 def apply_requests_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     """:func:`apply_account_requests` with its versions under ``root``.
 
-    Sign-ups come first, then each request kind in ``APPLY_ORDER``, each on the
-    result of the one before.  Accounts and grants are written once, at the end,
-    in one version with the marks a later run goes on from: the last ``seq``
-    applied of either stream and the last account id given out."""
+    Requests take effect one after the other, in the order in which they arrived.  One that
+    turns up late, after later ones have been applied, is applied by the run that finds it.
+    Accounts and grants are written as one version, with this run's outcome per request, the set
+    of requests applied so far and the last account id set aside."""
     allow_duplicate_json_keys(spark)
     state = read_state(spark, base)
-    marks = {"registrations": NOTHING_APPLIED, "account_requests": NOTHING_APPLIED, "last_user_id": 0}
+    applied = spark.createDataFrame([], APPLIED)
     committed = committed_versions(spark, root)
     if committed:
-        users, grants, stored = (spark.read.schema(schema).parquet(committed[name][1]) for name, schema in (
-            ("portal_users", USERS), ("user_permissions", GRANTS), ("marks", MARKS)))
-        marks = {row["name"]: row["value"] for row in stored.collect()}
-        state = state.replace(users=users, grants=grants, last_user_id=marks["last_user_id"])
-
-    signups, last_signup = _arrived(read_table(spark, base, "registrations"), marks["registrations"])
-    requests, last_request = _arrived(read_table(spark, base, "account_requests"), marks["account_requests"])
-    if committed and (last_signup, last_request) == (marks["registrations"], marks["account_requests"]):
+        users, grants, applied, marks = (spark.read.schema(schema).parquet(committed[name][1]) for name, schema in (
+            ("portal_users", USERS), ("user_permissions", GRANTS), ("applied_requests", APPLIED), ("marks", MARKS)))
+        state = state.replace(users=users, grants=grants, last_user_id=marks.where("name = 'last_user_id'").first()["value"])
+
+    signups = not_applied(read_table(spark, base, "registrations"), applied, 0)
+    requests = not_applied(read_table(spark, base, "account_requests"), applied, 1)
+    if committed and signups.isEmpty() and requests.isEmpty():
         return state.users
 
-    state = accounts.register_users(state, signups).state
-    parsed = materialize(parse_account_requests(requests))
-    for action in APPLY_ORDER:
-        state = CHANGES[action](state, parsed.where(F.col("action") == action)).state
-    marks = {"registrations": last_signup, "account_requests": last_request,
-             "last_user_id": accounts.last_user_id(state)}
+    replayed = replay_requests(state, signups, requests)
     written = write_snapshot(spark, root, {
-        "portal_users": state.users, "user_permissions": state.grants,
-        "marks": spark.createDataFrame(list(marks.items()), MARKS)})
+        "portal_users": replayed.state.users, "user_permissions": replayed.state.grants,
+        "request_outcomes": replayed.outcomes,
+        "applied_requests": with_applied(applied, replayed.outcomes),
+        "marks": spark.createDataFrame([("last_user_id", replayed.state.last_user_id)], MARKS)})
     return written.read(spark, "portal_users")

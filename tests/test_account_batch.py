@@ -1,6 +1,8 @@
 """Whole batches of account requests against stored tables, run after run."""
 
+from gatehouse.operators.applied import APPLIED, not_applied, with_applied
 from gatehouse.plans import accounts
+from gatehouse.sources.snapshots import read_snapshot
 from tests.edge_state import account_requests, edge_state, registrations
 
 # Made-up sign-up and edit bodies.
@@ -74,3 +76,36 @@ def test_outcomes_of_all_kinds(spark, tmp_path):
         (5, "update", "rejected", "email_taken"), (6, "delete", "rejected", "unauthenticated"),
         (7, "delete", "rejected", "self_delete"), (8, "change_password", "rejected", "unauthenticated"),
         (9, "change_password", "applied", None), (10, "promote", "noop", None)]
+
+
+def test_late_requests_are_applied_once(spark, tmp_path):
+    base, root = str(tmp_path / "tables"), str(tmp_path / "versions")
+    store_state(spark, base)
+
+    def run(*requests, signups=()):
+        store(base, registrations=registrations(spark, signups), account_requests=account_requests(spark, requests))
+        users = accounts.apply_requests_into(spark, base, root)
+        outcomes = read_snapshot(spark, root, "request_outcomes").select("seq", "outcome").collect()
+        return {r.id: r for r in users.collect()}, dict(map(tuple, outcomes))
+
+    run((40_000, ROOT, "update", 3, {**FI, "role_id": 2, "permissions": []}), signups=[(50_000, GU)])
+    # Three requests from before turn up, one of them for the email that is taken by now.
+    users, outcomes = run((7, ROOT, "approve", 7, None), (39_999, ROOT, "delete", 4, None), signups=[(3, FI)])
+    assert outcomes == {7: "applied", 39_999: "applied", 3: "rejected"}
+    assert users[7].email == GU["email"] and users[7].status == "active" and 4 not in users
+    # Nothing is applied again: only the new request counts.
+    users, outcomes = run((8, ROOT, "change_password", None, {"new_password_hash": "h:new"}))
+    assert outcomes == {8: "applied"} and users[1].password_hash == "h:new"
+    assert users[3].password_hash == FI["password_hash"]
+
+
+def test_applied_requests_are_told_from_gaps(spark):
+    seqs = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, 10**12]
+    table = spark.createDataFrame([(0, seq) for seq in seqs], "stream int, seq long")
+    applied = with_applied(spark.createDataFrame([], APPLIED), table.where("seq % 2 = 0"))
+    applied = with_applied(applied, table.where("seq > 32000"))
+    around = spark.createDataFrame([(seq + d,) for seq in seqs for d in (-1, 0, 1) if seq + d >= 0], "seq long").distinct()
+    done = {seq for seq in seqs if seq % 2 == 0 or seq > 32_000}
+    assert ({r.seq for r in not_applied(around, applied, 0).collect()}
+            == {r.seq for r in around.collect()} - done)
+    assert not_applied(around, applied, 1).count() == around.count()
