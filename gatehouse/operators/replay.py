@@ -50,11 +50,13 @@ _NUMBERED_TOGETHER = 1 << 30
 
 class Replayed(NamedTuple):
     """``state`` after all requests; ``outcomes`` with ``stream``, ``seq``, ``action``, ``outcome``
-    and ``reason`` per request; ``versions`` of every account that a request asked about."""
+    and ``reason`` per request; ``versions`` of every account that a request asked about; the
+    last version of those that were ``changed``."""
 
     state: State
     outcomes: DataFrame
     versions: DataFrame
+    changed: DataFrame
 
 
 def _arrivals(state: State, registrations: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
@@ -221,6 +223,21 @@ def _involved(state: State, asked: DataFrame) -> DataFrame:
     return with_permissions(state.users.join(named, "id", "left_semi"), state.grants)
 
 
+def revised_users(users: DataFrame, changed: DataFrame) -> DataFrame:
+    """``users`` with the ``changed`` accounts as they are now, without those that are gone."""
+    return (users.join(changed.select("id"), "id", "left_anti").select(*USERS.fieldNames())
+            .unionByName(changed.where(~F.col("gone")).select(*USERS.fieldNames())))
+
+
+def revised_grants(grants: DataFrame, changed: DataFrame) -> DataFrame:
+    """``grants`` with those of the ``changed`` accounts as they are now.  Stored rows stay as they
+    are unless an edit or removal replaced them."""
+    replaced = changed.where("grants_replaced").select(F.col("id").alias("user_id"))
+    held = changed.where(~F.col("gone")).select(F.col("id").alias("user_id"),
+                                                F.explode("permission_ids").alias("permission_id"))
+    return insert_grants(grants.join(replaced, "user_id", "left_anti").select("user_id", "permission_id"), held)
+
+
 def replay_requests(state: State, registrations: DataFrame, requests: DataFrame) -> Replayed:
     """Apply sign-ups and account requests one after the other, by time of arrival.
 
@@ -250,15 +267,10 @@ def replay_requests(state: State, registrations: DataFrame, requests: DataFrame)
         judged = materialize(_judge(arrivals, asked, versions(judged), state.roles, hot))
         before, now = now, digest(judged)
 
-    changed = materialize(versions(judged))
-    last = changed.where(F.col("until").isNull() & F.col("since").isNotNull())
-    left = last.where(~F.col("gone"))
-    users = (state.users.join(last.select("id"), "id", "left_anti").select(*USERS.fieldNames())
-             .unionByName(left.select(*USERS.fieldNames())))
-    kept = state.grants.join(last.where("grants_replaced").select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    grants = insert_grants(kept.select("user_id", "permission_id"), left.select(
-        F.col("id").alias("user_id"), F.explode("permission_ids").alias("permission_id")))
+    every = materialize(versions(judged))
+    changed = every.where(F.col("until").isNull() & F.col("since").isNotNull())
     newest = arrivals.agg(F.max("new_id")).first()[0]
     outcomes = arrivals.join(judged, "request").select("at.stream", "at.seq", "action", "outcome", "reason")
-    return Replayed(state.replace(users=users, grants=grants, last_user_id=max(last_id, newest or 0), revision=None),
-                    outcomes, changed)
+    after = state.replace(users=revised_users(state.users, changed), grants=revised_grants(state.grants, changed),
+                          last_user_id=max(last_id, newest or 0), revision=None)
+    return Replayed(after, outcomes, every, changed)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from gatehouse.config import allow_duplicate_json_keys, materialize, work_dir
 from gatehouse.operators import accounts
 from gatehouse.operators.applied import APPLIED, not_applied, with_applied
-from gatehouse.operators.replay import replay_requests
+from gatehouse.operators.replay import replay_requests, revised_grants, revised_users
 from gatehouse.schemas import GRANTS, USERS
 from gatehouse.sources.bodies import parse_registrations
-from gatehouse.sources.snapshots import committed_versions, write_snapshot
+from gatehouse.sources.snapshots import Revised, Snapshot, VersionTaken, newest_version, write_snapshot
 from gatehouse.sources.tables import read_state, read_table, table_identity
 
 # Request kinds and the assessor deciding each against the stored state.
@@ -82,23 +82,35 @@ def apply_requests_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     Accounts and grants are written as one version, with this run's outcome per request, the set
     of requests applied so far and the last account id set aside."""
     allow_duplicate_json_keys(spark)
+    while True:
+        before = newest_version(spark, root)
+        try:
+            return _apply_after(spark, base, root, before).read(spark, "portal_users", USERS)
+        except VersionTaken:  # another run has applied requests meanwhile: go on from its version
+            continue
+
+
+def _apply_after(spark: SparkSession, base: str, root: str, before: Snapshot) -> Snapshot:
+    """The version after ``before``, or ``before`` itself if no request has arrived since."""
     state = read_state(spark, base)
     applied = spark.createDataFrame([], APPLIED)
-    committed = committed_versions(spark, root)
-    if committed:
-        users, grants, applied, marks = (spark.read.schema(schema).parquet(committed[name][1]) for name, schema in (
-            ("portal_users", USERS), ("user_permissions", GRANTS), ("applied_requests", APPLIED), ("marks", MARKS)))
-        state = state.replace(users=users, grants=grants, last_user_id=marks.where("name = 'last_user_id'").first()["value"])
-
+    if before.version:
+        marks = before.read(spark, "marks", MARKS)
+        applied = before.read(spark, "applied_requests", APPLIED)
+        state = state.replace(users=before.read(spark, "portal_users", USERS),
+                              grants=before.read(spark, "user_permissions", GRANTS),
+                              last_user_id=marks.where("name = 'last_user_id'").first()["value"])
     signups = not_applied(read_table(spark, base, "registrations"), applied, 0)
     requests = not_applied(read_table(spark, base, "account_requests"), applied, 1)
-    if committed and signups.isEmpty() and requests.isEmpty():
-        return state.users
+    if before.version and signups.isEmpty() and requests.isEmpty():
+        return before
 
     replayed = replay_requests(state, signups, requests)
-    written = write_snapshot(spark, root, {
-        "portal_users": replayed.state.users, "user_permissions": replayed.state.grants,
+    changed = replayed.changed
+    return write_snapshot(spark, root, {
+        "portal_users": Revised("id", changed.select("id"), state.users, lambda users: revised_users(users, changed)),
+        "user_permissions": Revised("user_id", changed.select("id"), state.grants,
+                                    lambda grants: revised_grants(grants, changed)),
         "request_outcomes": replayed.outcomes,
         "applied_requests": with_applied(applied, replayed.outcomes),
-        "marks": spark.createDataFrame([("last_user_id", replayed.state.last_user_id)], MARKS)})
-    return written.read(spark, "portal_users")
+        "marks": spark.createDataFrame([("last_user_id", replayed.state.last_user_id)], MARKS)}, before)

@@ -2,7 +2,7 @@
 
 from gatehouse.operators.applied import APPLIED, not_applied, with_applied
 from gatehouse.plans import accounts
-from gatehouse.sources.snapshots import read_snapshot
+from gatehouse.sources.snapshots import newest_version, read_snapshot
 from tests.edge_state import account_requests, edge_state, registrations
 
 # Made-up sign-up and edit bodies.
@@ -40,12 +40,12 @@ def test_each_run_goes_on_from_the_last(spark, tmp_path):
     assert (fi["email"], fi["status"], fi["role_id"], fi["must_change_password"]) == (
         "fi@example.com", "active", 1, True)
     assert sorted(emails(first)) == [1, 3, 4, 5, 6, 7]
-    grants = spark.read.parquet(f"{root}/v00000001/user_permissions")
+    grants = read_snapshot(spark, root, "user_permissions")
     assert sorted(map(tuple, grants.collect())) == [(3, 1), (5, 2), (6, 1), (7, 1)]
 
     # Nothing new has arrived: nothing changes, and no version is written.
     assert emails(accounts.apply_requests_into(spark, base, root)) == emails(first)
-    assert not (tmp_path / "versions" / "v00000002").exists()
+    assert newest_version(spark, root).version == 1
 
     # The new administrator acts; account 8 was deleted, so its id stays unused.
     store(base, registrations=registrations(spark, [(1, GU)]), account_requests=account_requests(
@@ -109,3 +109,23 @@ def test_applied_requests_are_told_from_gaps(spark):
     assert ({r.seq for r in not_applied(around, applied, 0).collect()}
             == {r.seq for r in around.collect()} - done)
     assert not_applied(around, applied, 1).count() == around.count()
+
+
+def test_two_runs_at_once_apply_every_request_once(spark, tmp_path, monkeypatch):
+    base, root = str(tmp_path / "tables"), str(tmp_path / "versions")
+    store_state(spark, base)
+    store(base, registrations=registrations(spark, [(0, FI)]), account_requests=account_requests(spark, [
+        (1, ROOT, "create", None, {**GU, "role_id": 2, "permissions": []})]))
+    replay, runs = accounts.replay_requests, []
+
+    def overtaken(*args):
+        replayed = replay(*args)
+        runs.append(args)
+        if len(runs) == 1:  # the other run starts later and publishes first
+            accounts.apply_requests_into(spark, base, root)
+        return replayed
+
+    monkeypatch.setattr(accounts, "replay_requests", overtaken)
+    users = emails(accounts.apply_requests_into(spark, base, root))
+    assert newest_version(spark, root).version == 1 and len(runs) == 2
+    assert {i: email for i, email in users.items() if i > 6} == {7: FI["email"], 8: GU["email"]}

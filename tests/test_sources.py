@@ -4,14 +4,15 @@ import os
 import tempfile
 from pathlib import Path
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.schemas import HTTP_REQUESTS, LOGIN_ATTEMPTS, REGISTRATIONS
+from gatehouse.sources import snapshots
 from gatehouse.sources.bodies import parse_registrations
 from gatehouse.sources.dashboard_files import list_dashboard_folders
 from gatehouse.sources.request_logs import ingest_request_logs
-from gatehouse.sources.snapshots import (committed_versions, export_json, read_snapshot,
+from gatehouse.sources.snapshots import (Revised, VersionTaken, export_json, newest_version, read_snapshot,
                                          write_snapshot)
 
 
@@ -25,8 +26,7 @@ def test_snapshots_publish_tables_together(spark):
     b = spark.createDataFrame([(2, "y")], "id int, name string")
     assert write_snapshot(spark, root, {"access_roles": a, "permissions": b}).version == 1
     assert write_snapshot(spark, root, {"access_roles": b}).version == 2
-    versions = committed_versions(spark, root)
-    assert versions["access_roles"][0] == 2 and versions["permissions"][0] == 1
+    assert newest_version(spark, root).version == 2
     assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "y")]
     assert [tuple(r) for r in read_snapshot(spark, root, "permissions").collect()] == [(2, "y")]
 
@@ -92,17 +92,53 @@ def test_parse_registrations_keeps_raw_rejects(spark):
     assert rejects == {i: bodies[i] for i in (1, 2, 3, 4)}
 
 
-def test_uncommitted_version_stays_invisible_and_is_overwritten(spark):
+def users_of(spark, root):
+    return {r.id: r.name for r in read_snapshot(spark, root, "users").collect()}
+
+
+def renamed(table, ids, name):
+    """A change that gives the rows of ``ids`` a new name."""
+    return Revised("id", table.where(F.col("id").isin(ids)).select("id"), table, lambda stored: stored.withColumn(
+        "name", F.when(F.col("id").isin(ids), name).otherwise(F.col("name"))))
+
+
+def test_unpublished_files_stay_invisible(spark, monkeypatch):
     root = scratch()
-    a = spark.createDataFrame([(1, "x")], "id int, name string")
+    a, b = (spark.createDataFrame([(i, "x")], "id int, name string") for i in (1, 2))
     write_snapshot(spark, root, {"access_roles": a})
-    # A writer that died after writing its tables but before committing.
-    spark.createDataFrame([(9, "lost")], "id int, name string").write.parquet(
-        f"{root}/v00000002/access_roles")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        # A writer that dies after writing its tables but before publishing them.
+        patched.setattr(snapshots, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError()))
+        write_snapshot(spark, root, {"access_roles": b})
     assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(1, "x")]
-    b = spark.createDataFrame([(2, "y")], "id int, name string")
     assert write_snapshot(spark, root, {"access_roles": b}).version == 2
-    assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "y")]
+    assert [tuple(r) for r in read_snapshot(spark, root, "access_roles").collect()] == [(2, "x")]
+
+
+def test_of_two_writers_one_gets_the_version(spark):
+    root = scratch()
+    table = spark.range(50).select("id", F.lit("old").alias("name"))
+    start = write_snapshot(spark, root, {"users": renamed(table, [], "")})
+    write_snapshot(spark, root, {"users": renamed(table, [3], "first")}, start)
+    with pytest.raises(VersionTaken):
+        write_snapshot(spark, root, {"users": renamed(table, [4], "second")}, start)
+    assert users_of(spark, root) == {i: "first" if i == 3 else "old" for i in range(50)}
+    write_snapshot(spark, root, {"users": renamed(table, [4], "second")})
+    assert users_of(spark, root) == {i: {3: "first", 4: "second"}.get(i, "old") for i in range(50)}
+
+
+def test_a_small_change_writes_one_bucket(spark):
+    root = scratch()
+    table = spark.range(500).select("id", F.lit("old").alias("name"))
+    first = write_snapshot(spark, root, {"users": renamed(table, [], "")})
+    second = write_snapshot(spark, root, {"users": renamed(table, [7], "new")})
+    before, after = (version.tables["users"]["files"] for version in (first, second))
+    assert len(before) == snapshots.BUCKETS and sum(before[n] != after[n] for n in before) == 1
+    assert users_of(spark, root) == {i: "new" if i == 7 else "old" for i in range(500)}
+    # The version before can still be read, and a table can lose all its rows.
+    assert first.read(spark, "users").where("name = 'new'").isEmpty()
+    none = Revised("id", table.select("id"), table, lambda stored: stored.where("false"))
+    assert write_snapshot(spark, root, {"users": none}).read(spark, "users").count() == 0
 
 
 def test_ingestion_follows_a_log_that_shrinks(spark, tmp_path):
