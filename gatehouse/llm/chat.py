@@ -26,9 +26,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 TARGET_ROLE = "assistant"
 SYSTEM_ROLE = "system"
 
-#: Tokens that the marks around a turn take.
-TURN_TOKENS = 6
-
 
 def escape(text: str) -> str:
     """``text`` without control strings: each ``<|`` gets a backslash inside."""
@@ -83,16 +80,20 @@ def _format(windows: pa.Array) -> pa.Array:
 
 
 def _turn_tokens(vocabulary: bytes):
+    """Tokens of a turn as it stands in a window, marks included.
+
+    A window's text is split between turns in any case, so its turns' tokens add up to its own."""
     @F.arrow_udf(T.LongType())
-    def tokens(text: pa.Array) -> pa.Array:
-        return pa.array(np.array([len(token_ids(value.as_py(), vocabulary)) for value in text], np.int64)
-                        + TURN_TOKENS)
+    def tokens(role: pa.Array, text: pa.Array) -> pa.Array:
+        return pa.array([len(token_ids(format_window([(who.as_py(), said.as_py(), True)])[0], vocabulary))
+                         for who, said in zip(role, text)], pa.int64())
 
     return tokens
 
 
 def _with_prefix(turns: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Add each turn's ``tokens``, those of the turns ``before`` it, and ``nth``.
+    """Add each turn's ``tokens``, those of the turns ``before`` it, ``nth``, and the tokens of
+    the conversation's opening ``system`` turn, 0 if it has none.
 
     Turns are spread by conversation and order, so a long conversation spans several
     partitions; sums are taken within each, then carried over from one to the next.
@@ -100,29 +101,33 @@ def _with_prefix(turns: DataFrame, vocabulary: bytes) -> DataFrame:
     spread = materialize(
         turns.repartitionByRange(F.col("conv"), F.col("turn"), F.col("role"), F.col("text"), F.col("row"))
         .withColumn("part", F.spark_partition_id())
-        .withColumn("tokens", _turn_tokens(vocabulary)("text")))
+        .withColumn("tokens", _turn_tokens(vocabulary)("role", "text")))
     within = (Window.partitionBy("part", "conv").orderBy("turn", "role", "text", "row")
               .rowsBetween(Window.unboundedPreceding, -1))
-    earlier = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = spread.groupBy("part", "conv").agg(F.sum("tokens").alias("s"), F.count("*").alias("n")).select(
+    by_part = Window.partitionBy("conv").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    summed = (spread.withColumn("own_s", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+              .withColumn("own_n", F.count("*").over(within)))
+    carried = summed.groupBy("part", "conv").agg(
+        F.sum("tokens").alias("s"), F.count("*").alias("n"),
+        F.max(F.when((F.col("own_n") == 0) & (F.col("role") == SYSTEM_ROLE), F.col("tokens"))).alias("system")).select(
         "part", "conv", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"))
-    return (spread.withColumn("own_s", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-            .withColumn("own_n", F.count("*").over(within))
-            .join(carried, ["part", "conv"])
-            .select("conv", "role", "text", "tokens", (F.col("s") + F.col("own_s")).alias("before"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"),
+        F.coalesce(F.first("system").over(by_part), F.lit(0)).alias("system"))
+    return (summed.join(carried, ["part", "conv"])
+            .select("conv", "role", "text", "tokens", "system", (F.col("s") + F.col("own_s")).alias("before"),
                     (F.col("n") + F.col("own_n")).alias("nth")))
 
 
-def _window_of(before: Column, tokens: Column, budget: int) -> Column:
+def _window_of(before: Column, tokens: Column, room: Column) -> Column:
     """Number of the window that a turn is new in.
 
-    Turns that lie within one stretch of ``budget`` tokens share a window; a turn that
-    crosses into the next stretch has its own.  So no window exceeds the budget unless
-    a single turn does.
+    Turns that lie within one stretch of ``room`` tokens share a window; a turn that
+    crosses into the next stretch has its own.  So no window's new turns exceed the room
+    unless a single turn does.
     """
-    stretch = F.floor(before / budget)
-    return 2 * stretch + (F.floor((before + tokens - 1) / budget) > stretch).cast("long")
+    stretch = F.floor(before / room)
+    return 2 * stretch + (F.floor((before + tokens - 1) / room) > stretch).cast("long")
 
 
 def training_windows(turns: DataFrame, tokenizer_dir: str, budget: int = 2048, history: int = 512,
@@ -130,9 +135,10 @@ def training_windows(turns: DataFrame, tokenizer_dir: str, budget: int = 2048, h
                      role_column: str = "role", text_column: str = "text") -> DataFrame:
     """Formatted windows of all conversations.
 
-    ``budget`` bounds the tokens of a window's new turns, ``history`` those of the
-    earlier turns repeated before them; the system turn comes on top.  Returns per
-    window the conversation, the ``window`` number (growing, with gaps), the ``text``, its
+    ``budget`` bounds the tokens of a whole window, marks included: the system turn, up to
+    ``history`` tokens of earlier turns repeated, and the new turns.  Only a window with a single
+    new turn that doesn't fit beside the system turn is longer.  A system turn that takes
+    more than half of what history leaves isn't repeated.  Returns per window the conversation, the ``window`` number (growing, with gaps), the ``text``, its
     ``loss`` spans (code points, end exclusive) and how many ``repeated`` turns come first.
 
     A missing text or role is empty, a missing turn number comes first; turns of equal
@@ -145,21 +151,26 @@ def training_windows(turns: DataFrame, tokenizer_dir: str, budget: int = 2048, h
         F.coalesce(F.col(role_column).cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
         F.monotonically_increasing_id().alias("row"))
-    placed = materialize(_with_prefix(rows, read_vocabulary(tokenizer_dir)).withColumn(
-        "window", _window_of(F.col("before"), F.col("tokens"), budget)))
+    kept_system = F.when(F.col("system") <= (budget - history) // 2, F.col("system")).otherwise(0)
+    placed = materialize(
+        _with_prefix(rows, read_vocabulary(tokenizer_dir)).withColumn("system", kept_system)
+        .withColumn("window", _window_of(F.col("before"), F.col("tokens"), budget - history - F.col("system"))))
 
     def member(repeated: bool) -> Column:
         return F.struct("nth", "role", "text", F.lit(repeated).alias("repeated")).alias("member")
 
-    starts = (placed.groupBy("conv", "window").agg(F.min("before").alias("start"))
+    # What the new turns and the system turn leave is for history.
+    starts = (placed.groupBy("conv", "window").agg(
+        F.min("before").alias("start"), F.first("system").alias("system"),
+        F.least(F.lit(history), budget - F.first("system") - F.sum("tokens")).alias("spare"))
               .withColumn("stretch", F.floor(F.col("start") / budget)))
     # A turn is history for windows that start after it, within reach of its own start.
     reach = F.sequence(F.floor(F.col("before") / budget), F.floor((F.col("before") + history) / budget))
     past = (placed.withColumnRenamed("window", "own").where(F.col("tokens") <= history)
-            .withColumn("stretch", F.explode(reach)).join(starts, ["conv", "stretch"])
-            .where((F.col("window") > F.col("own")) & (F.col("start") - F.col("before") <= history)))
+            .withColumn("stretch", F.explode(reach)).drop("system").join(starts, ["conv", "stretch"])
+            .where((F.col("window") > F.col("own")) & (F.col("start") - F.col("before") <= F.col("spare"))))
     opening = placed.where((F.col("nth") == 0) & (F.col("role") == SYSTEM_ROLE)).select("conv", member(True))
-    later = starts.where(F.col("start") > 0).select("conv", "window")
+    later = starts.where((F.col("start") > 0) & (F.col("system") > 0)).select("conv", "window")
     system = later.join(opening, "conv")
     members = (placed.select("conv", "window", member(False))
                .unionByName(past.where((F.col("nth") > 0) | (F.col("role") != SYSTEM_ROLE))
