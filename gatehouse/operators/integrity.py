@@ -172,7 +172,7 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
     Rules: primary keys unique and present, names and emails unique (accents
     and case ignored), required columns present, column lengths, the account
     status domain, and foreign keys of users and grants (a NULL role is legal).
-    ``key`` is the offending row's key as text.
+    ``key`` is the offending row's key as text; a grant's is ``user:permission``.
     """
     def named(rule: str, key: F.Column) -> F.Column:
         return F.struct(F.lit(rule).alias("rule"), key.cast("string").alias("key"))
@@ -211,7 +211,8 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
         ]
     limits = {"full_name": MAX_NAME_CHARS, "email": MAX_EMAIL_CHARS, "password_hash": MAX_HASH_CHARS}
     status = F.col("status")
-    pair_key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("permission_id").cast("string"))
+    user, permission = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("user_id", "permission_id"))
+    pair_key = F.concat(user, F.lit(":"), permission)
     checks += [
         repeated(users, "portal_users", {"primary_key": row_id, "unique_email": email_key("email")}),
         broken(users, "portal_users", {
@@ -221,7 +222,8 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
                for column, limit in limits.items()},
             "status_domain": (status.isNull() | ~status.isin(*USER_STATUSES), row_id)}),
         dangling(users, "portal_users", "role_foreign_key", "role_id", bounded_broadcast(roles), row_id),
-        repeated(grants, "user_permissions", {"primary_key": pair_key}),
+        repeated(grants, "user_permissions", {"primary_key": F.when(
+            F.col("user_id").isNotNull() & F.col("permission_id").isNotNull(), pair_key)}),
         broken(grants, "user_permissions", {
             "key_required": (F.col("user_id").isNull() | F.col("permission_id").isNull(), pair_key)}),
         dangling(grants, "user_permissions", "user_foreign_key", "user_id", users, pair_key),
@@ -231,6 +233,35 @@ def check_constraints(roles: DataFrame, permissions: DataFrame, users: DataFrame
     return reduce(DataFrame.unionByName, checks)
 
 
+def recheck_constraints(report: DataFrame, roles: DataFrame, permissions: DataFrame, users: DataFrame,
+                        grants: DataFrame, changed_users: DataFrame, changed_grants: DataFrame) -> DataFrame:
+    """The ``report`` of :func:`check_constraints` brought up to date after a change.
+
+    ``users`` and ``grants`` are the tables as they are now, ``changed_users`` and ``changed_grants``
+    the rows that the change removed or added (an edited row is both).  Rules are checked again for
+    the accounts and emails in these rows only.  Roles and permissions must not have changed, and
+    changed rows must have ids."""
+    ids = (changed_users.select("id").unionByName(changed_grants.select(F.col("user_id").alias("id"))).distinct())
+    emails = changed_users.select(email_key("email").alias("_email")).distinct()
+    user_ids = ids.withColumnRenamed("id", "user_id")
+    by_id = check_constraints(roles, permissions, users.join(ids, "id", "left_semi"),
+                              grants.join(user_ids, "user_id", "left_semi")).where("rule <> 'unique_email'")
+    same_email = users.withColumn("_email", email_key("email")).join(emails, "_email", "left_semi")
+    by_email = (same_email.groupBy("_email").agg(F.count("*").alias("_n")).where("_n > 1")
+                .select(F.lit("portal_users").alias("table_name"), F.lit("unique_email").alias("rule"),
+                        F.col("_email").alias("key")))
+    # What each line of the report is about: an email, an account, or a row without an id.
+    about = (F.when(F.col("rule") == "unique_email", F.concat(F.lit("email "), "key"))
+             .when((F.col("table_name") == "portal_users") & (F.col("rule") != "id_required"),
+                   F.concat(F.lit("id "), "key"))
+             .when(F.col("table_name") == "user_permissions", F.concat(F.lit("id "), F.substring_index("key", ":", 1))))
+    checked = (ids.select(F.concat(F.lit("id "), F.col("id").cast("string")).alias("_about"))
+               .unionByName(emails.select(F.concat(F.lit("email "), "_email").alias("_about"))))
+    kept = (report.where(~F.col("table_name").isin("access_roles", "permissions")).withColumn("_about", about)
+            .join(checked, "_about", "left_anti").drop("_about"))
+    return kept.unionByName(by_id).unionByName(by_email)
+
+
 def first_per_key(rows: DataFrame, key: F.Column, order_col: str = "seq") -> DataFrame:
     """The row with the lowest ``order_col`` for each ``key`` value.
 

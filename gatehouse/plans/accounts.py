@@ -7,6 +7,7 @@ arrival (see :mod:`gatehouse.operators.replay`).
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from gatehouse.config import allow_duplicate_json_keys, materialize, work_dir
 from gatehouse.operators import accounts
 from gatehouse.operators.applied import APPLIED, not_applied, with_applied
+from gatehouse.operators.integrity import check_constraints, recheck_constraints
 from gatehouse.operators.replay import replay_requests, revised_grants, revised_users
 from gatehouse.schemas import GRANTS, USERS
 from gatehouse.sources.bodies import parse_registrations
-from gatehouse.sources.snapshots import Revised, Snapshot, VersionTaken, newest_version, write_snapshot
+from gatehouse.sources.snapshots import (Revised, Snapshot, VersionTaken, changed_rows, newest_version,
+                                         write_snapshot)
 from gatehouse.sources.tables import read_state, read_table, table_identity
 
 # Request kinds and the assessor deciding each against the stored state.
@@ -74,6 +77,37 @@ def apply_account_requests(spark: SparkSession, base: str) -> DataFrame:
     return apply_requests_into(spark, base, root)
 
 
+def account_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking a rule of the schema after all account requests that have arrived are applied."""
+    source = table_identity(spark, base, "portal_users")
+    apply_account_requests(spark, base)
+    return report_faults_into(spark, base, work_dir(spark, "accounts", source), work_dir(spark, "account_faults", source))
+
+
+def report_faults_into(spark: SparkSession, base: str, root: str, reports: str) -> DataFrame:
+    """The constraint report on the newest accounts under ``root``, kept under ``reports``.
+
+    The first report checks every row.  A later one starts from the last and checks only what has
+    changed since, unless the roles or permissions are others than then."""
+    state, now, last = read_state(spark, base), newest_version(spark, root), newest_version(spark, reports)
+    users, grants = now.read(spark, "portal_users", USERS), now.read(spark, "user_permissions", GRANTS)
+    # Small tables, of which the report keeps a copy.
+    dimensions = {"access_roles": state.roles, "permissions": state.permissions}
+    known = last.version and all(
+        table.exceptAll(last.read(spark, name)).isEmpty() and last.read(spark, name).exceptAll(table).isEmpty()
+        for name, table in dimensions.items())
+    if known:
+        then = Snapshot(**json.loads(last.read(spark, "checked").first()["version"]))
+        if then.version == now.version:
+            return last.read(spark, "report")
+        report = recheck_constraints(last.read(spark, "report"), state.roles, state.permissions, users, grants, *(
+            materialize(changed_rows(spark, then, now, name)) for name in ("portal_users", "user_permissions")))
+    else:
+        report = check_constraints(state.roles, state.permissions, users, grants)
+    checked = spark.createDataFrame([(json.dumps(now._asdict()),)], "version string")
+    return write_snapshot(spark, reports, {"report": report, "checked": checked, **dimensions}, last).read(spark, "report")
+
+
 def apply_requests_into(spark: SparkSession, base: str, root: str) -> DataFrame:
     """:func:`apply_account_requests` with its versions under ``root``.
 

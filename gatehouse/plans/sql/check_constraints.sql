@@ -5,7 +5,7 @@ WITH dims AS (
   SELECT 'permissions', id, name, description FROM permissions
 ), grants AS (
   SELECT user_id, permission_id,
-         concat_ws(':', CAST(user_id AS VARCHAR), CAST(permission_id AS VARCHAR)) AS pair_key
+         coalesce(CAST(user_id AS VARCHAR), '') || ':' || coalesce(CAST(permission_id AS VARCHAR), '') AS pair_key
   FROM user_permissions
 )
 SELECT table_name, 'primary_key' AS rule, CAST(id AS VARCHAR) AS key
@@ -48,7 +48,8 @@ UNION ALL
 SELECT 'portal_users', 'role_foreign_key', CAST(id AS VARCHAR)
 FROM portal_users u WHERE role_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM access_roles r WHERE r.id = u.role_id)
 UNION ALL
-SELECT 'user_permissions', 'primary_key', pair_key FROM grants GROUP BY pair_key HAVING count(*) > 1
+SELECT 'user_permissions', 'primary_key', pair_key FROM grants
+WHERE user_id IS NOT NULL AND permission_id IS NOT NULL GROUP BY pair_key HAVING count(*) > 1
 UNION ALL
 SELECT 'user_permissions', 'key_required', pair_key FROM grants WHERE user_id IS NULL OR permission_id IS NULL
 UNION ALL

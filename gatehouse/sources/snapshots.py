@@ -146,6 +146,15 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame |
     return snapshot
 
 
+def changed_rows(spark: SparkSession, before: Snapshot, after: Snapshot, name: str) -> DataFrame:
+    """Rows of a table that only one of two versions has, an edited row as both its old and its
+    new self.  Only buckets whose files differ are read."""
+    old, new = (version.tables[name]["files"] for version in (before, after))
+    differ = {bucket for bucket in old.keys() | new.keys() if old.get(bucket) != new.get(bucket)}
+    a, b = (version.read(spark, name, buckets=differ) for version in (before, after))
+    return a.exceptAll(b).unionByName(b.exceptAll(a))
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str,
                   schema: T.StructType | None = None) -> DataFrame:
     """Table ``name`` in the newest published version."""

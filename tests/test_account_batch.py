@@ -1,9 +1,12 @@
 """Whole batches of account requests against stored tables, run after run."""
 
 from gatehouse.operators.applied import APPLIED, not_applied, with_applied
+from gatehouse.operators.integrity import check_constraints
 from gatehouse.plans import accounts
+from gatehouse.schemas import GRANTS, USERS
 from gatehouse.sources.snapshots import newest_version, read_snapshot
 from tests.edge_state import account_requests, edge_state, registrations
+from tests.support import spark_rows
 
 # Made-up sign-up and edit bodies.
 FI = {"full_name": "Fi", "email": "fi@example.com", "password_hash": "h:f"}
@@ -129,3 +132,30 @@ def test_two_runs_at_once_apply_every_request_once(spark, tmp_path, monkeypatch)
     users = emails(accounts.apply_requests_into(spark, base, root))
     assert newest_version(spark, root).version == 1 and len(runs) == 2
     assert {i: email for i, email in users.items() if i > 6} == {7: FI["email"], 8: GU["email"]}
+
+
+def test_the_fault_report_follows_changes(spark, tmp_path):
+    base, root, reports = (str(tmp_path / name) for name in ("tables", "versions", "reports"))
+    state = edge_state(spark)
+    # Made-up faults: shared emails, an undeclared status, dangling and repeated grants.
+    more = spark.createDataFrame([(i, f"P{i}", email, "h", role, status, False, None) for i, email, role, status in [
+        (10, "twin@example.com", 2, "active"), (11, "TWIN@example.com", 2, "disabled"), (12, "BO@example.com", 77, "active"),
+        (13, "x@example.com", 2, None), (14, "other@example.com", 2, "disabled")]], USERS)
+    grants = spark.createDataFrame([(10, 1), (10, 1), (14, 9), (14, 9), (99, 1), (None, 5), (5, None)], GRANTS)
+    store(base, access_roles=state.roles, permissions=state.permissions, portal_users=state.users.unionByName(more),
+          user_permissions=state.grants.unionByName(grants))
+    batches = [[(1, ROOT, "approve", 4, None)],
+               [(2, ROOT, "delete", 11, None), (3, ROOT, "approve", 13, None),
+                (4, ROOT, "update", 12, {**FI, "role_id": 2, "permissions": []}),
+                (5, ROOT, "update", 10, {**GU, "role_id": 2, "permissions": ["view_conceptos"]})],
+               [(6, ROOT, "delete", 14, None)]]
+    sizes = []
+    for batch in batches:
+        store(base, registrations=registrations(spark, []), account_requests=account_requests(spark, batch))
+        users = accounts.apply_requests_into(spark, base, root)
+        report = spark_rows(accounts.report_faults_into(spark, base, root, reports))
+        assert report == spark_rows(check_constraints(
+            state.roles, state.permissions, users, read_snapshot(spark, root, "user_permissions")))
+        assert report == spark_rows(accounts.report_faults_into(spark, base, root, reports))
+        sizes.append(len(report))
+    assert newest_version(spark, reports).version == 3 and sizes[0] > sizes[1] > sizes[2] > 0
