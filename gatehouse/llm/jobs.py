@@ -39,9 +39,10 @@ def tokenizer_dir() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
-def secrets_of(docs: DataFrame) -> DataFrame:
+def secrets_of(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Secrets in ``docs``; a source owns a repository for each of its languages."""
-    return scan_secrets(docs, repository=F.concat_ws("/", "source", "lang"), owner=F.col("source"))
+    return scan_secrets(docs, repository=F.concat_ws("/", "source", "lang"), owner=F.col("source"),
+                        id_column=id_column)
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

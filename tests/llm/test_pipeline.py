@@ -52,3 +52,14 @@ def test_leaked_rows_go_and_others_of_their_id_stay(spark, tmp_path):
     kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (4, "clean too"), (5, None)}
+
+
+def test_rows_lose_their_own_secrets_whatever_their_ids(spark):
+    # Made-up credentials; the second row quotes the first one's without reporting it as an assignment.
+    rows = [(None, "a password=hunter22x b"), (None, "only hunter22x here"), (None, None), (5, "token=abcdef123"), (5, "x")]
+    docs = clashing(spark.createDataFrame([(*row, "en", f"s{n}", 0) for n, row in enumerate(rows)],
+                                          "doc_id long, text string, lang string, source string, n_chars long"))
+    kept = corpus_pipeline.without_secrets(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = [r.text for r in kept.orderBy("source").collect()]
+    assert [t and "[secret]" in t for t in texts] == [True, False, None, True, False] and texts[1] == rows[1][1]
