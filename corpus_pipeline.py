@@ -49,8 +49,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked."""
-    return mask_secrets(docs, jobs.secrets_of(docs)).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    """All documents, with their secrets masked.
+
+    A text is its own key, as ids may repeat or be missing."""
+    key = "hash of the text"
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    return (mask_secrets(keyed, jobs.secrets_of(keyed, key), key).drop(key)
+            .withColumn("n_chars", F.char_length("text").cast("bigint")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
