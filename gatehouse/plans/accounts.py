@@ -24,6 +24,15 @@ from gatehouse.sources.snapshots import (Revised, Snapshot, VersionTaken, change
                                          write_snapshot)
 from gatehouse.sources.tables import read_state, read_table, table_identity
 
+# Request kinds and the job applying a batch of one kind.
+CHANGES = {
+    "approve": accounts.approve_users,
+    "create": accounts.create_users,
+    "update": accounts.update_users,
+    "delete": accounts.delete_users,
+    "change_password": accounts.change_passwords,
+    "promote": accounts.promote_users,
+}
 # Request kinds and the assessor deciding each against the stored state.
 ASSESSORS = {
     "approve": accounts.assess_approvals,
