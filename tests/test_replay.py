@@ -7,10 +7,8 @@ import random
 import pytest
 
 from gatehouse.operators.replay import replay_requests
-from gatehouse.schemas import ACCOUNT_REQUESTS, GRANTS, REGISTRATIONS, USERS
-from gatehouse.sources.tables import read_state, read_table
+from gatehouse.schemas import ACCOUNT_REQUESTS, REGISTRATIONS
 from tests.edge_state import GRANT_ROWS, T0, USERS_ROWS, edge_state
-from tests.support import table_folder
 
 PERMISSIONS = {"view_historico": 1, "view_conceptos": 2}
 FIELDS = ("full_name", "email", "password_hash", "role_id", "status", "must_change_password", "created_at")
