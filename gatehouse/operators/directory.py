@@ -102,11 +102,15 @@ def search_terms(text: str) -> list[str]:
     return [t.strip('"') for t in re.findall(r'"[^"]*"|\S+', text or "") if t.strip('"')]
 
 
-def search_match(text: str, columns=("email", "full_name", "role")) -> Column:
+def searched_text(columns=("email", "full_name", "role")) -> Column:
+    """The displayed text of ``columns`` in lower case, two blanks between them."""
+    return F.lower(F.concat_ws("  ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]))
+
+
+def search_match(text: str) -> Column:
     """True for rows in which every search term occurs, ignoring case, in the
-    displayed text of ``columns``."""
-    haystack = F.lower(F.concat_ws("  ", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                           for c in columns]))
+    displayed text."""
+    haystack = searched_text()
     match = F.lit(True)
     for term in search_terms(text):
         match = match & haystack.contains(term.lower())
@@ -118,7 +122,8 @@ def search_directory(directory: DataFrame, text: str) -> DataFrame:
     return directory.where(search_match(text))
 
 
-def _order(by: str, ascending: bool) -> list[Column]:
+def page_order(by: str, ascending: bool) -> list[Column]:
+    """Sort keys of the directory page: by the user cell or by role, then by id."""
     if by == "user":
         keys = [F.lower(F.col("email")), F.lower(F.col("full_name"))]
     elif by == "role":
@@ -136,17 +141,22 @@ def directory_page(directory: DataFrame, by: str = "user", ascending: bool = Tru
     top-k, so only ``page * size`` rows per task are kept while sorting."""
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    ordered = search_directory(directory, text).orderBy(*_order(by, ascending))
+    ordered = search_directory(directory, text).orderBy(*page_order(by, ascending))
     return ordered.offset((page - 1) * size).limit(size)
 
 
+def shown_with_permissions(state: State, shown: DataFrame, by: str = "user", ascending: bool = True) -> DataFrame:
+    """The few accounts of a page, sorted, with their permissions; no others are looked up."""
+    own = state.grants.join(F.broadcast(shown.select(F.col("id").alias("user_id"))), "user_id", "left_semi")
+    return with_permissions(state.replace(grants=own), shown).orderBy(*page_order(by, ascending))
+
+
 def page_with_permissions(state: State, by: str = "user", ascending: bool = True, page: int = 1,
                           size: int = PAGE_SIZES[0], text: str = "") -> DataFrame:
     """:func:`directory_page` of all accounts, with the permissions of the
     ``size`` accounts shown and of no others looked up."""
     shown = directory_page(listed_accounts(state), by, ascending, page, size, text)
-    own = state.grants.join(F.broadcast(shown.select(F.col("id").alias("user_id"))), "user_id", "left_semi")
-    return with_permissions(state.replace(grants=own), shown).orderBy(*_order(by, ascending))
+    return shown_with_permissions(state, shown, by, ascending)
 
 
 def directory_counts(directory: DataFrame, text: str = "", page: int = 1,

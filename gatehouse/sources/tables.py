@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.schemas import TABLES
 
@@ -38,6 +39,13 @@ def table_identity(spark: SparkSession, base: str, name: str) -> str:
     return f"{path} {file}"
 
 
+def table_state(spark: SparkSession, base: str, name: str) -> str:
+    """Text that changes whenever a file of table ``name`` is added, removed or replaced."""
+    files = read_table(spark, base, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return f"{table_path(base, name)} {files.agg(F.count('*'), F.bit_xor(F.xxhash64('*'))).first()}"
+
+
 class Revision(NamedTuple):
     """Accounts as ``stored``, the ``rows`` changed since (account columns and
     ``gone``, one row per account), and the ``users`` that the two make up."""
