@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import materialize
@@ -24,9 +24,6 @@ PRIOR_WEIGHT, PRIOR_SHARE = 4.0, 0.25
 #: Templates with a larger smoothed share of unwanted pages are rejected.
 REJECT_ABOVE = 0.6
 
-#: Up to so many labels, branches are compared by their exact counts.
-EXACT_LABELS = 16
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,36 +57,29 @@ def _with_alike(branches: DataFrame) -> DataFrame:
     ``siblings`` on the same host whose counts agree with them.
 
     Two branches agree if their shares of unwanted pages are within two standard
-    errors of each other; one without labels agrees with any.  Branches with like
-    counts are compared once, however many there are: counts above ``EXACT_LABELS``
-    are rounded for the comparison, not for the totals.
+    errors of each other; one without labels agrees with any.  Branches with the same
+    counts are compared once, however many there are.
     """
-    labelled, bad = F.col("labelled"), F.col("bad")
-    rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(labelled, F.lit(1)))))
-    parts = F.round(F.try_divide(bad * EXACT_LABELS, labelled)) / EXACT_LABELS
-    exact = labelled <= EXACT_LABELS
-    kinds = (branches.withColumn("n", F.when(exact, labelled.cast("double")).otherwise(rounded))
-             .withColumn("b", F.when(exact, bad.cast("double")).otherwise(parts * rounded)))
-
     def agree(one: Column, other: Column) -> Column:
-        total, unwanted = one["n"] + other["n"], one["b"] + other["b"]
-        gap = one["b"] * other["n"] - other["b"] * one["n"]
-        return gap * gap * total <= 4 * unwanted * (total - unwanted) * one["n"] * other["n"]
-
-    def summed(of: Column, name: str) -> Column:
-        return F.aggregate(of, F.lit(0).cast("bigint"), lambda total, kind: total + kind[name])
+        total, unwanted = one["labelled"] + other["labelled"], one["bad"] + other["bad"]
+        gap = one["bad"].cast("double") * other["labelled"] - other["bad"].cast("double") * one["labelled"]
+        return gap * gap * total <= F.lit(4.0) * unwanted * (total - unwanted) * one["labelled"] * other["labelled"]
 
     def pooled(one: Column) -> Column:
         alike = F.filter("kinds", lambda other: agree(one, other))
-        return F.struct(one["n"].alias("n"), one["b"].alias("b"), summed(alike, "bad").alias("all_bad"),
-                        summed(alike, "labelled").alias("all_labelled"))
 
-    groups = (kinds.groupBy("host", "siblings", "n", "b")
-              .agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
-              .groupBy("host", "siblings").agg(F.collect_list(F.struct("n", "b", "bad", "labelled")).alias("kinds"))
+        def summed(name: str) -> Column:
+            return F.aggregate(alike, F.lit(0).cast("bigint"), lambda total, kind: total + kind[name] * kind["branches"])
+
+        return F.struct(one["bad"].alias("bad"), one["labelled"].alias("labelled"),
+                        summed("bad").alias("all_bad"), summed("labelled").alias("all_labelled"))
+
+    counts = (branches.groupBy("host", "siblings", "bad", "labelled").agg(F.count("*").alias("branches"))
+              .groupBy("host", "siblings")
+              .agg(F.collect_list(F.struct("bad", "labelled", "branches")).alias("kinds"))
               .select("host", "siblings", F.explode(F.transform("kinds", pooled)).alias("kind"))
               .select("host", "siblings", "kind.*"))
-    return kinds.join(groups, ["host", "siblings", "n", "b"]).drop("n", "b")
+    return branches.join(counts, ["host", "siblings", "bad", "labelled"])
 
 
 def _smoothed(share: Column, bad: Column, labelled: Column) -> Column:
@@ -97,6 +87,24 @@ def _smoothed(share: Column, bad: Column, labelled: Column) -> Column:
     return (bad + PRIOR_WEIGHT * share) / (labelled + PRIOR_WEIGHT)
 
 
+def _segments(paths: DataFrame, column: str) -> DataFrame:
+    """A row per segment of each path, with hashes in place of all that surrounds it.
+
+    ``key`` stands for the whole path, ``parent`` for the segments before this one, ``branch`` for
+    these and this one, ``siblings`` for all but this one.  So rows stay small however deep a path is.
+    """
+    whole = Window.partitionBy("host", "key")
+    before = whole.orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    own = F.xxhash64("depth", "segment")
+    others = [name for name in paths.columns if name not in ("host", column)]
+    return (paths.select("host", F.xxhash64(column).alias("key"), *others,
+                         F.posexplode(F.split(column, "/")).alias("depth", "segment"))
+            .withColumn("parent", F.coalesce(F.bit_xor(own).over(before), F.lit(0).cast("bigint")))
+            .withColumn("branch", F.col("parent").bitwiseXOR(own))
+            .withColumn("siblings", F.bit_xor(own).over(whole).bitwiseXOR(own))
+            .withColumn("last", F.max("depth").over(whole)))
+
+
 def _template_shares(urls: DataFrame) -> DataFrame:
     """Smoothed share of unwanted pages for each host and outline.
 
@@ -108,54 +116,40 @@ def _template_shares(urls: DataFrame) -> DataFrame:
     also counts the similar ones that differ from it in a single segment, at
     whatever level: ``/en/ads/*`` and ``/fr/ads/*`` share their evidence.
     """
-    counts = urls.groupBy("host", "outline").agg(
+    outlines = urls.groupBy("host", "outline").agg(
         F.count(F.when(F.col("unwanted"), 1)).alias("bad"), F.count("unwanted").alias("labelled"))
-    steps = counts.select("host", "outline", "bad", "labelled",
-                          F.posexplode(F.split("outline", "/")).alias("depth", "segment"))
-    parent = F.array_join(F.slice(F.split("outline", "/"), F.lit(1), F.col("depth")), "/")
-    steps = steps.withColumn("parent", parent)
+    steps = _segments(outlines.select("host", "outline"), "outline").select("host", "key", "depth", "segment", "parent")
     crowded = (steps.groupBy("host", "parent").agg(F.approx_count_distinct("segment").alias("children"))
                .where(F.col("children") >= MANY_CHILDREN).select("host", "parent", F.lit(True).alias("crowded")))
-    templates = materialize(
-        steps.join(crowded, ["host", "parent"], "left")
-        .withColumn("segment", F.when(F.col("crowded") | F.col("segment").contains("#"), "*")
-                    .otherwise(F.col("segment")))
-        .groupBy("host", "outline", "bad", "labelled")
-        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("depth", "segment"))),
-                                      lambda s: s["segment"]), "/").alias("template")))
-    leaves = templates.groupBy("host", "template").agg(
-        F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
-    segments = F.split("template", "/")
-    levels = F.sequence(F.lit(1), F.size(segments))
-
-    def start(depth: Column) -> Column:
-        return F.array_join(F.slice(segments, F.lit(1), depth), "/")
-
-    # No path holds a question mark, so it can stand for the segment in which siblings differ.
-    variants = F.transform(levels, lambda level: F.array_join(F.transform(
-        segments, lambda segment, at: F.when(at + 1 == level, "?").otherwise(segment)), "/"))
-    alike = (_with_alike(leaves.withColumn("siblings", F.explode(variants)))
-             .groupBy("host", "template", "bad", "labelled")
+    named = (steps.join(crowded, ["host", "parent"], "left")
+             .withColumn("segment", F.when(F.col("crowded") | F.col("segment").contains("#"), "*")
+                         .otherwise(F.col("segment")))
+             .groupBy("host", "key")
+             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("depth", "segment"))),
+                                           lambda s: s["segment"]), "/").alias("template")))
+    templates = materialize(outlines.withColumn("key", F.xxhash64("outline")).join(named, ["host", "key"]).drop("key"))
+    levels = _segments(templates.groupBy("host", "template").agg(
+        F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")), "template")
+    alike = (_with_alike(levels.select("host", "key", "siblings", "bad", "labelled"))
+             .groupBy("host", "key", "bad", "labelled")
              .agg(F.sum(F.col("all_bad") - F.col("bad")).alias("more_bad"),
                   F.sum(F.col("all_labelled") - F.col("labelled")).alias("more_labelled")))
 
-    above = leaves.select("host", "template", "bad", "labelled", F.explode(F.filter(
-        levels, lambda level: (level == 1) | (level < F.size(segments)))).alias("depth"))
-    above = above.withColumn("branch", start(F.col("depth")))
-    branches = _with_alike(
-        above.groupBy("host", "depth", "branch").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
-        .withColumn("siblings", F.concat_ws("?", "depth", F.regexp_replace("branch", "/?[^/]*$", ""))))
-    inherited = (above.select("host", "template", "depth", "branch")
-                 .join(branches.select("host", "depth", "branch", "all_bad", "all_labelled"), ["host", "depth", "branch"])
-                 .groupBy("host", "template")
+    above = levels.where((F.col("depth") == 0) | (F.col("depth") < F.col("last")))
+    branches = _with_alike(above.groupBy("host", F.col("parent").alias("siblings"), "branch").agg(
+        F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")))
+    inherited = (above.select("host", "key", "depth", "branch")
+                 .join(branches.select("host", "branch", "all_bad", "all_labelled"), ["host", "branch"])
+                 .groupBy("host", "key")
                  .agg(F.aggregate(F.sort_array(F.collect_list(F.struct("depth", "all_bad", "all_labelled"))),
                                   F.lit(PRIOR_SHARE),
                                   lambda share, step: _smoothed(share, step["all_bad"], step["all_labelled"]))
                       .alias("assumed")))
-    judged = alike.join(inherited, ["host", "template"]).select(
-        "host", "template", _smoothed(F.col("assumed"), F.col("bad") + F.col("more_bad"),
-                                      F.col("labelled") + F.col("more_labelled")).alias("share"))
-    return templates.join(judged, ["host", "template"]).select("host", "outline", "template", "share")
+    judged = alike.join(inherited, ["host", "key"]).select(
+        "host", "key", _smoothed(F.col("assumed"), F.col("bad") + F.col("more_bad"),
+                                 F.col("labelled") + F.col("more_labelled")).alias("share"))
+    return (templates.withColumn("key", F.xxhash64("template")).join(judged, ["host", "key"])
+            .select("host", "outline", "template", "share"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], unwanted: Column | None = None,

@@ -1,5 +1,9 @@
+import random
+from collections import Counter
+
+import pytest
 from gatehouse.llm.jobs import URL_RULES
-from gatehouse.llm.url_filter import judge_urls
+from gatehouse.llm.url_filter import PRIOR_SHARE, PRIOR_WEIGHT, judge_urls
 from pyspark.sql import functions as F
 from tests.llm.support import clashing
 
@@ -52,3 +56,67 @@ def test_similar_branches_share_their_evidence(spark):
     assert found == {"/en/ads/*": "block", "/fr/ads/*": "block", "/de/ads/*": "block",
                      "/en/news/*": "allow", "/fr/news/*": "allow", "/de/news/*": "allow",
                      "/farm/a/*": "block", "/farm/b": "block", "/farm/c/d/*": "block"}
+
+
+def expected_shares(pages):
+    """Smoothed share per host and path, path by path, for paths whose segments are all kept."""
+    bad, labelled = Counter(), Counter()
+    for host, path, label in pages:
+        bad[host, path] += label is True
+        labelled[host, path] += label is not None
+
+    def agree(a, n, b, m):
+        return (a * m - b * n) ** 2 * (n + m) <= 4 * (a + b) * (n + m - a - b) * n * m
+
+    def smoothed(share, a, n):
+        return (a + PRIOR_WEIGHT * share) / (n + PRIOR_WEIGHT)
+
+    def pooled(counts, own):
+        a, n = counts[own]
+        alike = [(b, m) for b, m in counts.values() if agree(a, n, b, m)]
+        return sum(b for b, _ in alike), sum(m for _, m in alike)
+
+    shares = {}
+    for host, path in labelled:
+        parts, share = path.split("/"), PRIOR_SHARE
+        for depth in range(max(1, len(parts) - 1)):
+            level = {}
+            for (other, name), n in labelled.items():
+                steps = name.split("/")
+                if other == host and steps[:depth] == parts[:depth] and (depth == 0 or depth < len(steps) - 1):
+                    a, m = level.get(steps[depth], (0, 0))
+                    level[steps[depth]] = (a + bad[other, name], m + n)
+            share = smoothed(share, *pooled(level, parts[depth]))
+        a, n = bad[host, path], labelled[host, path]
+        for depth in range(len(parts)):
+            level = {}
+            for (other, name), m in labelled.items():
+                steps = name.split("/")
+                if other == host and len(steps) == len(parts) and all(
+                        x == y for at, (x, y) in enumerate(zip(steps, parts)) if at != depth):
+                    level[name] = (bad[other, name], m)
+            b, m = pooled(level, path)
+            a, n = a + b - bad[host, path], n + m - labelled[host, path]
+        shares[host, path] = smoothed(share, a, n)
+    return shares
+
+
+def test_shares_equal_those_worked_out_path_by_path(spark):
+    chosen = random.Random(5)
+    paths = ["", "/", "/a", "/a/", "//a", "/a/b", "/a/c", "/b/b", "/b/c", "/b/c/d", "/a/c/d", "/a/a/a", "/c/c/d/e"]
+    rates = {path: chosen.random() for path in paths}
+    rows = [("h.test", path, chosen.random() < rates[path] if chosen.random() < 0.8 else None)
+            for path in chosen.choices(paths, k=900)]
+    rows += [(f"{i % 3}.test", chosen.choice(paths), chosen.choice([True, False, None])) for i in range(60)]
+    pages = spark.createDataFrame([(i, f"http://{host}{path}", bad) for i, (host, path, bad) in enumerate(rows)],
+                                  "page_id long, url string, bad boolean")
+    expected = expected_shares(rows)
+    for r in judge_urls(pages, [], unwanted=F.col("bad")).collect():
+        assert r.share == pytest.approx(expected[r.host, r.path]), r
+
+
+def test_very_deep_paths(spark):
+    deep = "http://h.test" + "/ab" * 20_000
+    pages = spark.createDataFrame([(1, deep, True), (2, deep + "/", None), (3, "http://h.test/x", False)],
+                                  "page_id long, url string, bad boolean")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, [], unwanted=F.col("bad")).collect()}.keys() == {1, 2, 3}
