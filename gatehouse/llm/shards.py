@@ -133,6 +133,8 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_dir: str, lengt
     task the same rows both times, as tables that are read from files do; a task that
     sees others fails instead of writing them.
 
+    Each of the session's shuffle partitions writes a range of shards, one after the other.
+
     Returns the shards and a manifest with a row per sequence: ``sequence_id``,
     ``slot``, ``shard``, ``byte_offset`` in it, ``n_tokens`` without filling and
     ``ids_crc32`` of the record's ids.  A missing text counts as empty and gives
@@ -180,8 +182,10 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_dir: str, lengt
 
     shards = ShardSet(f"{folder}/shards", length, per_shard)
     if total:
+        count = -(-total // per_shard)
+        tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
         (texts.mapInArrow(place, "shard int, slot bigint, ids binary")
-         .repartitionById(-(-total // per_shard), F.col("shard"))
+         .repartitionById(tasks, F.floor(F.col("shard").cast("long") * tasks / count).cast("int"))
          .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("ids"))
          .write.partitionBy("shard").option("lineSep", RECORD_END).text(shards.folder))
 
