@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import allow_duplicate_json_keys, materialize, work_dir
 from gatehouse.operators import accounts
-from gatehouse.operators.applied import APPLIED, not_applied, with_applied
+from gatehouse.operators.applied import APPLIED, in_words, not_applied, with_applied
 from gatehouse.operators.integrity import check_constraints, recheck_constraints
 from gatehouse.operators.replay import replay_requests, revised_grants, revised_users
 from gatehouse.schemas import GRANTS, USERS
@@ -139,7 +139,7 @@ def _apply_after(spark: SparkSession, base: str, root: str, before: Snapshot) ->
     applied = spark.createDataFrame([], APPLIED)
     if before.version:
         marks = before.read(spark, "marks", MARKS)
-        applied = before.read(spark, "applied_requests", APPLIED)
+        applied = in_words(before.read(spark, "applied_requests"))
         state = state.replace(users=before.read(spark, "portal_users", USERS),
                               grants=before.read(spark, "user_permissions", GRANTS),
                               last_user_id=marks.where("name = 'last_user_id'").first()["value"])

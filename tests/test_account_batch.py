@@ -1,6 +1,8 @@
 """Whole batches of account requests against stored tables, run after run."""
 
-from gatehouse.operators.applied import APPLIED, not_applied, with_applied
+from pyspark.sql import functions as F
+
+from gatehouse.operators.applied import APPLIED, in_words, not_applied, with_applied
 from gatehouse.operators.integrity import check_constraints
 from gatehouse.plans import accounts
 from gatehouse.schemas import GRANTS, USERS
@@ -159,3 +161,23 @@ def test_the_fault_report_follows_changes(spark, tmp_path):
         assert report == spark_rows(accounts.report_faults_into(spark, base, root, reports))
         sizes.append(len(report))
     assert newest_version(spark, reports).version == 3 and sizes[0] > sizes[1] > sizes[2] > 0
+
+
+def test_wide_gaps_between_requests_take_no_room(spark):
+    table = spark.range(-500, 500).selectExpr("0 as stream", "id * 40000 as seq")
+    applied = with_applied(spark.createDataFrame([], APPLIED), table)
+    assert not_applied(table.withColumn("seq", F.col("seq") + 1), applied, 0).count() == 1000
+    assert not_applied(table, applied, 0).isEmpty()
+    # Made of numbers alone, at most one row of them per request.
+    assert applied.count() == 1000
+    assert {kind for _, kind in applied.dtypes} == {"int", "bigint"}
+
+
+def test_applied_requests_stored_as_bitmaps_stay_known(spark):
+    table = spark.createDataFrame([(stream, seq) for stream in (0, 1) for seq in (
+        -32768, -1, 0, 1, 7, 8, 32767, 32768, 32769, 10**9)], "stream int, seq long")
+    bitmaps = table.groupBy("stream", F.bitmap_bucket_number("seq").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits"))
+    words = with_applied(spark.createDataFrame([], APPLIED), table)
+    assert spark_rows(in_words(bitmaps)) == spark_rows(words)
+    assert in_words(words) is words
