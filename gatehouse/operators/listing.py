@@ -26,6 +26,8 @@ from gatehouse.operators.directory import PAGE_SIZES, page_order, search_match,
 PART_ROWS = 100_000
 # Letters in an indexed piece.  The searched text is never shorter, as its columns stand apart.
 PIECE = 3
+# Places of pieces that one task sorts, in about 150 MB.
+PLACES = 2_000_000
 TABLES = {
     "accounts": "id long, full_name string, email string, role string, row long, part int",
     "parts": "part int, rows long, before long",
@@ -92,7 +94,7 @@ class Listing:
         return self._accounts(parts).join(found, ["part", "row"]).where(search_match(text)).drop("part", "row")
 
 
-def write_listing(accounts: DataFrame, folder: str, part_rows: int = PART_ROWS) -> Listing:
+def write_listing(accounts: DataFrame, folder: str, part_rows: int = PART_ROWS, places: int = PLACES) -> Listing:
     """Write the listing of ``accounts`` (``id``, ``full_name``, ``email``, ``role``) to the new ``folder``.
 
     Accounts with equal names and emails stand in the order of their ids, so however many there
@@ -111,8 +113,10 @@ def write_listing(accounts: DataFrame, folder: str, part_rows: int = PART_ROWS)
     (written.groupBy("part").agg(F.count("*").alias("rows"))
      .withColumn("before", F.sum("rows").over(Window.orderBy("part")) - F.col("rows"))
      .write.parquet(f"{folder}/parts"))
+    # A text has no more pieces than letters.
+    letters = written.agg(F.sum(F.length(searched_text()))).first()[0] or 0
     (written.select(F.explode(_pieces(searched_text())).alias("piece"), "part", "row")
-     .repartitionByRange("piece", "part", "row").sortWithinPartitions("piece", "part", "row")
+     .repartitionByRange(max(1, -(-letters // places)), "piece", "part", "row").sortWithinPartitions("piece", "part", "row")
      .write.parquet(f"{folder}/pieces"))
     listing.table("pieces").groupBy("piece").count().write.parquet(f"{folder}/counts")
     return listing

@@ -40,6 +40,14 @@ def test_a_page_reads_only_its_parts(listing):
     assert "part#" in filters.split("PushedFilters")[0]
 
 
+def test_more_accounts_are_indexed_by_more_tasks_not_larger_ones(accounts, tmp_path):
+    for times in (1, 4):
+        many = accounts.crossJoin(accounts.sparkSession.range(times).select()).coalesce(5)
+        pieces = write_listing(many, str(tmp_path / f"{times}"), places=2000).table("pieces")
+        in_files = [row["count"] for row in pieces.groupBy("_metadata.file_path").count().collect()]
+        assert len(in_files) > 5 * times and max(in_files) < 4000
+
+
 @pytest.mark.parametrize("text", ["", "ana", "ANA admin", "a", "ña", '"ana peña"', "zoe berg user", "% _", '"com  same"',
                                   "nobody", "example nobody", "  ", "é", "user same example.com"])
 def test_searches_find_what_a_scan_finds(accounts, listing, text):
